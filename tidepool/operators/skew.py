@@ -30,12 +30,22 @@ def hot_keys(df: DataFrame, key: str, min_share: float = DEFAULT_HOT_SHARE) -> D
 
 
 def skew_split_join(big: DataFrame, dim: DataFrame, key: str, how: str = "inner",
-                    min_share: float = DEFAULT_HOT_SHARE) -> DataFrame:
-    """Join a large, possibly skewed ``big`` to ``dim``, which is unique on ``key``.
+                    min_share: float = DEFAULT_HOT_SHARE, dim_unique: bool = True,
+                    salts: int = 32) -> DataFrame:
+    """Join a large, possibly skewed ``big`` to ``dim`` on ``key``.
 
-    ``how`` is ``inner`` or ``left`` (rows of ``big`` kept). Hot keys are
-    joined against a broadcast of at most ``1 / min_share`` dimension rows;
-    all other keys use a regular shuffle join, which AQE may still re-plan.
+    ``how`` is ``inner`` or ``left`` (rows of ``big`` kept). Rows of hot keys
+    are handled apart from the rest:
+
+    * ``dim_unique`` (``dim`` has one row per key): the hot keys' dimension
+      rows - at most ``1 / min_share`` of them - are broadcast and joined
+      map-side, so the hot rows are never shuffled;
+    * otherwise the hot rows get a salt in ``0..salts-1`` and the hot
+      dimension rows are copied once per salt, so each hot key is spread
+      over ``salts`` tasks. The salt is a hash of the row and its input
+      partition, so a re-run task assigns the same salts.
+
+    All other keys use a regular shuffle join, which AQE may still re-plan.
     """
     if how not in ("inner", "left"):
         raise ValueError("skew_split_join supports inner and left joins")
@@ -43,7 +53,14 @@ def skew_split_join(big: DataFrame, dim: DataFrame, key: str, how: str = "inner"
     big_hot = big.join(hot, key, "left_semi")
     big_cold = big.join(hot, key, "left_anti")
     dim_hot = dim.join(hot, key, "left_semi")
-    hot_part = big_hot.join(F.broadcast(dim_hot), key, how)
+    if dim_unique:
+        hot_part = big_hot.join(F.broadcast(dim_hot), key, how)
+    else:
+        salt = F.pmod(F.xxhash64(F.spark_partition_id(), *[F.col(c) for c in big.columns]),
+                      F.lit(salts))
+        salted_big = big_hot.withColumn("_salt", salt)
+        salted_dim = dim_hot.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
+        hot_part = salted_big.join(salted_dim, [key, "_salt"], how).drop("_salt")
     cold_part = big_cold.join(dim, key, how)
     return hot_part.unionByName(cold_part)
 
