@@ -1,67 +1,103 @@
 """Join helpers for skewed keys and size-checked broadcasts.
 
-A single member can own a large share of all rows (a celebrity followed by
-millions, a hot page). A plain shuffle join sends every row of such a key
-to one task. ``skew_split_join`` finds the keys that hold at least
-``min_share`` of the rows - by construction at most ``1 / min_share`` keys,
-so their dimension rows have a proven size bound - and joins those rows
-against a broadcast copy of their dimension rows, map-side and spread over
-all tasks. The remaining keys take the ordinary shuffle join. No row is
-dropped or sampled; the two branches partition the input exactly.
+A single key can own a large share of all rows (a celebrity followed by
+millions, a hot page, one crowded grid cell). A plain shuffle join sends every
+row of such a key to one task. ``skew_split_join`` finds the keys that hold
+at least ``min_share`` of the rows - by construction at most
+``1 / min_share`` keys - and handles their rows apart from the rest, either
+against a broadcast copy of their few dimension rows or spread over several
+salted tasks. The remaining keys take the ordinary shuffle join. No row is
+dropped or sampled; the branches partition the input exactly.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 DEFAULT_HOT_SHARE = 0.01
 
+_HOWS = ("inner", "left", "left_semi", "left_anti")
+
+
+def _as_list(keys: str | Sequence[str]) -> list[str]:
+    return [keys] if isinstance(keys, str) else list(keys)
 
-def hot_keys(df: DataFrame, key: str, min_share: float = DEFAULT_HOT_SHARE) -> DataFrame:
-    """Keys of ``df`` holding at least ``min_share`` of its rows (null keys excluded).
+
+def hot_keys(df: DataFrame, keys: str | Sequence[str],
+             min_share: float = DEFAULT_HOT_SHARE) -> DataFrame:
+    """Key values of ``df`` holding at least ``min_share`` of its rows.
 
     At most ``floor(1 / min_share)`` rows, so the result is safe to broadcast.
-    The count is a partial (map-side combined) aggregate over the key column only.
+    Keys with a null part are never hot. The count is a partial (map-side
+    combined) aggregate over the key columns only; the total is a scalar
+    subquery over the same counts.
     """
-    counts = df.where(F.col(key).isNotNull()).groupBy(key).agg(F.count("*").alias("_rows"))
+    ks = _as_list(keys)
+    not_null = F.lit(True)
+    for k in ks:
+        not_null = not_null & F.col(k).isNotNull()
+    counts = df.where(not_null).groupBy(*ks).agg(F.count("*").alias("_rows"))
     total = counts.select(F.sum("_rows")).scalar()
-    return counts.where(F.col("_rows") >= total * F.lit(min_share)).select(key)
+    return counts.where(F.col("_rows") >= total * F.lit(min_share)).select(*ks)
+
+
+def _equi_join(left: DataFrame, right: DataFrame, keys: list[str], how: str,
+               condition: Column | None) -> DataFrame:
+    if condition is None:
+        return left.join(right, keys, how)
+    renamed = right
+    for k in keys:
+        renamed = renamed.withColumnRenamed(k, f"_r_{k}")
+    cond = condition
+    for k in keys:
+        cond = cond & (left[k] == F.col(f"_r_{k}"))
+    out = left.join(renamed, cond, how)
+    if how in ("inner", "left"):
+        out = out.drop(*[f"_r_{k}" for k in keys])
+    return out
 
 
-def skew_split_join(big: DataFrame, dim: DataFrame, key: str, how: str = "inner",
-                    min_share: float = DEFAULT_HOT_SHARE, dim_unique: bool = True,
-                    salts: int = 32) -> DataFrame:
-    """Join a large, possibly skewed ``big`` to ``dim`` on ``key``.
+def skew_split_join(big: DataFrame, dim: DataFrame, keys: str | Sequence[str],
+                    how: str = "inner", min_share: float = DEFAULT_HOT_SHARE,
+                    dim_unique: bool = True, salts: int = 32,
+                    condition: Column | None = None) -> DataFrame:
+    """Join a large, possibly skewed ``big`` to ``dim`` on equal ``keys``.
 
-    ``how`` is ``inner`` or ``left`` (rows of ``big`` kept). Rows of hot keys
-    are handled apart from the rest:
+    ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti`` (the rows
+    of ``big`` drive the join). ``condition`` is an optional extra predicate
+    over non-key columns, which must then have distinct names on the two
+    sides. Rows of hot keys are handled apart from the rest:
 
     * ``dim_unique`` (``dim`` has one row per key): the hot keys' dimension
       rows - at most ``1 / min_share`` of them - are broadcast and joined
       map-side, so the hot rows are never shuffled;
-    * otherwise the hot rows get a salt in ``0..salts-1`` and the hot
-      dimension rows are copied once per salt, so each hot key is spread
+    * otherwise the hot rows of ``big`` get a salt in ``0..salts-1`` and the
+      hot dimension rows are copied once per salt, so each hot key is spread
       over ``salts`` tasks. The salt is a hash of the row and its input
       partition, so a re-run task assigns the same salts.
 
     All other keys use a regular shuffle join, which AQE may still re-plan.
     """
-    if how not in ("inner", "left"):
-        raise ValueError("skew_split_join supports inner and left joins")
-    hot = F.broadcast(hot_keys(big, key, min_share))
-    big_hot = big.join(hot, key, "left_semi")
-    big_cold = big.join(hot, key, "left_anti")
-    dim_hot = dim.join(hot, key, "left_semi")
+    if how not in _HOWS:
+        raise ValueError(f"skew_split_join supports {_HOWS}")
+    ks = _as_list(keys)
+    hot = F.broadcast(hot_keys(big, ks, min_share))
+    big_hot = big.join(hot, ks, "left_semi")
+    big_cold = big.join(hot, ks, "left_anti")
+    dim_hot = dim.join(hot, ks, "left_semi")
     if dim_unique:
-        hot_part = big_hot.join(F.broadcast(dim_hot), key, how)
+        hot_part = _equi_join(big_hot, F.broadcast(dim_hot), ks, how, condition)
     else:
         salt = F.pmod(F.xxhash64(F.spark_partition_id(), *[F.col(c) for c in big.columns]),
                       F.lit(salts))
         salted_big = big_hot.withColumn("_salt", salt)
         salted_dim = dim_hot.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
-        hot_part = salted_big.join(salted_dim, [key, "_salt"], how).drop("_salt")
-    cold_part = big_cold.join(dim, key, how)
+        hot_part = _equi_join(salted_big, salted_dim, ks + ["_salt"], how, condition)
+        hot_part = hot_part.drop("_salt")
+    cold_part = _equi_join(big_cold, dim, ks, how, condition)
     return hot_part.unionByName(cold_part)
 
 
