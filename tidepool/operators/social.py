@@ -98,6 +98,22 @@ FROM profiles p FULL OUTER JOIN c ON p.id = c.id
 """
 
 
+PAGE_COUNTS_SQL = """
+SELECT what_page, count(*) AS n FROM activity WHERE what_page IS NOT NULL GROUP BY what_page
+"""
+
+LAST_SEEN_SQL = """
+SELECT by_who, max(action_time) AS last_action_time, count(*) AS actions
+FROM activity GROUP BY by_who
+"""
+
+WINDOW_COUNTS_SQL = """
+SELECT CAST(floor(action_time / 10000) * 10000 AS BIGINT) AS window_start, action_type,
+       count(*) AS n
+FROM activity GROUP BY 1, 2
+"""
+
+
 def in_degree_counts(follows: DataFrame) -> DataFrame:
     """Edges received per followed id: ``id, n`` (profiles not needed)."""
     return follows.groupBy(F.col("id2").alias("id")).agg(F.count("*").alias("n"))
@@ -110,6 +126,8 @@ def in_degree(profiles: DataFrame, follows: DataFrame) -> DataFrame:
             .select("id", "nickname", "n"))
 
 
+IN_DEGREE_COUNTS_SQL = "SELECT id2 AS id, count(*) AS n FROM follows GROUP BY id2"
+
 IN_DEGREE_SQL = """
 SELECT p.id, p.nickname, c.n
 FROM (SELECT id2 AS id, count(*) AS n FROM follows GROUP BY id2) c
@@ -147,7 +165,9 @@ def at_least_mean_in_degree(profiles: DataFrame, follows: DataFrame) -> DataFram
             .select("id", "nickname", "n"))
 
 
-AT_LEAST_MEAN_IN_DEGREE_SQL = """
+AT_LEAST_MEAN_IN_DEGREE_COUNTS_SQL = "SELECT id2 AS id, count(*) AS n FROM follows GROUP BY id2"
+
+IN_DEGREE_SQL = """
 WITH c AS (SELECT id2 AS id, count(*) AS n FROM follows GROUP BY id2)
 SELECT p.id, p.nickname, c.n FROM c JOIN profiles p ON p.id = c.id
 WHERE c.n >= (SELECT avg(n) FROM c)
