@@ -165,9 +165,7 @@ def at_least_mean_in_degree(profiles: DataFrame, follows: DataFrame) -> DataFram
             .select("id", "nickname", "n"))
 
 
-AT_LEAST_MEAN_IN_DEGREE_COUNTS_SQL = "SELECT id2 AS id, count(*) AS n FROM follows GROUP BY id2"
-
-IN_DEGREE_SQL = """
+AT_LEAST_MEAN_IN_DEGREE_SQL = """
 WITH c AS (SELECT id2 AS id, count(*) AS n FROM follows GROUP BY id2)
 SELECT p.id, p.nickname, c.n FROM c JOIN profiles p ON p.id = c.id
 WHERE c.n >= (SELECT avg(n) FROM c)
@@ -261,19 +259,37 @@ def _regions(profiles: DataFrame, id_name: str, region_name: str) -> DataFrame:
             .select(F.col("id").alias(id_name), F.col("region_code").alias(region_name)))
 
 
+def endpoint_regions(pairs: DataFrame, profiles: DataFrame) -> DataFrame:
+    """``id1, id2, r1, r2`` for pairs whose two ends both have a region.
+
+    Each pair is split into its two endpoints, which are joined to the
+    regions in one skew-aware join (a celebrity ``id2`` appears in many
+    pairs) and regrouped by pair. The regrouping is keyed by the pair
+    itself, so it has no hot key.
+    """
+    ends = pairs.select("id1", "id2", F.explode(F.array(
+        F.struct(F.col("id1").alias("id"), F.lit(0).alias("role")),
+        F.struct(F.col("id2").alias("id"), F.lit(1).alias("role")))).alias("e")
+    ).select("id1", "id2", "e.id", "e.role")
+    with_r = skew_split_join(ends, _regions(profiles, "id", "r"), "id", "inner")
+    return (with_r.groupBy("id1", "id2")
+            .agg(F.max(F.when(F.col("role") == 0, F.col("r"))).alias("r1"),
+                 F.max(F.when(F.col("role") == 1, F.col("r"))).alias("r2"))
+            .where(F.col("r1").isNotNull() & F.col("r2").isNotNull()))
+
+
 def same_region_unreciprocated_edges(profiles: DataFrame, follows: DataFrame) -> DataFrame:
     """Distinct edges ``(id1, id2)`` within one region that have no reverse edge.
 
     Plan: distinct non-self pairs (partial aggregate) -> regions of both ends
-    (hot ``id2`` values split off to a broadcast join) -> keep same-region
-    pairs -> anti join on the swapped pair. The reverse of a same-region
-    edge is itself same-region, so the anti join only needs those pairs.
+    -> keep same-region pairs -> anti join on the swapped pair. The reverse
+    of a same-region edge is itself same-region, so the anti join only needs
+    those pairs.
     """
     pairs = (follows.where(F.col("id1") != F.col("id2"))
              .select("id1", "id2").distinct())
-    with_r1 = skew_split_join(pairs, _regions(profiles, "id1", "r1"), "id1", "inner")
-    with_r2 = skew_split_join(with_r1, _regions(profiles, "id2", "r2"), "id2", "inner")
-    same = with_r2.where(F.col("r1") == F.col("r2")).select("id1", "id2")
+    same = (endpoint_regions(pairs, profiles)
+            .where(F.col("r1") == F.col("r2")).select("id1", "id2"))
     reverse = same.select(F.col("id2").alias("id1"), F.col("id1").alias("id2"))
     return same.join(reverse, ["id1", "id2"], "left_anti")
 
@@ -348,9 +364,10 @@ def region_follow_matrix(profiles: DataFrame, follows: DataFrame) -> DataFrame:
     reverse = pc.select(F.col("id2").alias("id1"), F.col("id1").alias("id2"),
                         F.lit(True).alias("has_reverse"))
     flagged = pc.join(reverse, ["id1", "id2"], "left")
-    with_r1 = skew_split_join(flagged, _regions(profiles, "id1", "source_region"), "id1")
-    with_r2 = skew_split_join(with_r1, _regions(profiles, "id2", "target_region"), "id2")
-    return (with_r2.groupBy("source_region", "target_region")
+    regions = endpoint_regions(flagged.select("id1", "id2"), profiles)
+    with_r = flagged.join(regions, ["id1", "id2"], "inner")
+    return (with_r.groupBy(F.col("r1").alias("source_region"),
+                           F.col("r2").alias("target_region"))
             .agg(F.sum("c").cast("bigint").alias("n"),
                  F.sum(F.when(F.col("has_reverse"), F.col("c")).otherwise(F.lit(0)))
                  .cast("bigint").alias("reciprocated")))
