@@ -25,7 +25,7 @@ from tidepool.operators.skew import checked_broadcast
 from tidepool.operators.text import tokens_of
 
 MAX_MODEL_ROWS = 2_000_000
-# Phrases are compiled into the tagging expression as hash-set literals.
+# Row limit for broadcasting the gazetteer (and its first words) to every task.
 MAX_GAZETTEER_ROWS = 100_000
 
 
@@ -135,99 +135,81 @@ def tag_entities_learned(tokens: DataFrame, model: LookupTagger) -> DataFrame:
 
 # ---------------------------------------------------------------- gazetteer entities
 
-def gazetteer_phrases(gazetteer: DataFrame, max_rows: int = MAX_GAZETTEER_ROWS):
-    """Phrases grouped by word count: ``{n_words: [(phrase, type), ...]}``.
-
-    The gazetteer is a reference list whose size is checked before it is
-    brought to the driver and compiled into the tagging expression.
-    """
-    n = gazetteer.count()
-    if n > max_rows:
-        raise ValueError(f"gazetteer has {n} rows, over the {max_rows} limit")
-    rows = gazetteer.select("phrase", "entity_type").orderBy("phrase").collect()
-    by_len: dict[int, list[tuple[str, str]]] = {}
-    for r in rows:
-        words = r["phrase"].split(" ")
-        if any(w == "" for w in words):
-            continue  # an empty word can never equal a token
-        by_len.setdefault(len(words), []).append((r["phrase"], r["entity_type"]))
-    return by_len
-
-
-def gazetteer_matches(tokens: Column, phrases: dict[int, list[tuple[str, str]]]) -> Column:
-    """Chosen matches of a token array as a map ``start -> (i, k, t)``.
-
-    At each position the longest phrase whose words equal the next tokens is
-    taken (first phrase in sorted order on a tie) and scanning resumes after
-    it. Phrase membership is a hash-set test; the sequential choice runs over
-    the few candidate positions only. ``tokens`` must be a lambda variable
-    (see :func:`tidepool.functions.arrays.let`): it is read inside lambdas.
-    """
-    n = F.size(tokens)
-    lengths = sorted(phrases)
-
-    def ngram(i: Column, k: int) -> Column:
-        return F.array_join(F.slice(tokens, i + 1, k), " ")
-
-    def candidate(i: Column) -> Column:
-        best_len = F.lit(0)
-        best_type = F.lit(None).cast("string")
-        for k in lengths:  # shortest first, longer ones override
-            texts = [p for p, _ in phrases[k]]
-            lookup = F.create_map(*[x for p, t in phrases[k] for x in (F.lit(p), F.lit(t))])
-            hit = (i + k <= n) & ngram(i, k).isin(texts)
-            best_len = F.when(hit, F.lit(k)).otherwise(best_len)
-            best_type = F.when(hit, F.try_element_at(lookup, ngram(i, k))).otherwise(best_type)
-        return F.struct(i.alias("i"), best_len.alias("k"), best_type.alias("t"))
-
-    idx = F.when(n > 0, F.sequence(F.lit(0), n - 1)).otherwise(F.array().cast("array<int>"))
-    cands = F.filter(F.transform(idx, candidate), lambda c: c["k"] > 0)
-    init = F.struct(F.lit(0).alias("next"),
-                    F.array().cast("array<struct<i:int,k:int,t:string>>").alias("chosen"))
-    chosen = F.aggregate(
-        cands, init,
-        lambda acc, c: F.when(c["i"] >= acc["next"],
-                              F.struct((c["i"] + c["k"]).alias("next"),
-                                       F.array_append(acc["chosen"], c).alias("chosen")))
-        .otherwise(acc))["chosen"]
-    return F.map_from_entries(F.transform(chosen, lambda c: F.struct(c["i"], c)))
+def tokens_with_following(docs: DataFrame, following: int,
+                          text_col: str = "document") -> DataFrame:
+    """``doc_id, pos, token, next`` where ``next`` holds up to ``following`` later tokens."""
+    def zipped_of(toks: Column) -> Column:
+        n = F.size(toks)
+        nexts = [F.slice(F.concat(F.slice(toks, k + 1, F.greatest(n - k, F.lit(0))),
+                                  F.array_repeat(F.lit(None).cast("string"), k)), 1, n)
+                 .alias(f"n{k}") for k in range(1, following + 1)]
+        return F.arrays_zip(toks.alias("token"), *nexts)
 
+    staged = docs.select("doc_id", let(tokens_of(F.col(text_col)), zipped_of).alias("_z"))
+    exploded = staged.select("doc_id", F.posexplode("_z").alias("pos", "z"))
+    nxt = F.array(*[F.col(f"z.n{k}") for k in range(1, following + 1)]) if following else \
+        F.array().cast("array<string>")
+    return exploded.select("doc_id", "pos", F.col("z.token").alias("token"),
+                           F.filter(nxt, lambda x: x.isNotNull()).alias("next"))
 
-def iob_from_matches(tokens: Column, starts: Column, max_len: int) -> Column:
-    """B-/I-/O tag per token from the chosen-match map (both lambda variables)."""
-    def tag_at(tok: Column, i: Column) -> Column:
-        out = F.lit("O")
-        for back in reversed(range(max_len)):  # nearest start wins
-            m = F.try_element_at(starts, i - back)
-            covers = m.isNotNull() & (m["k"] > back)
-            label = F.concat(F.lit("B-" if back == 0 else "I-"), m["t"])
-            out = F.when(covers, label).otherwise(out)
-        return out
 
-    return F.transform(tokens, tag_at)
+def gazetteer_table(gazetteer: DataFrame) -> DataFrame:
+    """``phrase, entity_type, k, first`` for phrases made of non-empty words."""
+    words = F.split(F.col("phrase"), " ")
+    return (gazetteer.select("phrase", "entity_type", words.alias("_w"))
+            .where(~F.exists("_w", lambda w: w == ""))
+            .select("phrase", "entity_type", F.size("_w").alias("k"),
+                    F.element_at("_w", 1).alias("first")))
 
 
 def tag_entities_gazetteer(docs: DataFrame, gazetteer: DataFrame,
                            text_col: str = "document") -> DataFrame:
     """``doc_id, pos, token, iob`` from exact, case-sensitive gazetteer matches.
 
-    Map-only: matching, the greedy choice and tagging run per document.
+    At each position the longest phrase whose words equal the next tokens is
+    taken (first phrase in sorted order on a tie) and scanning resumes after
+    it; other tokens are O. Plan: n-grams only at tokens that start some
+    phrase, a broadcast hash join against the phrase list (its size is
+    measured first), the greedy choice over the few matches of each document,
+    and a join of the chosen tags back to all tokens.
     """
-    phrases = gazetteer_phrases(gazetteer)
-    staged = docs.select("doc_id", tokens_of(F.col(text_col)).alias("tokens"))
-    if not phrases:
-        tagged = staged.select("doc_id", "tokens",
-                               F.transform("tokens", lambda _: F.lit("O")).alias("tags"))
-    else:
-        max_len = max(phrases)
-        tags = let(F.col("tokens"), lambda toks: let(
-            gazetteer_matches(toks, phrases),
-            lambda starts: iob_from_matches(toks, starts, max_len)))
-        tagged = staged.select("doc_id", "tokens", tags.alias("tags"))
-    zipped = tagged.select("doc_id", F.arrays_zip(F.col("tokens").alias("token"),
-                                                  F.col("tags").alias("iob")).alias("_z"))
-    return (zipped.select("doc_id", F.posexplode("_z").alias("pos", "z"))
-            .select("doc_id", "pos", "z.token", "z.iob"))
+    phrases = gazetteer_table(gazetteer)
+    max_k = int(phrases.agg(F.max("k")).first()[0] or 0)
+    tokens = tokens_with_following(docs, max(max_k - 1, 0), text_col)
+    if max_k == 0:
+        return tokens.select("doc_id", "pos", "token", F.lit("O").alias("iob"))
+    table = checked_broadcast(phrases.select("phrase", "entity_type", "k"), MAX_GAZETTEER_ROWS)
+    firsts = checked_broadcast(phrases.select(F.col("first").alias("_first")).distinct(),
+                               MAX_GAZETTEER_ROWS)
+    starts = tokens.join(firsts, F.col("token") == F.col("_first"), "left_semi")
+    words = F.concat(F.array("token"), F.col("next"))
+    grams = starts.select("doc_id", "pos", F.explode(F.sequence(
+        F.lit(1), F.least(F.size(words), F.lit(max_k)))).alias("k"), words.alias("_words"))
+    grams = grams.select("doc_id", "pos", "k",
+                         F.array_join(F.slice("_words", 1, F.col("k")), " ").alias("phrase"))
+    cands = grams.join(table, ["phrase", "k"], "inner")
+    per_doc = (cands.groupBy("doc_id")
+               .agg(F.sort_array(F.collect_list(F.struct(
+                   F.col("pos").cast("int").alias("pos"), (-F.col("k")).alias("neg_k"),
+                   "phrase", "entity_type"))).alias("c")))
+    init = F.struct(F.lit(0).alias("next"),
+                    F.array().cast("array<struct<pos:int,k:int,t:string>>").alias("chosen"))
+    chosen = F.aggregate(
+        "c", init,
+        lambda acc, c: F.when(c["pos"] >= acc["next"], F.struct(
+            (c["pos"] - c["neg_k"]).alias("next"),
+            F.array_append(acc["chosen"], F.struct(c["pos"].alias("pos"),
+                                                   (-c["neg_k"]).alias("k"),
+                                                   c["entity_type"].alias("t")))
+            .alias("chosen"))).otherwise(acc))["chosen"]
+    picked = per_doc.select("doc_id", F.explode(chosen).alias("m"))
+    covered = picked.select("doc_id", F.posexplode(F.sequence(F.lit(0), F.col("m.k") - 1))
+                            .alias("j", "_o"), "m.pos", "m.t")
+    covered = covered.select("doc_id", (F.col("pos") + F.col("j")).alias("pos"),
+                             F.concat(F.when(F.col("j") == 0, F.lit("B-")).otherwise(F.lit("I-")),
+                                      F.col("t")).alias("_iob"))
+    return (tokens.join(covered, ["doc_id", "pos"], "left")
+            .select("doc_id", "pos", "token", F.coalesce("_iob", F.lit("O")).alias("iob")))
 
 
 # ---------------------------------------------------------------- chunks

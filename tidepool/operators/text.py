@@ -52,6 +52,21 @@ def with_storage_position(df: DataFrame, id_col: str = "doc_id") -> DataFrame:
             .drop("_file", "_row", "_offset"))
 
 
+def spread(df: DataFrame, scan: DataFrame, key: str = "doc_id") -> DataFrame:
+    """Hash-partition ``df`` by ``key`` when ``scan`` (its source) has fewer partitions than cores.
+
+    A table written as one file with one row group scans as a single task,
+    which would then carry all of the per-document text work. Large inputs
+    already scan as many partitions and are left as they are, so no shuffle
+    is added where it buys nothing. Counting the scan's partitions only
+    lists files; it runs no job.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if scan.rdd.getNumPartitions() < cores:
+        return df.repartition(cores, key)
+    return df
+
+
 def assemble_documents(reviews: DataFrame, text_col: str = "review_text") -> DataFrame:
     """``doc_id, document``: one document per review row, NULL text as ''.
 

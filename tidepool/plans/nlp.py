@@ -12,13 +12,14 @@ from pyspark.sql import functions as F
 
 from tidepool.operators import sentiment as senti
 from tidepool.operators import tagging as tag
-from tidepool.operators.text import with_storage_position
+from tidepool.operators.text import spread, with_storage_position
 from tidepool.sources.tables import read_table
 
 
 def review_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reviews with their storage-order ``doc_id`` and ``document`` text."""
-    reviews = with_storage_position(read_table(spark, data_dir, "reviews"))
+    scan = read_table(spark, data_dir, "reviews")
+    reviews = spread(with_storage_position(scan), scan)
     return reviews.withColumn("document", F.coalesce(F.col("review_text"), F.lit("")))
 
 

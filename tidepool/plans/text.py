@@ -9,12 +9,13 @@ from tidepool.sources.tables import read_table
 
 
 def documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One document per review row with its storage-order id."""
-    return ops.assemble_documents(read_table(spark, data_dir, "reviews"))
+    """One document per review row with its storage-order id, spread over the cores."""
+    scan = read_table(spark, data_dir, "reviews")
+    return ops.spread(ops.assemble_documents(scan), scan)
 
 
 def assemble_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    return documents(spark, data_dir)
+    return ops.assemble_documents(read_table(spark, data_dir, "reviews"))
 
 
 def tokenize_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
