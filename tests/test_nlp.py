@@ -188,3 +188,24 @@ def test_token_vectors(spark, sf_dir, tables):
     for r in rows[:5000]:
         want = vocab.get(r["token"].lower(), [0.0] * 100)
         assert r["vector"] == pytest.approx(want)
+
+
+def test_language_held_out(spark, sf_dir, tables):
+    from tidepool.operators.language import detect_language, train_language_model
+    docs = tables("documents")
+    model = train_language_model(docs.where("doc_id % 5 <> 0"))
+    held = docs.where("doc_id % 5 = 0").select("doc_id", F.col("text").alias("document"), "lang")
+    got = detect_language(held, model).join(held.select("doc_id", "lang"), "doc_id")
+    acc = got.select(F.avg((F.col("language") == F.col("lang")).cast("int"))).first()[0]
+    assert acc >= 0.95
+    # Made-up texts: one without any word gets no language.
+    odd = spark.createDataFrame([(1, ""), (2, "... !!! 42"), (3, "the and of the")],
+                                "doc_id bigint, document string")
+    rows = {r["doc_id"]: r for r in detect_language(odd, model).collect()}
+    assert rows[1]["language"] is None and rows[2]["language"] is None
+    assert rows[3]["language"] == "en" and 0 < rows[3]["confidence"] <= 1
+
+
+def test_review_language_covers_every_review(spark, sf_dir, tables):
+    langs = nlp.review_language(spark, sf_dir)
+    assert langs.count() == tables("reviews").count()

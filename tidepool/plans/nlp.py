@@ -94,3 +94,12 @@ def learned_entities(spark: SparkSession, data_dir: str) -> DataFrame:
 def review_entities(spark: SparkSession, data_dir: str) -> DataFrame:
     chunks = tag.entity_chunks(learned_entities(spark, data_dir))
     return tag.entities_per_document(review_documents(spark, data_dir), chunks)
+
+
+# ---------------------------------------------------------------- language
+
+def review_language(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Language of every review, learned from the labelled ``documents`` table."""
+    from tidepool.operators.language import detect_language, train_language_model
+    model = train_language_model(read_table(spark, data_dir, "documents"))
+    return detect_language(review_documents(spark, data_dir), model)
