@@ -94,7 +94,7 @@ PAPER_EXAMPLES = {"caresses": "caress", "ponies": "poni", "ties": "ti", "caress"
 
 def test_porter_examples(spark):
     df = spark.createDataFrame([(w,) for w in PAPER_EXAMPLES], "w string")
-    got = {r[0]: r[1] for r in df.select("w", porter_stem(F.col("w"))).collect()}
+    got = {r[0]: r[1] for r in df.select("w", porter_stem("w")).collect()}
     assert got == PAPER_EXAMPLES
 
 
@@ -102,7 +102,7 @@ def test_porter_equals_reference_on_corpus(spark, sf_dir):
     words = [r[0] for r in jobs.remove_stopwords(spark, sf_dir)
              .select("clean_token").distinct().collect()]
     df = spark.createDataFrame([(w,) for w in words], "w string")
-    got = {r[0]: r[1] for r in df.select("w", porter_stem(F.col("w"))).collect()}
+    got = {r[0]: r[1] for r in df.select("w", porter_stem("w")).collect()}
     bad = {w: (s, porter_reference.stem(w)) for w, s in got.items()
            if s != porter_reference.stem(w)}
     assert not bad
@@ -110,5 +110,5 @@ def test_porter_equals_reference_on_corpus(spark, sf_dir):
 
 def test_stem_array_handles_empty_and_short(spark):
     df = spark.createDataFrame([([],), (["as", "is", "running"],)], "a array<string>")
-    got = [r[0] for r in df.select(stem_array(F.col("a"))).collect()]
+    got = [r[0] for r in df.select(stem_array("a")).collect()]
     assert got == [[], ["as", "is", "run"]]

@@ -2,7 +2,8 @@
 
 Every step is a pure expression of the word, so stemming runs inside the
 JVM with no Python worker and no shuffle, per token or inside an array
-``transform``. Conditions use the word's consonant/vowel pattern: each
+``transform``. The rules are written out as one Spark SQL expression,
+built as text and parsed once, which keeps planning cheap. Conditions use the word's consonant/vowel pattern: each
 letter maps to ``V`` (a, e, i, o, u, or y after a consonant) or ``C``
 (everything else, including non-ASCII letters). A stem's measure m is the
 number of ``VC`` transitions in its pattern, and the pattern of a stem is a
@@ -40,141 +41,151 @@ STEP4_SUFFIXES = [
 ]
 
 
-def cv_pattern(w: Column) -> Column:
-    """``C``/``V`` pattern of a lower-case word."""
-    s = F.regexp_replace(F.translate(w, "aeiou", "VVVVV"), "[^Vy]", "C")
-    with_y = F.regexp_replace(s, "^y", "C")
+def cv_pattern(w: str) -> str:
+    """SQL for the ``C``/``V`` pattern of the lower-case word expression ``w``."""
+    base = f"regexp_replace(translate({w}, 'aeiou', 'VVVVV'), '[^Vy]', 'C')"
+    with_y = f"regexp_replace({base}, '^y', 'C')"
     # A y is a vowel after a consonant and a consonant after a vowel; runs of
     # y alternate, which three rounds resolve for runs up to six letters.
     for _ in range(3):
-        with_y = F.regexp_replace(with_y, "(?<=C)y", "V")
-        with_y = F.regexp_replace(with_y, "(?<=V)y", "C")
-    return F.when(F.instr(w, "y") > 0, with_y).otherwise(s)
+        with_y = f"regexp_replace({with_y}, '(?<=C)y', 'V')"
+        with_y = f"regexp_replace({with_y}, '(?<=V)y', 'C')"
+    return f"(CASE WHEN instr({w}, 'y') > 0 THEN {with_y} ELSE {base} END)"
 
 
-def _stem(w: Column, n: int) -> Column:
-    return F.left(w, F.length(w) - F.lit(n))
+def _stem(w: str, n: int) -> str:
+    return f"left({w}, length({w}) - {n})"
 
 
-def _m_gt0(p: Column) -> Column:
-    return F.instr(p, "VC") > 0
+def _m_gt0(p: str) -> str:
+    return f"(instr({p}, 'VC') > 0)"
 
 
-def _m_gt1(p: Column) -> Column:
-    return p.rlike("VC.*VC")
+def _m_gt1(p: str) -> str:
+    return f"({p} RLIKE 'VC.*VC')"
 
 
-def _m_eq1(p: Column) -> Column:
-    return _m_gt0(p) & ~_m_gt1(p)
+def _m_eq1(p: str) -> str:
+    return f"({_m_gt0(p)} AND NOT {_m_gt1(p)})"
 
 
-def _has_vowel(p: Column) -> Column:
-    return F.instr(p, "V") > 0
+def _has_vowel(p: str) -> str:
+    return f"(instr({p}, 'V') > 0)"
 
 
-def _ends_double_consonant(w: Column, p: Column) -> Column:
-    return (F.length(w) >= 2) & p.endswith("CC") & (
-        F.substring(w, -1, 1) == F.substring(w, -2, 1))
+def _ends(w: str, suffix: str) -> str:
+    return f"endswith({w}, '{suffix}')"
 
 
-def _ends_cvc(w: Column, p: Column) -> Column:
-    return p.endswith("CVC") & ~F.substring(w, -1, 1).isin("w", "x", "y")
+def _last(w: str) -> str:
+    return f"substring({w}, -1, 1)"
 
 
-def _apply_longest(w: Column, p: Column, rules: list[tuple[str, str]],
-                   cond: Callable[[Column, Column, str], Column]) -> Column:
-    out = w
-    # Build from shortest to longest so the longest suffix is tested first.
-    for suffix, repl in sorted(rules, key=lambda r: len(r[0])):
+def _ends_double_consonant(w: str, p: str) -> str:
+    return (f"(length({w}) >= 2 AND endswith({p}, 'CC') "
+            f"AND substring({w}, -1, 1) = substring({w}, -2, 1))")
+
+
+def _ends_cvc(w: str, p: str) -> str:
+    return f"(endswith({p}, 'CVC') AND {_last(w)} NOT IN ('w', 'x', 'y'))"
+
+
+def _apply_longest(w: str, p: str, rules: list[tuple[str, str]],
+                   cond: Callable[[str, str, str], str]) -> str:
+    # Longest suffix first; only that rule is considered.
+    branches = []
+    for suffix, repl in sorted(rules, key=lambda r: -len(r[0])):
         n = len(suffix)
         stem, stem_p = _stem(w, n), _stem(p, n)
-        out = F.when(w.endswith(suffix),
-                     F.when(cond(stem, stem_p, suffix), F.concat(stem, F.lit(repl)))
-                     .otherwise(w)).otherwise(out)
-    return out
+        branches.append(f"WHEN {_ends(w, suffix)} THEN (CASE WHEN {cond(stem, stem_p, suffix)} "
+                        f"THEN concat({stem}, '{repl}') ELSE {w} END)")
+    return f"(CASE {' '.join(branches)} ELSE {w} END)"
 
 
-def step1a(w: Column, p: Column) -> Column:
-    return (F.when(w.endswith("sses"), _stem(w, 2))
-            .when(w.endswith("ies"), _stem(w, 2))
-            .when(w.endswith("ss"), w)
-            .when(w.endswith("s"), _stem(w, 1))
-            .otherwise(w))
+def step1a(w: str, p: str) -> str:
+    return (f"(CASE WHEN {_ends(w, 'sses')} THEN {_stem(w, 2)} "
+            f"WHEN {_ends(w, 'ies')} THEN {_stem(w, 2)} "
+            f"WHEN {_ends(w, 'ss')} THEN {w} "
+            f"WHEN {_ends(w, 's')} THEN {_stem(w, 1)} ELSE {w} END)")
 
 
-def step1b(w: Column, p: Column) -> Column:
-    def fix(stem: Column, sp: Column) -> Column:
-        return (F.when(stem.endswith("at") | stem.endswith("bl") | stem.endswith("iz"),
-                       F.concat(stem, F.lit("e")))
-                .when(_ends_double_consonant(stem, sp)
-                      & ~F.substring(stem, -1, 1).isin("l", "s", "z"), _stem(stem, 1))
-                .when(_m_eq1(sp) & _ends_cvc(stem, sp), F.concat(stem, F.lit("e")))
-                .otherwise(stem))
+def step1b(w: str, p: str) -> str:
+    def fix(stem: str, sp: str) -> str:
+        return (f"(CASE WHEN {_ends(stem, 'at')} OR {_ends(stem, 'bl')} OR {_ends(stem, 'iz')} "
+                f"THEN concat({stem}, 'e') "
+                f"WHEN {_ends_double_consonant(stem, sp)} AND {_last(stem)} NOT IN ('l', 's', 'z') "
+                f"THEN {_stem(stem, 1)} "
+                f"WHEN {_m_eq1(sp)} AND {_ends_cvc(stem, sp)} THEN concat({stem}, 'e') "
+                f"ELSE {stem} END)")
 
     ed, edp = _stem(w, 2), _stem(p, 2)
     ing, ingp = _stem(w, 3), _stem(p, 3)
-    return (F.when(w.endswith("eed"), F.when(_m_gt0(_stem(p, 3)), _stem(w, 1)).otherwise(w))
-            .when(w.endswith("ed"), F.when(_has_vowel(edp), fix(ed, edp)).otherwise(w))
-            .when(w.endswith("ing"), F.when(_has_vowel(ingp), fix(ing, ingp)).otherwise(w))
-            .otherwise(w))
+    return (f"(CASE WHEN {_ends(w, 'eed')} THEN (CASE WHEN {_m_gt0(_stem(p, 3))} "
+            f"THEN {_stem(w, 1)} ELSE {w} END) "
+            f"WHEN {_ends(w, 'ed')} THEN (CASE WHEN {_has_vowel(edp)} THEN {fix(ed, edp)} "
+            f"ELSE {w} END) "
+            f"WHEN {_ends(w, 'ing')} THEN (CASE WHEN {_has_vowel(ingp)} THEN {fix(ing, ingp)} "
+            f"ELSE {w} END) ELSE {w} END)")
 
 
-def step1c(w: Column, p: Column) -> Column:
-    return F.when(w.endswith("y") & _has_vowel(_stem(p, 1)),
-                  F.concat(_stem(w, 1), F.lit("i"))).otherwise(w)
+def step1c(w: str, p: str) -> str:
+    return (f"(CASE WHEN {_ends(w, 'y')} AND {_has_vowel(_stem(p, 1))} "
+            f"THEN concat({_stem(w, 1)}, 'i') ELSE {w} END)")
 
 
-def step2(w: Column, p: Column) -> Column:
+def step2(w: str, p: str) -> str:
     return _apply_longest(w, p, STEP2_RULES, lambda s, sp, _: _m_gt0(sp))
 
 
-def step3(w: Column, p: Column) -> Column:
+def step3(w: str, p: str) -> str:
     return _apply_longest(w, p, STEP3_RULES, lambda s, sp, _: _m_gt0(sp))
 
 
-def step4(w: Column, p: Column) -> Column:
-    def cond(s: Column, sp: Column, suffix: str) -> Column:
+def step4(w: str, p: str) -> str:
+    def cond(s: str, sp: str, suffix: str) -> str:
         if suffix == "ion":
-            return _m_gt1(sp) & (s.endswith("s") | s.endswith("t"))
+            return f"({_m_gt1(sp)} AND ({_ends(s, 's')} OR {_ends(s, 't')}))"
         return _m_gt1(sp)
 
-    return _apply_longest(w, p, [(s, "") for s in STEP4_SUFFIXES], cond)
+    return _apply_longest(w, p, [(x, "") for x in STEP4_SUFFIXES], cond)
 
 
-def step5(w: Column, p: Column) -> Column:
+def step5(w: str, p: str) -> str:
     stem, sp = _stem(w, 1), _stem(p, 1)
-    drop_e = w.endswith("e") & (_m_gt1(sp) | (_m_eq1(sp) & ~_ends_cvc(stem, sp)))
-    return F.when(drop_e, stem).otherwise(w)
+    drop_e = (f"({_ends(w, 'e')} AND ({_m_gt1(sp)} OR "
+              f"({_m_eq1(sp)} AND NOT {_ends_cvc(stem, sp)})))")
+    return f"(CASE WHEN {drop_e} THEN {stem} ELSE {w} END)"
 
 
-def step5b(w: Column, p: Column) -> Column:
-    return F.when(_m_gt1(p) & _ends_double_consonant(w, p) & w.endswith("l"),
-                  _stem(w, 1)).otherwise(w)
+def step5b(w: str, p: str) -> str:
+    return (f"(CASE WHEN {_m_gt1(p)} AND {_ends_double_consonant(w, p)} AND {_ends(w, 'l')} "
+            f"THEN {_stem(w, 1)} ELSE {w} END)")
 
 
 STEPS = [step1a, step1b, step1c, step2, step3, step4, step5, step5b]
 
 
-def stem_array(words: Column) -> Column:
-    """Porter stems of every element of an array of lower-case words.
+def stem_array_sql(words: str) -> str:
+    """SQL for the Porter stems of every element of the array expression ``words``.
 
     Each step is its own pair of array transforms - one attaching the
     consonant/vowel pattern, one applying the rules - so each rule reads the
     word and pattern as plain struct fields and the expression grows linearly
     with the number of steps.
     """
-    def rules_of(step):
-        return lambda s: step(s["w"], s["p"])
-
     a = words
-    for step in STEPS:
-        with_p = F.transform(a, lambda x: F.struct(x.alias("w"), cv_pattern(x).alias("p")))
-        a = F.transform(with_p, rules_of(step))
-    zipped = F.arrays_zip(words.alias("orig"), a.alias("stem"))
-    return F.transform(zipped, lambda z: F.when(F.length(z["orig"]) <= 2, z["orig"])
-                       .otherwise(z["stem"]))
+    for i, step in enumerate(STEPS):
+        x, s = f"x{i}", f"s{i}"
+        a = (f"transform(transform({a}, {x} -> named_struct('w', {x}, 'p', {cv_pattern(x)})), "
+             f"{s} -> {step(f'{s}.w', f'{s}.p')})")
+    return f"zip_with({words}, {a}, (o, t) -> CASE WHEN length(o) <= 2 THEN o ELSE t END)"
+
+
+def stem_array(words: str) -> Column:
+    """Porter stems of an array column given by name or SQL expression."""
+    return F.expr(stem_array_sql(words))
 
 
-def porter_stem(word: Column) -> Column:
-    """Porter stem of one lower-case word."""
-    return F.element_at(stem_array(F.array(word)), 1)
+def porter_stem(word: str) -> Column:
+    """Porter stem of one lower-case word column given by name or SQL expression."""
+    return F.expr(f"element_at({stem_array_sql(f'array({word})')}, 1)")

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import Window
 
-from tidepool.functions.porter import stem_array
+from tidepool.functions.porter import porter_stem, stem_array
 
 # A token is a run of Unicode letters and digits, joined to further runs by
 # single apostrophes or hyphens, or any single character that is neither
@@ -130,8 +130,7 @@ def remove_stopwords(normalized: DataFrame, stop_words: Sequence[str] | None = N
 
 def stem_tokens(clean: DataFrame, col: str = "clean_token") -> DataFrame:
     """``doc_id, pos, stem``: the Porter stem of each clean token."""
-    return clean.select("doc_id", "pos",
-                        F.element_at(stem_array(F.array(F.col(col))), 1).alias("stem"))
+    return clean.select("doc_id", "pos", porter_stem(f"`{col}`").alias("stem"))
 
 
 def preprocess(docs: DataFrame, stop_words: Sequence[str] | None = None) -> DataFrame:
@@ -144,9 +143,8 @@ def preprocess(docs: DataFrame, stop_words: Sequence[str] | None = None) -> Data
                          arrays["tokens"].alias("tokens"),
                          arrays["normalized"].alias("_norm"),
                          arrays["clean"].alias("_clean"))
-    clean_words = F.transform("_clean", lambda s: s["w"])
-    return staged.select(
+    words = staged.select(
         "doc_id", "document", "tokens",
         F.transform("_norm", lambda s: s["w"]).alias("normalized"),
-        clean_words.alias("clean_tokens"),
-        stem_array(clean_words).alias("stems"))
+        F.transform("_clean", lambda s: s["w"]).alias("clean_tokens"))
+    return words.select("*", stem_array("clean_tokens").alias("stems"))
