@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidepool.operators.skew import skew_split_join
+from tidepool.session import ensure_checkpoint_dir
 from tidepool.operators.text import tokens_of
 
 MAX_LANGUAGES = 1_000
@@ -41,25 +42,34 @@ class LanguageModel:
 
 def train_language_model(labelled: DataFrame, text_col: str = "text",
                          label_col: str = "lang", alpha: float = 1.0) -> LanguageModel:
-    """Word counts per language, Laplace-smoothed."""
-    docs = labelled.where(F.col(label_col).isNotNull()).select(
-        F.col(label_col).alias("lang"), words_of(F.col(text_col)).alias("w"))
-    per_lang = docs.groupBy("lang").agg(F.count("*").alias("docs"),
-                                        F.sum(F.size("w")).alias("words")).collect()
+    """Word counts per language, Laplace-smoothed.
+
+    The count table (one row per distinct word) is checkpointed to the
+    shared checkpoint folder, so measuring it and scoring with it do not
+    tokenize the training texts again.
+    """
+    ensure_checkpoint_dir(labelled.sparkSession)
+    labels = labelled.where(F.col(label_col).isNotNull())
+    per_lang = {r["lang"]: r["docs"] for r in labels.groupBy(F.col(label_col).alias("lang"))
+                .agg(F.count("*").alias("docs")).collect()}
     if len(per_lang) > MAX_LANGUAGES:
         raise ValueError("too many language labels")
-    langs = sorted(r["lang"] for r in per_lang)
-    stats = {r["lang"]: r for r in per_lang}
-    counts = (docs.select("lang", F.explode("w").alias("word"))
-              .groupBy("word").pivot("lang", langs).agg(F.count(F.lit(1))).na.fill(0))
-    vocab = counts.count()
-    total_docs = sum(r["docs"] for r in per_lang)
-    denom = [float(stats[l]["words"]) + alpha * vocab for l in langs]
+    langs = sorted(per_lang)
+    words = labels.select(F.col(label_col).alias("lang"),
+                          F.explode(words_of(F.col(text_col))).alias("word"))
+    counts = (words.groupBy("word").pivot("lang", langs).agg(F.count(F.lit(1)))
+              .na.fill(0).checkpoint(eager=True))
+    totals = counts.agg(F.count("*").alias("_v"),
+                        *[F.sum(F.col(f"`{l}`")).alias(f"_t{i}") for i, l in enumerate(langs)]
+                        ).first()
+    vocab = int(totals["_v"])
+    total_docs = sum(per_lang.values())
+    denom = [float(totals[f"_t{i}"] or 0) + alpha * vocab for i in range(len(langs))]
     lp = F.array(*[F.log((F.col(f"`{l}`") + alpha) / F.lit(d)) for l, d in zip(langs, denom)])
     return LanguageModel(
         langs, counts.select("word", lp.alias("lp")),
         [math.log(alpha / d) for d in denom],
-        [math.log(stats[l]["docs"] / total_docs) for l in langs], vocab)
+        [math.log(per_lang[l] / total_docs) for l in langs], vocab)
 
 
 def detect_language(docs: DataFrame, model: LanguageModel,

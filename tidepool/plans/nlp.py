@@ -101,5 +101,6 @@ def review_entities(spark: SparkSession, data_dir: str) -> DataFrame:
 def review_language(spark: SparkSession, data_dir: str) -> DataFrame:
     """Language of every review, learned from the labelled ``documents`` table."""
     from tidepool.operators.language import detect_language, train_language_model
-    model = train_language_model(read_table(spark, data_dir, "documents"))
+    labelled = read_table(spark, data_dir, "documents")
+    model = train_language_model(spread(labelled, labelled))
     return detect_language(review_documents(spark, data_dir), model)
