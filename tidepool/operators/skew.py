@@ -3,8 +3,9 @@
 A single key can own a large share of all rows (a celebrity followed by
 millions, a hot page, one crowded grid cell). A plain shuffle join sends every
 row of such a key to one task. ``skew_split_join`` finds the keys that hold
-at least ``min_share`` of the rows - by construction at most
-``1 / min_share`` keys - and handles their rows apart from the rest, either
+at least ``min_share`` of the rows (by default enough to fill half of one
+shuffle partition) - by construction at most ``1 / min_share`` keys - and
+handles their rows apart from the rest, either
 against a broadcast copy of their few dimension rows or spread over several
 salted tasks. The remaining keys take the ordinary shuffle join. No row is
 dropped or sampled; the branches partition the input exactly.
@@ -17,7 +18,18 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-DEFAULT_HOT_SHARE = 0.01
+# Bounds of the hot-key share; the default sits between them at 1 / (2 P)
+# for P shuffle partitions, i.e. a key is hot once it alone would fill half
+# a partition. There are never more than 1 / share hot keys.
+MIN_HOT_SHARE = 1e-4
+MAX_HOT_SHARE = 0.05
+
+
+def default_hot_share(spark) -> float:
+    """Share of rows that makes a key hot for this session's shuffle width."""
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return min(MAX_HOT_SHARE, max(MIN_HOT_SHARE, 1.0 / (2 * max(partitions, 1))))
+
 
 _HOWS = ("inner", "left", "left_semi", "left_anti")
 
@@ -27,15 +39,18 @@ def _as_list(keys: str | Sequence[str]) -> list[str]:
 
 
 def hot_keys(df: DataFrame, keys: str | Sequence[str],
-             min_share: float = DEFAULT_HOT_SHARE) -> DataFrame:
+             min_share: float | None = None) -> DataFrame:
     """Key values of ``df`` holding at least ``min_share`` of its rows.
 
     At most ``floor(1 / min_share)`` rows, so the result is safe to broadcast.
+    By default ``min_share`` follows :func:`default_hot_share`.
     Keys with a null part are never hot. The count is a partial (map-side
     combined) aggregate over the key columns only; the total is a scalar
     subquery over the same counts.
     """
     ks = _as_list(keys)
+    if min_share is None:
+        min_share = default_hot_share(df.sparkSession)
     not_null = F.lit(True)
     for k in ks:
         not_null = not_null & F.col(k).isNotNull()
@@ -61,7 +76,7 @@ def _equi_join(left: DataFrame, right: DataFrame, keys: list[str], how: str,
 
 
 def skew_split_join(big: DataFrame, dim: DataFrame, keys: str | Sequence[str],
-                    how: str = "inner", min_share: float = DEFAULT_HOT_SHARE,
+                    how: str = "inner", min_share: float | None = None,
                     dim_unique: bool = True, salts: int = 32,
                     condition: Column | None = None) -> DataFrame:
     """Join a large, possibly skewed ``big`` to ``dim`` on equal ``keys``.
