@@ -104,3 +104,20 @@ def review_language(spark: SparkSession, data_dir: str) -> DataFrame:
     labelled = read_table(spark, data_dir, "documents")
     model = train_language_model(spread(labelled, labelled))
     return detect_language(review_documents(spark, data_dir), model)
+
+
+def run_review_entities(spark: SparkSession, reviews: DataFrame, tagged_tokens: DataFrame,
+                        output_path: str) -> DataFrame:
+    """The whole entity job: learn the tagger, tag every review, write one row per review.
+
+    ``reviews`` may come from :func:`tidepool.plans.reviews.read_review_export`
+    (multi-line CSV with embedded newlines) or a table scan; document ids
+    follow its storage order. The Parquet output at ``output_path`` is
+    replaced.
+    """
+    docs = spread(with_storage_position(reviews), reviews).withColumn(
+        "document", F.coalesce(F.col("review_text"), F.lit("")))
+    model = tag.train_lookup_tagger(tagged_tokens, "entity_tag")
+    chunks = tag.entity_chunks(tag.tag_entities_learned(tag.tokens_with_context(docs), model))
+    tag.entities_per_document(docs, chunks).write.mode("overwrite").parquet(output_path)
+    return spark.read.parquet(output_path)
