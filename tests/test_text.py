@@ -9,7 +9,7 @@ from tidepool.functions.porter import porter_stem, stem_array
 from tidepool.operators import text as ops
 from tidepool.plans import text as jobs
 
-from tests import porter_reference
+from tests import porter_plain
 from tests.conftest import normalized
 
 DOCS_SQL = """
@@ -98,13 +98,13 @@ def test_porter_examples(spark):
     assert got == PAPER_EXAMPLES
 
 
-def test_porter_equals_reference_on_corpus(spark, sf_dir):
+def test_porter_equals_plain_rules_on_corpus(spark, sf_dir):
     words = [r[0] for r in jobs.remove_stopwords(spark, sf_dir)
              .select("clean_token").distinct().collect()]
     df = spark.createDataFrame([(w,) for w in words], "w string")
     got = {r[0]: r[1] for r in df.select("w", porter_stem("w")).collect()}
-    bad = {w: (s, porter_reference.stem(w)) for w, s in got.items()
-           if s != porter_reference.stem(w)}
+    bad = {w: (s, porter_plain.stem(w)) for w, s in got.items()
+           if s != porter_plain.stem(w)}
     assert not bad
 
 
