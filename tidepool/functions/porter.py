@@ -9,8 +9,8 @@ letter maps to ``V`` (a, e, i, o, u, or y after a consonant) or ``C``
 number of ``VC`` transitions in its pattern, and the pattern of a stem is a
 prefix of the word's pattern, so one pattern per step serves every rule.
 
-Words of one or two letters are returned unchanged, as in the published
-common implementations of the algorithm.
+Words of one or two letters are returned unchanged, as in common
+implementations of the algorithm.
 """
 
 from __future__ import annotations
