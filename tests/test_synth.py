@@ -69,3 +69,39 @@ def test_activity_invariants(spark, sf_dir):
                     & (F.col("x.action_time") == F.col("v.action_time"))
                     & (F.col("v.action_id") == F.col("x.action_id") - 1), "left_anti"))
     assert paired.count() == 0
+
+
+def test_generated_profiles(spark):
+    # Made-up vocabularies for the test.
+    jobs, hobbies = ["a", "b", "c"], ["x", "y"]
+    prof = synth.generate_profiles(spark, jobs, hobbies, n=6000, regions=5,
+                                   job_weights=[0.7, 0.2, 0.1])
+    rows = prof.collect()
+    assert [r["id"] for r in rows] == list(range(1, 6001))
+    counts = {}
+    for r in rows:
+        counts[r["job_title"]] = counts.get(r["job_title"], 0) + 1
+        assert 1 <= r["region_code"] <= 5 and r["hobby"] in hobbies
+    assert counts["a"] > counts["b"] > counts["c"] and abs(counts["a"] / 6000 - 0.7) < 0.03
+
+
+def test_generated_blobs(spark):
+    centers = [[0.0, 100.0], [50.0, -100.0], [200.0, 0.0]]
+    blobs = synth.generate_blobs(spark, centers, [1.0, 10.0], n=3000)
+    stats = blobs.groupBy("cluster").agg(
+        F.count("*").alias("n"), F.avg(F.col("features")[0]).alias("m0"),
+        F.stddev(F.col("features")[1]).alias("s1")).collect()
+    assert sorted(r["n"] for r in stats) == [1000, 1000, 1000]
+    for r in stats:
+        assert abs(r["m0"] - centers[r["cluster"]][0]) < 0.2
+        assert 9.0 < r["s1"] < 11.0
+
+
+def test_generated_people(spark):
+    people = synth.generate_people(spark, n=20_000, side=300, rate=0.2)
+    r = people.agg(F.count("*").alias("n"),
+                   F.countDistinct("x", "y").alias("cells"),
+                   F.sum((F.col("handshake") == "yes").cast("int")).alias("yes"),
+                   F.min("age"), F.max("age"), F.min("x"), F.max("y")).first()
+    assert r["n"] == 20_000 and r["cells"] == 20_000 and r["yes"] == 4_000
+    assert r["min(age)"] >= 18 and r["max(age)"] <= 64 and r["min(x)"] >= 1 and r["max(y)"] <= 300

@@ -20,6 +20,9 @@ retry is needed.
 
 from __future__ import annotations
 
+import math
+import random
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import Window
@@ -175,3 +178,105 @@ def generate_activity(profiles: DataFrame, n: int = 10_000_000, seed: int = 7) -
     return exploded.select((F.col("interaction") * 2 + F.col("k") + 1).cast("bigint")
                            .alias("action_id"),
                            "by_who", "what_page", "action_type", "action_time")
+
+
+# ---------------------------------------------------------------- tables from nothing
+
+def weighted_choice(seed: int, purpose: str, key: Column, values: list[str],
+                    weights: list[float] | None = None) -> Column:
+    """One of ``values`` per row, with probability proportional to ``weights``.
+
+    A hash uniform is compared with the cumulative weights, so the choice
+    depends only on (seed, purpose, key).
+    """
+    if weights is None:
+        weights = [1.0] * len(values)
+    total = float(sum(weights))
+    u = draw(seed, purpose, key).cast("double") / F.lit(float(2 ** 62))
+    out = F.lit(values[-1])
+    cum = 0.0
+    bounds = []
+    for v, w in zip(values, weights):
+        cum += w / total
+        bounds.append((cum, v))
+    for bound, v in reversed(bounds[:-1]):
+        out = F.when(u < F.lit(bound), F.lit(v)).otherwise(out)
+    return out
+
+
+def generate_profiles(spark: SparkSession, jobs: list[str], hobbies: list[str],
+                      n: int = 200_000, regions: int = 50, seed: int = 7,
+                      job_weights: list[float] | None = None,
+                      hobby_weights: list[float] | None = None) -> DataFrame:
+    """``id 1..n, nickname, job_title, region_code 1..regions, hobby`` members."""
+    rows = spark.range(1, n + 1)
+    i = F.col("id")
+    return rows.select(
+        i.alias("id"),
+        F.concat(F.lit("member_"), i.cast("string")).alias("nickname"),
+        weighted_choice(seed, "job", i, jobs, job_weights).alias("job_title"),
+        uniform_int(seed, "region", 1, regions, i).cast("int").alias("region_code"),
+        weighted_choice(seed, "hobby", i, hobbies, hobby_weights).alias("hobby"))
+
+
+def generate_blobs(spark: SparkSession, centers: list[list[float]], std: list[float],
+                   n: int = 6000, seed: int = 42) -> DataFrame:
+    """``point_id, cluster, features``: equal-sized Gaussian clusters.
+
+    Row i belongs to cluster ``i mod k``; each coordinate is its centre plus
+    ``std[d]`` times a standard normal from the Box-Muller transform of two
+    hash uniforms.
+    """
+    k, dim = len(centers), len(std)
+    i = F.col("id")
+    cluster = (i % k).cast("int")
+
+    def unit(purpose: str, d: int) -> Column:
+        # Uniform in (0, 1]: never 0, so the logarithm below is finite.
+        return (draw(seed, f"{purpose}-{d}", i).cast("double") + 1.0) / F.lit(float(2 ** 62))
+
+    feats = []
+    for d in range(dim):
+        z = F.sqrt(F.lit(-2.0) * F.log(unit("u1", d))) * F.cos(F.lit(2 * 3.141592653589793)
+                                                              * unit("u2", d))
+        centre = F.element_at(F.array(*[F.lit(float(c[d])) for c in centers]), cluster + 1)
+        feats.append(centre + F.lit(float(std[d])) * z)
+    return spark.range(0, n).select(i.alias("point_id"), cluster.alias("cluster"),
+                                    F.array(*feats).alias("features"))
+
+
+def _affine_permutation(x: Column, size: int, seed: int, purpose: str) -> Column:
+    """A bijection of ``0..size-1``: ``(a * x + c) mod size`` with ``gcd(a, size) = 1``.
+
+    The constants come from a generator seeded by (seed, purpose), so they
+    are the same on every run.
+    """
+    rnd = random.Random(f"{seed}-{purpose}")
+    a = rnd.randrange(1, max(size, 2))
+    while math.gcd(a, size) != 1:
+        a = rnd.randrange(1, max(size, 2))
+    c = rnd.randrange(0, max(size, 1))
+    return F.pmod(x * F.lit(a) + F.lit(c), F.lit(size))
+
+
+def generate_people(spark: SparkSession, n: int = 1_500_000, side: int = 15_000,
+                    rate: float = 0.2, seed: int = 42) -> DataFrame:
+    """``id, name, age, email, x, y, handshake``: people at distinct grid positions.
+
+    Positions are a permutation of the ``side x side`` cells, so no two people
+    share one; exactly ``floor(rate * n)`` people are flagged ``yes``, chosen
+    by a second permutation of the row ids. Ages are 18..64.
+    """
+    if n > side * side:
+        raise ValueError("more people than grid cells")
+    i = F.col("id")
+    cell = _affine_permutation(i, side * side, seed, "cell")
+    rank = _affine_permutation(i, n, seed, "flag")
+    connected = int(rate * n)
+    return spark.range(0, n).select(
+        i.alias("id"),
+        F.concat(F.lit("person_"), i.cast("string")).alias("name"),
+        uniform_int(seed, "age", 18, 64, i).cast("int").alias("age"),
+        F.concat(F.lit("person_"), i.cast("string"), F.lit("@example.invalid")).alias("email"),
+        (cell % side + 1).alias("x"), (F.floor(cell / side) + 1).cast("bigint").alias("y"),
+        F.when(rank < connected, F.lit("yes")).otherwise(F.lit("no")).alias("handshake"))
