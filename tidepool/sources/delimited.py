@@ -17,6 +17,7 @@ def read_delimited(spark: SparkSession, path: str, schema: T.StructType,
     """Typed scan of comma- or tab-separated text, with or without a header line."""
     return (spark.read.schema(schema)
             .option("header", header).option("sep", sep)
+            .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
             .option("mode", "PERMISSIVE")
             .csv(path))
 
@@ -76,5 +77,8 @@ def write_delimited(df: DataFrame, path: str, sep: str = "\t", header: bool = Fa
     out = df.select(*cols)
     if single_file:
         out = out.coalesce(1)
+    # Spark's CSV writer trims spaces around values by default; values are
+    # written exactly as they are instead ('Photography ' keeps its space).
     (out.write.mode(mode).option("sep", sep).option("header", header)
+     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
      .option("nullValue", "").csv(path))
