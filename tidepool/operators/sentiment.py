@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from tidepool.functions.arrays import let, shifted
 from tidepool.functions.parsing import decimal_value, score_value
-from tidepool.operators.skew import checked_broadcast, skew_split_join
+from tidepool.operators.skew import lookup_join, skew_split_join
 from tidepool.operators.text import tokens_of
 
 # Words that flip the meaning of the words right after them.
@@ -97,10 +97,9 @@ def train_sentiment(labelled: DataFrame, text_col: str = "text", label_col: str
 def classify_sentiment(docs: DataFrame, model: NaiveBayesModel, text_col: str = "document",
                        keep: tuple[str, ...] = ()) -> DataFrame:
     """``doc_id, sentiment_label`` (+ ``keep`` columns); NULL for a document with no tokens."""
-    weights = checked_broadcast(model.weights, MAX_BROADCAST_TERMS)
     staged = docs.select("doc_id", *keep, sentiment_terms(F.col(text_col)).alias("_terms_arr"))
     exploded = staged.select("doc_id", *keep, F.explode_outer("_terms_arr").alias("term"))
-    scored = (exploded.join(weights, "term", "left")
+    scored = (lookup_join(exploded, model.weights, "term", MAX_BROADCAST_TERMS)
               .groupBy("doc_id")
               .agg(F.count("term").alias("_terms"), F.sum("w").alias("_w"),
                    *[F.first(c).alias(c) for c in keep]))

@@ -125,3 +125,17 @@ def checked_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
     """
     n = df.count()
     return F.broadcast(df) if n <= max_rows else df
+
+
+def lookup_join(big: DataFrame, table: DataFrame, key: str, max_rows: int,
+                how: str = "left") -> DataFrame:
+    """Join ``big`` to a lookup ``table`` unique on ``key`` (both sides name it ``key``).
+
+    The table's rows are counted first: within ``max_rows`` it is broadcast
+    and the join runs map-side; beyond that the join goes through
+    :func:`skew_split_join`, because lookup keys such as words are very
+    unevenly used (a handful of words make up a large share of all tokens).
+    """
+    if table.count() <= max_rows:
+        return big.join(F.broadcast(table), key, how)
+    return skew_split_join(big, table, key, how)

@@ -5,8 +5,8 @@ sentences: the most frequent tag of each exact token, of each lower-cased
 token and of each (capitalisation, three-letter suffix) shape, plus the
 overall most frequent tag. Tagging joins review tokens to these tables.
 Their size is fixed by the training data, not by the text being tagged; it
-is measured before each broadcast (``checked_broadcast``), and a table over
-the limit is joined by shuffle instead.
+is measured before each broadcast (``lookup_join``), and a table over the
+limit goes through the skew-aware shuffle join instead.
 
 Tokens carry their neighbours (``prev_token``, ``next_token``) from the
 document's token array, so context rules need no window or self-join.
@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import Window
 
 from tidepool.functions.arrays import let, shifted
-from tidepool.operators.skew import checked_broadcast
+from tidepool.operators.skew import checked_broadcast, lookup_join
 from tidepool.operators.text import tokens_of
 
 MAX_MODEL_ROWS = 2_000_000
@@ -89,20 +89,15 @@ def train_lookup_tagger(tagged: DataFrame, tag_col: str,
 def apply_lookup(tokens: DataFrame, model: LookupTagger, token_col: str = "token",
                  prefix: str = "") -> DataFrame:
     """Add ``<prefix>tag`` from the first table that knows the token, else the default."""
-    tt = checked_broadcast(model.by_token.withColumnRenamed("token", f"{prefix}_k1"),
-                           MAX_MODEL_ROWS)
-    tl = checked_broadcast(model.by_lower.withColumnRenamed("lower", f"{prefix}_k2"),
-                           MAX_MODEL_ROWS)
-    ts = checked_broadcast(model.by_shape.withColumnRenamed("shape", f"{prefix}_k3"),
-                           MAX_MODEL_ROWS)
+    k1, k2, k3 = f"{prefix}_k1", f"{prefix}_k2", f"{prefix}_k3"
     tok = F.col(token_col)
-    out = (tokens
-           .join(tt, tok == F.col(f"{prefix}_k1"), "left")
-           .join(tl, F.lower(tok) == F.col(f"{prefix}_k2"), "left")
-           .join(ts, shape_key(tok) == F.col(f"{prefix}_k3"), "left"))
+    keyed = tokens.select("*", tok.alias(k1), F.lower(tok).alias(k2), shape_key(tok).alias(k3))
+    out = lookup_join(keyed, model.by_token.withColumnRenamed("token", k1), k1, MAX_MODEL_ROWS)
+    out = lookup_join(out, model.by_lower.withColumnRenamed("lower", k2), k2, MAX_MODEL_ROWS)
+    out = lookup_join(out, model.by_shape.withColumnRenamed("shape", k3), k3, MAX_MODEL_ROWS)
     tag = F.coalesce("t_token", "t_lower", "t_shape", F.lit(model.default))
     return (out.withColumn(f"{prefix}tag", F.when(tok.isNull(), F.lit(None)).otherwise(tag))
-            .drop(f"{prefix}_k1", f"{prefix}_k2", f"{prefix}_k3", "t_token", "t_lower", "t_shape"))
+            .drop(k1, k2, k3, "t_token", "t_lower", "t_shape"))
 
 
 def tag_pos(tokens: DataFrame, model: LookupTagger) -> DataFrame:
@@ -300,8 +295,8 @@ def token_vectors(tokens: DataFrame, vectors: DataFrame, dim: int | None = None)
     """``doc_id, pos, token, vector``: the vector of the lower-cased token, zeros if unknown."""
     if dim is None:
         dim = int(vectors.select(F.max(F.size("vector"))).first()[0] or 0)
-    vocab = checked_broadcast(vectors.select(F.col("word").alias("_w"), "vector"),
-                              MAX_MODEL_ROWS)
+    vocab = vectors.select(F.col("word").alias("_w"), "vector")
     zeros = F.array_repeat(F.lit(0.0).cast("float"), dim)
-    return (tokens.join(vocab, F.lower(F.col("token")) == F.col("_w"), "left")
+    keyed = tokens.withColumn("_w", F.lower(F.col("token")))
+    return (lookup_join(keyed, vocab, "_w", MAX_MODEL_ROWS)
             .select("doc_id", "pos", "token", F.coalesce("vector", zeros).alias("vector")))
