@@ -124,3 +124,21 @@ def run_report(spark: SparkSession, report: str, data_dir: str, output_dir: str)
     The output folder is replaced, so re-running after a failure is safe.
     """
     write_delimited(REPORTS[report](spark, data_dir), output_dir, sep="\t", mode="overwrite")
+
+
+def main(argv: list[str] | None = None) -> None:
+    """``python -m tidepool.plans.social REPORT DATA_DIR OUTPUT_DIR``."""
+    import argparse
+
+    from tidepool.session import build_session
+
+    parser = argparse.ArgumentParser(description="Write one social report as tab-separated text.")
+    parser.add_argument("report", choices=sorted(REPORTS))
+    parser.add_argument("data_dir", help="folder of <table>.parquet inputs")
+    parser.add_argument("output_dir", help="output folder, replaced if present")
+    args = parser.parse_args(argv)
+    run_report(build_session("tidepool-social"), args.report, args.data_dir, args.output_dir)
+
+
+if __name__ == "__main__":
+    main()

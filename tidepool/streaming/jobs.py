@@ -162,3 +162,43 @@ def activity_dedup_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     src = stream_table(spark, data_dir, "activity")
     path = _run(spark, "activity_dedup", lambda t, c: dedup_query(src, t, c))
     return spark.read.schema(src.schema).parquet(path)
+
+
+QUERIES = {
+    "page_counts": ("activity", page_counts_query),
+    "last_seen": ("activity", last_seen_query),
+    "in_degree": ("follows", in_degree_query),
+    "window_counts": ("activity", window_counts_query),
+    "high_ratings": ("reviews", high_ratings_query),
+    "activity_dedup": ("activity", dedup_query),
+}
+
+
+def main(argv: list[str] | None = None) -> None:
+    """``python -m tidepool.streaming.jobs JOB SOURCE_FOLDER TABLE CHECKPOINT``.
+
+    Without ``--every`` the job processes what has arrived and stops; with
+    it, the job runs until stopped, one micro-batch per interval. Restarting
+    with the same checkpoint continues where it stopped.
+    """
+    import argparse
+
+    from tidepool.session import build_session
+    from tidepool.streaming.sources import stream_folder
+
+    parser = argparse.ArgumentParser(description="Run one streaming job.")
+    parser.add_argument("job", choices=sorted(QUERIES))
+    parser.add_argument("source", help="folder where Parquet files of the input table land")
+    parser.add_argument("table", help="result table folder")
+    parser.add_argument("checkpoint", help="checkpoint folder on shared storage")
+    parser.add_argument("--every", help="trigger interval such as '1 minute'")
+    parser.add_argument("--max-files", type=int, help="files per micro-batch")
+    args = parser.parse_args(argv)
+    spark = build_session(f"tidepool-{args.job}")
+    name, start = QUERIES[args.job]
+    src = stream_folder(spark, args.source, name, args.max_files)
+    start(src, args.table, args.checkpoint, processing_time=args.every).awaitTermination()
+
+
+if __name__ == "__main__":
+    main()
