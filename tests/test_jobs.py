@@ -56,3 +56,19 @@ def test_kmeans_job_layout_and_resume(spark, sf_dir, tmp_path):
     assert again.iterations == fit.iterations and again.centres == fit.centres
     line = spark.read.text(f"{out}/final").first()[0]
     assert len(line.split(",")) == 2 + 8
+
+
+def test_preprocess_from_csv_export(spark, tmp_path):
+    # Made-up export: two files, quoted newlines, one empty text.
+    header = ("Id,Title,Price,User_id,profileName,review/helpfulness,review/score,review/time,"
+              "review/summary,review/text\n")
+    folder = tmp_path / "export"
+    folder.mkdir()
+    (folder / "a.csv").write_text(header + 'B1,T,1,U,p,1/1,4.0,1,s,"one\ntwo"\n'
+                                  'B2,T,1,U,p,1/1,4.0,2,s,\n', encoding="utf-8")
+    (folder / "b.csv").write_text(header + "B3,T,1,U,p,1/1,4.0,3,s,three four\n",
+                                  encoding="utf-8")
+    export = reviews.read_review_export(spark, str(folder))
+    out = text.run_preprocess(spark, export, str(tmp_path / "processed"))
+    got = {r["doc_id"]: r["tokens"] for r in out.collect()}
+    assert got == {0: ["one", "two"], 1: [], 2: ["three", "four"]}

@@ -37,9 +37,21 @@ def with_storage_position(df: DataFrame, id_col: str = "doc_id") -> DataFrame:
     Uses the scan's hidden file name and row index; only a tiny per-file row
     count table is aggregated (one row per file) and broadcast, so the
     numbering is exact, needs no sort of the data and no single task.
+    Scans without a row index (text formats) must not split files, as
+    multi-line CSV never does; a row's index within its file is then its
+    increasing id minus the file's first id.
     """
-    tagged = df.select("*", F.col("_metadata.file_path").alias("_file"),
-                       F.col("_metadata.row_index").alias("_row"))
+    meta_fields = df.select("_metadata").schema[0].dataType.fieldNames()
+    if "row_index" in meta_fields:
+        tagged = df.select("*", F.col("_metadata.file_path").alias("_file"),
+                           F.col("_metadata.row_index").alias("_row"))
+    else:
+        with_id = df.select("*", F.col("_metadata.file_path").alias("_file"),
+                            F.monotonically_increasing_id().alias("_mono"))
+        firsts = with_id.groupBy("_file").agg(F.min("_mono").alias("_first"))
+        tagged = (with_id.join(F.broadcast(firsts), "_file")
+                  .withColumn("_row", F.col("_mono") - F.col("_first"))
+                  .drop("_mono", "_first"))
     per_file = tagged.groupBy("_file").agg(F.count("*").alias("_n"))
     # The running sum is over the file listing (one row per file), not the data.
     offsets = per_file.select(
