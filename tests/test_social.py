@@ -31,6 +31,7 @@ SQL_CASES = [
     ("reciprocal_pairs", ops.RECIPROCAL_PAIRS_SQL),
     ("hobby_engagement", ops.HOBBY_ENGAGEMENT_SQL),
     ("activity_dedup", ops.ACTIVITY_DEDUP_SQL),
+    ("page_interaction_rates", ops.PAGE_INTERACTION_RATES_SQL),
 ]
 
 

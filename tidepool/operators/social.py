@@ -496,3 +496,36 @@ def activity_dedup(activity: DataFrame) -> DataFrame:
 
 
 ACTIVITY_DEDUP_SQL = "SELECT DISTINCT * FROM activity"
+
+
+def page_interaction_rates(activity: DataFrame) -> DataFrame:
+    """Per page: views, notes, pokes, distinct actors and notes or pokes per view.
+
+    One partial aggregate over the log (a hot page collapses map-side); the
+    distinct-actor count plans as a two-level aggregate over (page, actor).
+    Rates are NULL for a page with no views.
+    """
+    t = F.col("action_type")
+    agg = (activity.where(F.col("what_page").isNotNull())
+           .groupBy("what_page")
+           .agg(F.count(F.when(t == "viewed", 1)).alias("views"),
+                F.count(F.when(t == "left a note", 1)).alias("notes"),
+                F.count(F.when(t == "poked", 1)).alias("pokes"),
+                F.countDistinct("by_who").alias("actors")))
+    return agg.select("*",
+                      F.try_divide(F.col("notes").cast("double"), F.col("views")).alias("note_rate"),
+                      F.try_divide(F.col("pokes").cast("double"), F.col("views")).alias("poke_rate"))
+
+
+PAGE_INTERACTION_RATES_SQL = """
+SELECT what_page,
+       count(CASE WHEN action_type = 'viewed' THEN 1 END) AS views,
+       count(CASE WHEN action_type = 'left a note' THEN 1 END) AS notes,
+       count(CASE WHEN action_type = 'poked' THEN 1 END) AS pokes,
+       count(DISTINCT by_who) AS actors,
+       CAST(count(CASE WHEN action_type = 'left a note' THEN 1 END) AS DOUBLE)
+         / nullif(count(CASE WHEN action_type = 'viewed' THEN 1 END), 0) AS note_rate,
+       CAST(count(CASE WHEN action_type = 'poked' THEN 1 END) AS DOUBLE)
+         / nullif(count(CASE WHEN action_type = 'viewed' THEN 1 END), 0) AS poke_rate
+FROM activity WHERE what_page IS NOT NULL GROUP BY what_page
+"""

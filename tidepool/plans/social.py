@@ -101,6 +101,10 @@ def activity_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.activity_dedup(_t(spark, data_dir, "activity"))
 
 
+def page_interaction_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ops.page_interaction_rates(_t(spark, data_dir, "activity"))
+
+
 REPORTS = {
     "hobby_counts": hobby_counts,
     "top_pages": top_pages,
@@ -115,6 +119,7 @@ REPORTS = {
     "lapsed_users": lapsed_users,
     "unreciprocated_sources": unreciprocated_sources,
     "unreciprocated_targets": unreciprocated_targets,
+    "page_interaction_rates": page_interaction_rates,
 }
 
 
