@@ -23,7 +23,8 @@ CASES = [(n, getattr(social, n), getattr(social_ops, n.upper() + "_SQL")) for n
     "activity_stats_all", "activity_stats_active", "above_mean_out_degree",
     "at_least_mean_in_degree", "inactive_users", "lapsed_users", "unreciprocated_sources",
     "unreciprocated_targets", "user_engagement_summary", "region_follow_matrix",
-    "reciprocal_pairs", "hobby_engagement", "activity_dedup", "page_interaction_rates"]]
+    "reciprocal_pairs", "hobby_engagement", "activity_dedup", "page_interaction_rates",
+    "hobby_follow_matrix"]]
 CASES += [(n, getattr(reviews, n), getattr(review_ops, n.upper() + "_SQL")) for n in [
     "load_reviews", "high_ratings", "length_by_score", "reviewer_profiles",
     "category_preferences"]]

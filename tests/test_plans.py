@@ -20,7 +20,8 @@ QUERIES = [
                   "unreciprocated_sources", "unreciprocated_targets",
                   "user_engagement_summary", "region_follow_matrix", "reciprocal_pairs",
                   "hobby_engagement", "approx_distinct_pages", "approx_top_pages",
-                  "activity_dedup", "page_interaction_rates"]),
+                  "activity_dedup", "page_interaction_rates",
+                  "hobby_follow_matrix"]),
         (reviews, ["load_reviews", "high_ratings", "length_by_score", "reviewer_profiles",
                    "category_preferences"]),
         (spatial, ["pairs_within", "people_near_any", "neighbor_counts", "contact_list"]),

@@ -32,6 +32,7 @@ SQL_CASES = [
     ("hobby_engagement", ops.HOBBY_ENGAGEMENT_SQL),
     ("activity_dedup", ops.ACTIVITY_DEDUP_SQL),
     ("page_interaction_rates", ops.PAGE_INTERACTION_RATES_SQL),
+    ("hobby_follow_matrix", ops.HOBBY_FOLLOW_MATRIX_SQL),
 ]
 
 

@@ -259,23 +259,31 @@ def _regions(profiles: DataFrame, id_name: str, region_name: str) -> DataFrame:
             .select(F.col("id").alias(id_name), F.col("region_code").alias(region_name)))
 
 
-def endpoint_regions(pairs: DataFrame, profiles: DataFrame) -> DataFrame:
-    """``id1, id2, r1, r2`` for pairs whose two ends both have a region.
+def endpoint_attribute(pairs: DataFrame, profiles: DataFrame, column: str) -> DataFrame:
+    """``id1, id2, v1, v2``: a profile attribute of both ends, for pairs where both are set.
 
     Each pair is split into its two endpoints, which are joined to the
-    regions in one skew-aware join (a celebrity ``id2`` appears in many
+    profiles in one skew-aware join (a celebrity ``id2`` appears in many
     pairs) and regrouped by pair. The regrouping is keyed by the pair
     itself, so it has no hot key.
     """
+    values = (profiles.where(F.col(column).isNotNull())
+              .select(F.col("id"), F.col(column).alias("v")))
     ends = pairs.select("id1", "id2", F.explode(F.array(
         F.struct(F.col("id1").alias("id"), F.lit(0).alias("role")),
         F.struct(F.col("id2").alias("id"), F.lit(1).alias("role")))).alias("e")
     ).select("id1", "id2", "e.id", "e.role")
-    with_r = skew_split_join(ends, _regions(profiles, "id", "r"), "id", "inner")
-    return (with_r.groupBy("id1", "id2")
-            .agg(F.max(F.when(F.col("role") == 0, F.col("r"))).alias("r1"),
-                 F.max(F.when(F.col("role") == 1, F.col("r"))).alias("r2"))
-            .where(F.col("r1").isNotNull() & F.col("r2").isNotNull()))
+    with_v = skew_split_join(ends, values, "id", "inner")
+    return (with_v.groupBy("id1", "id2")
+            .agg(F.max(F.when(F.col("role") == 0, F.col("v"))).alias("v1"),
+                 F.max(F.when(F.col("role") == 1, F.col("v"))).alias("v2"))
+            .where(F.col("v1").isNotNull() & F.col("v2").isNotNull()))
+
+
+def endpoint_regions(pairs: DataFrame, profiles: DataFrame) -> DataFrame:
+    """``id1, id2, r1, r2`` for pairs whose two ends both have a region."""
+    return (endpoint_attribute(pairs, profiles, "region_code")
+            .withColumnRenamed("v1", "r1").withColumnRenamed("v2", "r2"))
 
 
 def same_region_unreciprocated_edges(profiles: DataFrame, follows: DataFrame) -> DataFrame:
@@ -529,3 +537,34 @@ SELECT what_page,
          / nullif(count(CASE WHEN action_type = 'viewed' THEN 1 END), 0) AS poke_rate
 FROM activity WHERE what_page IS NOT NULL GROUP BY what_page
 """
+
+
+def hobby_follow_matrix(profiles: DataFrame, follows: DataFrame) -> DataFrame:
+    """Follow edges by (follower hobby, followed hobby), with reciprocated edges.
+
+    Hobbies compare exactly as stored; edges with a missing profile or hobby
+    at either end are left out. Same plan as :func:`region_follow_matrix`.
+    """
+    pc = pair_counts(follows)
+    reverse = pc.select(F.col("id2").alias("id1"), F.col("id1").alias("id2"),
+                        F.lit(True).alias("has_reverse"))
+    flagged = pc.join(reverse, ["id1", "id2"], "left")
+    hobbies = endpoint_attribute(flagged.select("id1", "id2"), profiles, "hobby")
+    with_h = flagged.join(hobbies, ["id1", "id2"], "inner")
+    return (with_h.groupBy(F.col("v1").alias("source_hobby"), F.col("v2").alias("target_hobby"))
+            .agg(F.sum("c").cast("bigint").alias("n"),
+                 F.sum(F.when(F.col("has_reverse"), F.col("c")).otherwise(F.lit(0)))
+                 .cast("bigint").alias("reciprocated")))
+
+
+HOBBY_FOLLOW_MATRIX_SQL = """
+WITH pc AS (SELECT id1, id2, count(*) AS c FROM follows GROUP BY id1, id2),
+fl AS (SELECT pc.*, EXISTS (SELECT 1 FROM pc r WHERE r.id1 = pc.id2 AND r.id2 = pc.id1) AS rev
+       FROM pc)
+SELECT a.hobby AS source_hobby, b.hobby AS target_hobby,
+       CAST(sum(c) AS BIGINT) AS n,
+       CAST(sum(CASE WHEN rev THEN c ELSE 0 END) AS BIGINT) AS reciprocated
+FROM fl JOIN profiles a ON a.id = fl.id1 JOIN profiles b ON b.id = fl.id2
+WHERE a.hobby IS NOT NULL AND b.hobby IS NOT NULL
+GROUP BY a.hobby, b.hobby
+"""

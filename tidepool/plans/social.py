@@ -101,6 +101,10 @@ def activity_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.activity_dedup(_t(spark, data_dir, "activity"))
 
 
+def hobby_follow_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ops.hobby_follow_matrix(_t(spark, data_dir, "profiles"), _t(spark, data_dir, "follows"))
+
+
 def page_interaction_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.page_interaction_rates(_t(spark, data_dir, "activity"))
 
