@@ -80,3 +80,17 @@ def test_high_ratings_stream(spark, sf_dir, tmp_path):
     want = review_ops.high_ratings(rev)
     assert got.count() == want.count()
     assert got.exceptAll(want).count() == 0
+
+
+def test_dedup_with_watermark(spark, sf_dir, tmp_path):
+    # A watermark wider than any lateness in the log keeps the result exact.
+    act = spark.read.schema(SCHEMAS["activity"]).parquet(f"{sf_dir}/activity.parquet")
+
+    def start(src, out, ck):
+        return jobs.dedup_query(src, out, ck, watermark_ticks=2_000_000)
+
+    out = _run_in_phases(spark, tmp_path, act, "activity", start)
+    got = spark.read.schema(SCHEMAS["activity"]).parquet(out)
+    want = act.dropDuplicates()
+    assert got.count() == want.count()
+    assert got.exceptAll(want).count() == 0
