@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from pyspark.sql import functions as F
 
 from tidepool.plans import clustering, nlp, reviews, text
 from tidepool.sources.tables import SCHEMAS
