@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import Window
 
 from tidepool.functions.arrays import let, shifted
-from tidepool.operators.skew import checked_broadcast, lookup_join
+from tidepool.operators.skew import lookup_join
 from tidepool.operators.text import tokens_of
 
 MAX_MODEL_ROWS = 2_000_000
@@ -173,16 +173,16 @@ def tag_entities_gazetteer(docs: DataFrame, gazetteer: DataFrame,
     tokens = tokens_with_following(docs, max(max_k - 1, 0), text_col)
     if max_k == 0:
         return tokens.select("doc_id", "pos", "token", F.lit("O").alias("iob"))
-    table = checked_broadcast(phrases.select("phrase", "entity_type", "k"), MAX_GAZETTEER_ROWS)
-    firsts = checked_broadcast(phrases.select(F.col("first").alias("_first")).distinct(),
-                               MAX_GAZETTEER_ROWS)
-    starts = tokens.join(firsts, F.col("token") == F.col("_first"), "left_semi")
+    firsts = phrases.select(F.col("first").alias("token")).distinct()
+    starts = lookup_join(tokens, firsts, "token", MAX_GAZETTEER_ROWS, "left_semi")
     words = F.concat(F.array("token"), F.col("next"))
     grams = starts.select("doc_id", "pos", F.explode(F.sequence(
         F.lit(1), F.least(F.size(words), F.lit(max_k)))).alias("k"), words.alias("_words"))
     grams = grams.select("doc_id", "pos", "k",
                          F.array_join(F.slice("_words", 1, F.col("k")), " ").alias("phrase"))
-    cands = grams.join(table, ["phrase", "k"], "inner")
+    # A phrase fixes its word count, so matching on the phrase alone is exact.
+    table = phrases.select("phrase", "entity_type")
+    cands = lookup_join(grams, table, "phrase", MAX_GAZETTEER_ROWS, "inner")
     per_doc = (cands.groupBy("doc_id")
                .agg(F.sort_array(F.collect_list(F.struct(
                    F.col("pos").cast("int").alias("pos"), (-F.col("k")).alias("neg_k"),
