@@ -116,17 +116,6 @@ def skew_split_join(big: DataFrame, dim: DataFrame, keys: str | Sequence[str],
     return hot_part.unionByName(cold_part)
 
 
-def checked_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
-    """Broadcast hint for ``df`` only when it has at most ``max_rows`` rows.
-
-    Meant for model and lookup tables whose size is fixed by their source,
-    not by the data being processed; the row count is measured, never assumed.
-    Larger inputs fall back to a shuffle join.
-    """
-    n = df.count()
-    return F.broadcast(df) if n <= max_rows else df
-
-
 def lookup_join(big: DataFrame, table: DataFrame, key: str, max_rows: int,
                 how: str = "left") -> DataFrame:
     """Join ``big`` to a lookup ``table`` unique on ``key`` (both sides name it ``key``).
