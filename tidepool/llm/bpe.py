@@ -32,7 +32,7 @@ from tidepool.sources.tables import read_table
 VOCABULARY = "word_bpe_49k.json"
 # Words kept per worker: when the younger of two tables holds this many, it
 # replaces the older one, so words that keep coming back stay known.
-WORDS_KEPT = 250_000
+WORDS_KEPT = 500_000
 NO_PAIR = 1 << 60
 
 
