@@ -11,7 +11,8 @@ thousand. Pairs are then confirmed on the full sets of shingles.
 Documents with equal sets are joined first and count as one. Under each key the
 others are compared with one central document, not all with each other; only
 documents that this leaves outside the central one's group are compared with the
-rest. So a large group of copies costs little more than its size.
+rest, and of those only pairs that can still be similar, given how many shingles
+each has to itself. So a large group of copies costs little more than its size.
 """
 
 from __future__ import annotations
@@ -26,7 +27,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tidepool.llm.batches import add_columns
+from tidepool.llm.batches import add_columns, slices
 from tidepool.llm.components import components, stored
 from tidepool.llm.words import mix, run_hashes, word_hashes
 from tidepool.sources.tables import read_table
@@ -37,6 +38,8 @@ DISTANCE = 2 * (VALUES // CHUNK) - 1
 FACTORS = mix(np.arange(1, VALUES + 1, dtype=np.uint64)) | np.uint64(1)
 # Ids that are sent to all executors to pick the texts to compare (8 bytes each).
 SENT_IDS = 2_000_000
+# Shingles that a task keeps of the documents it compared last (8 bytes each).
+SETS_KEPT = 4_000_000
 
 
 def shingle_sets(texts: pa.Array, shingle: int = SHINGLE) -> list[np.ndarray]:
@@ -84,39 +87,89 @@ def _keys(signature: Column) -> Column:
         for start in range(0, VALUES, CHUNK) for out in range(CHUNK)])
 
 
-def _close(one: str, other: str) -> Column:
-    """Whether two signed documents can be similar: by signature distance and by size."""
-    a, b = F.col(f"{one}.signature"), F.col(f"{other}.signature")
-    distance = sum(((a[i] != b[i]).cast("int") for i in range(VALUES)), F.lit(0))
-    n, m = F.col(f"{one}.n_shingles"), F.col(f"{other}.n_shingles")
-    return (distance <= DISTANCE) & (100 * F.least(n, m) >= 80 * F.greatest(n, m))
+def within_distance(pairs: DataFrame, signatures: DataFrame) -> DataFrame:
+    """The pairs (a, b) that can be similar by signature distance and by size."""
+    x, y = F.col("x.signature"), F.col("y.signature")
+    distance = F.size(F.filter(F.zip_with(x, y, lambda a, b: a != b), lambda differs: differs))
+    n, m = F.col("x.n_shingles"), F.col("y.n_shingles")
+    return pairs.join(signatures.alias("x"), F.col("a") == F.col("x.doc_id")) \
+        .join(signatures.alias("y"), F.col("b") == F.col("y.doc_id")) \
+        .where((100 * F.least(n, m) >= 80 * F.greatest(n, m)) & (distance <= DISTANCE)).select("a", "b")
 
 
-def confirm(pairs: DataFrame, docs: DataFrame, percent: int = 80, shingle: int = SHINGLE) -> DataFrame:
-    """The pairs (a, b) whose common shingles are at least ``percent`` of all their shingles."""
-    ids = stored(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), "compared")
+def _texts_of(ids: DataFrame, docs: DataFrame) -> DataFrame:
+    """(doc_id, text) of the given documents, one row each."""
+    ids = stored(ids.distinct(), "compared")
     if ids.count() <= SENT_IDS:
         ids = F.broadcast(ids)
-    texts = docs.select("doc_id", "text").join(ids, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    return docs.select("doc_id", "text").join(ids, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+
+
+def own_shingles(docs: DataFrame, shingle: int = SHINGLE) -> DataFrame:
+    """(doc_id, own): how many shingles of each document no other one of ``docs`` has."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in slices(batch, 1):
+                sets = shingle_sets(part.column(1), shingle)
+                owners = np.repeat(part.column(0).to_numpy(), [len(s) for s in sets])
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(owners), pa.array(np.concatenate(sets).view(np.int64))], ["doc_id", "shingle"])
+
+    return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, shingle long") \
+        .groupBy("shingle").agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("n")) \
+        .where("n = 1").groupBy("doc_id").agg(F.count("*").alias("own"))
+
+
+def shingle_profiles(texts: DataFrame, shingle: int = SHINGLE) -> DataFrame:
+    """(doc_id, profile): how many shingles of each document fall to each of 64 parts."""
+    def make():
+        return lambda texts: [[np.bincount((s & np.uint64(63)).astype(np.int64), minlength=64)
+                               for s in shingle_sets(texts, shingle)]]
+
+    field = T.StructField("profile", T.ArrayType(T.IntegerType()))
+    return add_columns(texts.select("doc_id", "text"), [field], make, keep_text=False)
+
+
+def _overlapping(one: str, other: str) -> Column:
+    """Whether common shingles can reach 80 %, as each part holds no more of them than either has."""
+    common = F.aggregate(F.zip_with(f"{one}.profile", f"{other}.profile", lambda a, b: F.least(a, b)),
+                         F.lit(0), lambda total, n: total + n)
+    return 180 * common >= 80 * (F.col(f"{one}.n_shingles") + F.col(f"{other}.n_shingles"))
+
+
+def _possible(one: str, other: str) -> Column:
+    """Whether common shingles can reach 80 % when neither has the other's own ones."""
+    n, own, m, others = (F.col(c) for c in (f"{one}.n_shingles", f"{one}.own", f"{other}.n_shingles", f"{other}.own"))
+    return 100 * F.least(n - own, m - others) >= 80 * F.greatest(n + others, m + own)
+
+
+def confirm(pairs: DataFrame, docs: DataFrame, percent: int = 80, shingle: int = SHINGLE) -> DataFrame:
+    """The pairs (a, b) whose common shingles are at least ``percent`` of all their shingles."""
+    texts = _texts_of(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")), docs)
     both = pairs.join(texts.select(F.col("doc_id").alias("a"), F.col("text").alias("text_a")), "a") \
         .join(texts.select(F.col("doc_id").alias("b"), F.col("text").alias("text_b")), "b") \
         .select("a", "b", "text_a", "text_b")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         recent: OrderedDict[int, np.ndarray] = OrderedDict()
-
-        def shingles(doc_id: int, text: str) -> np.ndarray:
-            if doc_id not in recent:
-                recent[doc_id] = shingle_sets(pa.array([text], pa.string()), shingle)[0]
-                if len(recent) > 32:
-                    recent.popitem(last=False)
-            recent.move_to_end(doc_id)
-            return recent[doc_id]
+        room = SETS_KEPT
+
+        def shingles(doc_id: int, text: pa.StringScalar) -> np.ndarray:
+            nonlocal room
+            if doc_id in recent:
+                recent.move_to_end(doc_id)
+                return recent[doc_id]
+            made = shingle_sets(pa.array([text.as_py()], pa.string()), shingle)[0]
+            room -= len(made)
+            while room < 0 and recent:
+                room += len(recent.popitem(last=False)[1])
+            recent[doc_id] = made
+            return made
 
         for batch in batches:
             linked = []
             for a, b, text_a, text_b in zip(*batch.columns, strict=True):
-                one, other = shingles(a.as_py(), text_a.as_py()), shingles(b.as_py(), text_b.as_py())
+                one, other = shingles(a.as_py(), text_a), shingles(b.as_py(), text_b)
                 common = len(np.intersect1d(one, other, assume_unique=True))
                 linked.append(100 * common >= percent * (len(one) + len(other) - common))
             yield batch.select(["a", "b"]).filter(pa.array(linked, pa.bool_()))
@@ -124,6 +177,16 @@ def confirm(pairs: DataFrame, docs: DataFrame, percent: int = 80, shingle: int =
     return both.mapInArrow(run, "a long, b long")
 
 
+def _open_entries(entries: DataFrame, links: DataFrame) -> DataFrame:
+    """(key, doc_id, component) under the keys whose documents are in several groups."""
+    grouped = entries.select("key", "doc_id").join(
+        components(links).withColumnRenamed("node", "doc_id"), "doc_id", "left") \
+        .select("key", "doc_id", F.coalesce("component", "doc_id").alias("component"))
+    several = grouped.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")) \
+        .where("low < high").select("key")
+    return grouped.join(several, "key")
+
+
 def near_duplicates(docs: DataFrame) -> DataFrame:
     """Group documents that share 80 % of their shingles, directly or through others.
 
@@ -148,28 +211,27 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
 
     signatures = distinct.select("doc_id", "n_shingles", "signature")
     pairs = entries.join(centers, "key").where("doc_id != center") \
-        .select(F.least("doc_id", "center").alias("a"), F.greatest("doc_id", "center").alias("b")).distinct() \
-        .join(signatures.alias("x"), F.col("a") == F.col("x.doc_id")) \
-        .join(signatures.alias("y"), F.col("b") == F.col("y.doc_id")) \
-        .where(_close("x", "y")).select("a", "b")
-    links = stored(confirm(stored(pairs, "pairs"), docs), "confirmed")
+        .select(F.least("doc_id", "center").alias("a"), F.greatest("doc_id", "center").alias("b")).distinct()
+    links = stored(confirm(stored(within_distance(pairs, signatures), "pairs"), docs), "confirmed")
 
     # Keys whose documents are not all in one group yet: those outside the center's
     # group are compared with every document of another group.
-    grouped = entries.select("key", "doc_id").join(
-        components(links).withColumnRenamed("node", "doc_id"), "doc_id", "left") \
-        .select("key", "doc_id", F.coalesce("component", "doc_id").alias("component"))
-    open_keys = grouped.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")) \
-        .where("low < high").select("key")
-    rest = stored(grouped.join(open_keys, "key").join(centers, "key").join(signatures, "doc_id"), "open_keys")
+    rest = stored(_open_entries(entries, links).join(centers, "key")
+                  .join(distinct.select("doc_id", "n_shingles"), "doc_id"), "open_keys")
+    texts = _texts_of(rest.select("doc_id"), docs)
+    own = own_shingles(texts)
+    # What a document has to itself cannot be more than a fifth of a similar pair.
+    rest = stored(rest.join(own, "doc_id", "left").fillna(0, ["own"])
+                  .where("100 * (n_shingles - own) >= 80 * n_shingles or doc_id = center")
+                  .join(shingle_profiles(texts), "doc_id"), "open_keys")
     center_group = rest.where("doc_id = center").select("key", F.col("component").alias("main"))
     outside = rest.join(center_group, "key").where("component != main").drop("main")
     x, y = outside.alias("x"), rest.alias("y")
     more = x.join(y, (F.col("x.key") == F.col("y.key")) & (F.col("x.component") != F.col("y.component"))
                   & (F.col("y.doc_id") != F.col("y.center")) & (F.col("x.doc_id") != F.col("x.center"))
-                  & _close("x", "y")) \
+                  & _possible("x", "y") & _overlapping("x", "y")) \
         .select(F.least("x.doc_id", "y.doc_id").alias("a"), F.greatest("x.doc_id", "y.doc_id").alias("b")).distinct()
-    links = links.unionByName(confirm(stored(more, "pairs"), docs))
+    links = links.unionByName(confirm(stored(within_distance(more, signatures), "pairs"), docs))
 
     groups = distinct.join(components(links).withColumnRenamed("node", "doc_id"), "doc_id", "left") \
         .select(*same_set, F.coalesce("component", "doc_id").alias("component_id"))
