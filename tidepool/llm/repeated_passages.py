@@ -16,7 +16,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidepool.llm.batches import slices
@@ -82,13 +82,12 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     texts as they came, not on what is left. Rows with a null id are left out.
     """
     docs = docs.select("doc_id", "text").where("doc_id is not null")
-    anchors = anchor_places(docs, window)
-    again = anchors.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1")
-    places = anchors.join(again, "anchor").groupBy("doc_id").agg(F.collect_list("place").alias("places"))
+    occurs = F.count("*").over(Window.partitionBy("anchor"))
+    places = anchor_places(docs, window).withColumn("n", occurs).where("n > 1") \
+        .groupBy("doc_id").agg(F.collect_list("place").alias("places"))
     windows = anchored_windows(docs.join(places, "doc_id").select("doc_id", "text", "places"), window)
-    first = windows.groupBy("hash").agg(F.min(F.struct("doc_id", "at")).alias("first"), F.count("*").alias("n")) \
-        .where("n > 1")
-    repeats = windows.join(first, "hash").where("doc_id != first.doc_id or at != first.at") \
+    first = F.min(F.struct("doc_id", "at")).over(Window.partitionBy("hash"))
+    repeats = windows.withColumn("first", first).where("doc_id != first.doc_id or at != first.at") \
         .groupBy("doc_id").agg(F.collect_list("at").alias("repeats"))
 
     def compute(starts: np.ndarray | None, text: str) -> tuple[int, int, str]:
