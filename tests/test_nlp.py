@@ -209,3 +209,12 @@ def test_language_held_out(spark, sf_dir, tables):
 def test_review_language_covers_every_review(spark, sf_dir, tables):
     langs = nlp.review_language(spark, sf_dir)
     assert langs.count() == tables("reviews").count()
+
+
+def test_correlation_is_null_without_variation(spark):
+    from tidepool.operators.sentiment import sentiment_price_correlation
+
+    rows = [("positive", "5.0"), ("positive", "7.0"), ("negative", "5.0")]
+    for picked, known in (([0, 1], False), ([0, 2], False), ([0], False), ([], False), ([0, 1, 2], True)):
+        df = spark.createDataFrame([rows[i] for i in picked], "sentiment_label string, price string")
+        assert (sentiment_price_correlation(df).first().correlation is not None) == known

@@ -82,15 +82,13 @@ def test_high_ratings_stream(spark, sf_dir, tmp_path):
     assert got.exceptAll(want).count() == 0
 
 
-def test_dedup_with_watermark(spark, sf_dir, tmp_path):
-    # A watermark wider than any lateness in the log keeps the result exact.
-    act = spark.read.schema(SCHEMAS["activity"]).parquet(f"{sf_dir}/activity.parquet")
-
-    def start(src, out, ck):
-        return jobs.dedup_query(src, out, ck, watermark_ticks=2_000_000)
-
-    out = _run_in_phases(spark, tmp_path, act, "activity", start)
-    got = spark.read.schema(SCHEMAS["activity"]).parquet(out)
-    want = act.dropDuplicates()
-    assert got.count() == want.count()
-    assert got.exceptAll(want).count() == 0
+def test_dedup_keeps_late_rows(spark, tmp_path):
+    """A distinct row that arrives long after newer ones is kept; copies are not."""
+    schema = "action_id long, action_time long"
+    for ticks in ([900_000, 900_001], [1, 900_000]):
+        spark.createDataFrame([(t, t) for t in ticks], schema).coalesce(1) \
+            .write.mode("append").parquet(f"{tmp_path}/in")
+        source = spark.readStream.schema(schema).parquet(f"{tmp_path}/in")
+        jobs.dedup_query(source, f"{tmp_path}/out", f"{tmp_path}/check").awaitTermination()
+    rows = spark.read.parquet(f"{tmp_path}/out").collect()
+    assert sorted(r.action_time for r in rows) == [1, 900_000, 900_001]

@@ -129,14 +129,16 @@ def price_by_sentiment(labelled_reviews: DataFrame) -> DataFrame:
 
 
 def sentiment_price_correlation(labelled_reviews: DataFrame) -> DataFrame:
-    """Pearson correlation of (positive = 1, negative = 0) with the parsed price."""
+    """Pearson correlation of (positive = 1, negative = 0) with the parsed price.
+
+    It is null for fewer than two reviews, and where all labels or all prices are equal.
+    """
     p = decimal_value("price")
     s = F.when(F.col("sentiment_label") == "positive", 1.0).when(
         F.col("sentiment_label") == "negative", 0.0)
     usable = labelled_reviews.select(s.alias("s"), p.alias("p")).where(
         F.col("s").isNotNull() & F.col("p").isNotNull())
-    corr = F.when((F.count("*") >= 2) & (F.stddev_pop("s") > 0) & (F.stddev_pop("p") > 0),
-                  F.corr("s", "p"))
+    corr = F.try_divide(F.covar_pop("s", "p"), F.stddev_pop("s") * F.stddev_pop("p"))
     return usable.agg(
         F.count("*").alias("n"), corr.alias("correlation"),
         F.avg(F.when(F.col("s") == 1.0, F.col("p"))).alias("mean_price_positive"),

@@ -108,7 +108,7 @@ def tag_pos(tokens: DataFrame, model: LookupTagger) -> DataFrame:
 # ---------------------------------------------------------------- learned entities
 
 def _entity_type(tag: Column) -> Column:
-    return F.when(tag.isNull() | (tag == "O"), F.lit("O")).otherwise(F.substring(tag, 3, 10))
+    return F.when(tag.isNull() | (tag == "O"), F.lit("O")).otherwise(F.substring(tag, 3, F.length(tag)))
 
 
 def tag_entities_learned(tokens: DataFrame, model: LookupTagger) -> DataFrame:
@@ -221,10 +221,10 @@ def chunk_flags(tagged: Column) -> Column:
     """
     def is_cont(s: Column, j: Column) -> Column:
         prev = F.when(j > 0, F.element_at(tagged, F.greatest(j, F.lit(1))))
-        typ = F.substring(s["iob"], 3, 10)
+        typ = F.substring(s["iob"], 3, F.length(s["iob"]))
         return F.coalesce(
             s["iob"].startswith("I-") & (prev["pos"] == s["pos"] - 1)
-            & (F.substring(prev["iob"], 3, 10) == typ)
+            & (F.substring(prev["iob"], 3, F.length(prev["iob"])) == typ)
             & (prev["iob"].startswith("B-") | prev["iob"].startswith("I-")), F.lit(False))
 
     return F.transform(tagged, lambda s, j: F.struct(s.alias("s"), is_cont(s, j).alias("cont")))
@@ -242,7 +242,7 @@ def chunks_of(flags: Column) -> Column:
         members = F.slice(flags, j + 1, length)
         return F.struct(f["s"]["pos"].alias("start_pos"),
                         (f["s"]["pos"] + length - 1).alias("end_pos"),
-                        F.substring(f["s"]["iob"], 3, 10).alias("type"),
+                        F.substring(f["s"]["iob"], 3, F.length(f["s"]["iob"])).alias("type"),
                         F.array_join(F.transform(members, lambda g: g["s"]["token"]), " ")
                         .alias("entity"),
                         f["cont"].alias("_cont"))

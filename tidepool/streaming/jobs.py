@@ -88,22 +88,13 @@ def high_ratings_query(reviews: DataFrame, table_path: str, checkpoint: str,
 
 
 def dedup_query(activity: DataFrame, table_path: str, checkpoint: str,
-                watermark_ticks: int | None = None,
                 processing_time: str | None = None) -> StreamingQuery:
     """Append each distinct activity row once.
 
-    By default the state keeps every distinct row seen, so copies arriving
-    any time later are still recognised. With ``watermark_ticks`` the state
-    only covers rows within that many ticks of the newest tick, which bounds
-    it, at the cost of letting through a copy that arrives later than that.
+    The state keeps every distinct row seen, so copies are recognised and late
+    first copies are kept however late they arrive.
     """
-    if watermark_ticks is None:
-        deduped = activity.dropDuplicates()
-    else:
-        timed = activity.withColumn("_t", F.timestamp_seconds("action_time"))
-        deduped = (timed.withWatermark("_t", f"{int(watermark_ticks)} seconds")
-                   .dropDuplicates(activity.columns + ["_t"]).drop("_t"))
-    writer = (deduped.writeStream.outputMode("append").format("parquet")
+    writer = (activity.dropDuplicates().writeStream.outputMode("append").format("parquet")
               .option("path", table_path).option("checkpointLocation", checkpoint))
     return _trigger(writer, processing_time).start()
 
