@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tidepool.operators import clustering as ops
 from tidepool.plans import clustering as jobs
+from tidepool.sources.delimited import read_points
 
 from tests.conftest import assert_same_rows
 
@@ -138,6 +139,21 @@ def test_resume_after_stop(spark, sf_dir, tmp_path):
     assert resumed.centres == straight.centres
 
 
+def test_used_folder_never_answers_for_other_inputs(spark, tmp_path):
+    base = str(tmp_path / "rounds")
+    points = spark.createDataFrame([(i, [float(i % 7), float(i % 11)]) for i in range(60)],
+                                   "point_id long, features array<double>")
+    moved = points.withColumn("features", F.transform("features", lambda x: x * 3 + 100))
+    seeds, others = [(0, [0.0, 0.0]), (1, [6.0, 9.0])], [(0, [1.0, 9.0]), (1, [5.0, 0.0])]
+    for table, start, rounds, tol in [(points, seeds, 2, 0.0), (moved, seeds, 20, 0.0), (points, others, 20, 0.0),
+                                      (points, seeds, 20, 0.0), (points, seeds, 20, 1.0), (points, seeds, 1, 0.0)]:
+        used = ops.kmeans_fit(table, start, rounds, tol, store=jobs.RoundStore(spark, base))
+        fresh = ops.kmeans_fit(table, start, rounds, tol)
+        assert (used.iterations, used.converged) == (fresh.iterations, fresh.converged)
+        for (_, a), (_, b) in zip(used.centres, fresh.centres, strict=True):
+            assert a == pytest.approx(b)
+
+
 def test_card_job_writes_outputs(spark, sf_dir, tmp_path):
     out = str(tmp_path / "cards")
     cards = spark.read.parquet(f"{sf_dir}/card_customers.parquet")
@@ -146,3 +162,6 @@ def test_card_job_writes_outputs(spark, sf_dir, tmp_path):
         cards.count() - jobs.prepare_card_features(spark, sf_dir).count()
     line = spark.read.text(f"{out}/final").first()[0]
     assert len(line.split(",")) == 3 + 10 and "." in line
+    written = read_points(spark, f"{out}/features", 5)
+    prepared = jobs.prepare_card_features(spark, sf_dir).select("features")
+    assert written.exceptAll(prepared).isEmpty() and prepared.exceptAll(written).isEmpty()

@@ -2,10 +2,8 @@
 
 from __future__ import annotations
 
-from pyspark.sql import functions as F
-
 from tidepool.sources.catalog import register_views, save_table
-from tidepool.sources.delimited import read_delimited, read_points, write_delimited
+from tidepool.sources.delimited import read_delimited, read_points, vector_fields, write_delimited
 from tidepool.sources.tables import SCHEMAS
 
 
@@ -22,12 +20,10 @@ def test_tab_separated_round_trip(spark, tmp_path):
 
 
 def test_points_round_trip(spark, tmp_path):
-    pts = spark.createDataFrame([(1, [1.5, -2.25, 3.0]), (2, [0.0, 1e-4, 7.125])],
+    pts = spark.createDataFrame([(1, [1.5, -2.25, 3.0]), (2, [0.0, 1e-4, 7.1234567])],
                                 "point_id bigint, features array<double>")
     out = str(tmp_path / "pts")
-    (pts.select(F.col("point_id").cast("string"),
-                *[F.col("features")[i].cast("string") for i in range(3)])
-     .write.mode("overwrite").csv(out))
+    write_delimited(pts.select("point_id", *vector_fields("features", 3)), out, sep=",")
     back = read_points(spark, out, 3, id_col="point_id")
     assert sorted(map(tuple, back.collect())) == sorted(map(tuple, pts.collect()))
 
@@ -35,8 +31,8 @@ def test_points_round_trip(spark, tmp_path):
 def test_vector_text_has_fixed_decimals(spark, tmp_path):
     df = spark.createDataFrame([(1, [1.0, 2.5])], "id bigint, v array<double>")
     out = str(tmp_path / "vec")
-    write_delimited(df, out, sep=",", single_file=True)
-    assert spark.read.text(out).first()[0] == '1,"1.0000,2.5000"'
+    write_delimited(df.select("id", *vector_fields("v", 2, 4)), out, sep=",", single_file=True)
+    assert spark.read.text(out).first()[0] == "1,1.0000,2.5000"
 
 
 def test_table_and_view(spark, tmp_path):

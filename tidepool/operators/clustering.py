@@ -133,16 +133,17 @@ def assign_clusters(points: DataFrame, centres, col: str = "features") -> DataFr
 
 
 def assign_with_centers(points: DataFrame, centres, id_col: str = "point_id",
-                        col: str = "features") -> DataFrame:
+                        col: str = "features", keep: Sequence[str] = ()) -> DataFrame:
     """``id, cluster_id, features, center`` with the chosen centre's vector attached.
 
-    The centre vector is picked from a literal map, so no join is needed.
+    The centre vector is picked from a literal map, so no join is needed. Columns
+    named in ``keep`` follow the id.
     """
     cs = _centres_list(centres)
     lookup = F.create_map(*[x for cid, c in cs
                             for x in (F.lit(cid), F.array(*[F.lit(float(v)) for v in c]))])
     assigned = assign_clusters(points, cs, col)
-    return assigned.select(id_col, "cluster_id", col,
+    return assigned.select(id_col, *keep, "cluster_id", col,
                            F.element_at(lookup, F.col("cluster_id")).alias("center"))
 
 
@@ -222,38 +223,30 @@ def kmeans_fit(points: DataFrame, seeds, max_iter: int = 100, tol: float = 0.03,
     are rounded before use and before the test. The points are persisted
     (memory, spilling to disk) so each round rescans cached rows; a lost
     cache block is recomputed from the short scan lineage. ``store``, when
-    given, records each finished round and supplies the last one on restart
+    given, records each finished round and supplies those that an earlier fit of
+    the same points and seeds has finished
     (see ``tidepool.plans.clustering.RoundStore``).
     """
     centres = _centres_list(seeds)
     if round_to is not None:
         centres = [(cid, [_py_round(v, round_to) for v in c]) for cid, c in centres]
     trace: list[tuple[int, float, float]] = []
-    start = 0
-    if store is not None:
-        resumed = store.last_round()
-        if resumed is not None:
-            start, centres, trace, done = resumed
-            if done:
-                return KMeansResult(centres, start, trace[-1][2] <= tol if trace else False,
-                                    trace)
+    converged = False
     cached = points.select(col).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        converged = False
-        r = start
-        for r in range(start + 1, max_iter + 1):
-            res = lloyd_round(cached, centres, col, round_to)
+        finished = store.open(cached, centres, round_to) if store is not None else {}
+        for r in range(1, max_iter + 1):
+            res = finished.get(r)
+            if res is None:
+                res = lloyd_round(cached, centres, col, round_to)
+                if store is not None:
+                    store.save_round(r, res)
             trace.append((r, res.cost, res.max_shift))
             centres = res.centres
             converged = res.max_shift <= tol
-            if store is not None:
-                store.save_round(r, centres, res.cost, res.max_shift,
-                                 done=converged or r == max_iter)
             if converged:
                 break
-        if start >= max_iter:
-            r = start
-        return KMeansResult(centres, r, converged, trace)
+        return KMeansResult(centres, len(trace), converged, trace)
     finally:
         cached.unpersist()
 

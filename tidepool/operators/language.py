@@ -21,8 +21,8 @@ from tidepool.operators.skew import skew_split_join
 from tidepool.session import ensure_checkpoint_dir
 from tidepool.operators.text import tokens_of
 
-MAX_LANGUAGES = 1_000
-MAX_BROADCAST_WORDS = 2_000_000
+# Numbers (words times languages, 8 bytes each) up to which the model is broadcast.
+MAX_BROADCAST_NUMBERS = 20_000_000
 
 
 def words_of(document: Column) -> Column:
@@ -52,8 +52,6 @@ def train_language_model(labelled: DataFrame, text_col: str = "text",
     labels = labelled.where(F.col(label_col).isNotNull())
     per_lang = {r["lang"]: r["docs"] for r in labels.groupBy(F.col(label_col).alias("lang"))
                 .agg(F.count("*").alias("docs")).collect()}
-    if len(per_lang) > MAX_LANGUAGES:
-        raise ValueError("too many language labels")
     langs = sorted(per_lang)
     words = labels.select(F.col(label_col).alias("lang"),
                           F.explode(words_of(F.col(text_col))).alias("word"))
@@ -81,7 +79,7 @@ def detect_language(docs: DataFrame, model: LanguageModel,
     n = len(model.languages)
     staged = docs.select("doc_id", words_of(F.col(text_col)).alias("_w"))
     words = staged.select("doc_id", F.explode_outer("_w").alias("word"))
-    if model.vocabulary <= MAX_BROADCAST_WORDS:
+    if model.vocabulary * n <= MAX_BROADCAST_NUMBERS:
         joined = words.join(F.broadcast(model.log_probs), "word", "left")
     else:
         joined = skew_split_join(words, model.log_probs, "word", "left")

@@ -3,13 +3,14 @@
 ``run_kmeans_job`` is the restartable batch job: it takes the points, the
 seeds, an output folder, a round limit and a tolerance; invalid vectors are
 set aside before the first round; every finished round's centres go to their
-own folder, and a re-run with the same output folder resumes after the last
-finished round. Run it as ``python -m tidepool.plans.clustering --help``.
+own folder, and a re-run on the same points and seeds with the same output
+folder resumes after the last finished round. Run it as ``python -m tidepool.plans.clustering --help``.
 """
 
 from __future__ import annotations
 
 import argparse
+import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,7 +18,7 @@ from pyspark.sql import types as T
 from pyspark.errors import AnalysisException
 
 from tidepool.operators import clustering as ops
-from tidepool.sources.delimited import format_vector, write_delimited
+from tidepool.sources.delimited import vector_fields, write_delimited
 from tidepool.sources.tables import read_table
 
 POINTS_DIM = 4
@@ -25,51 +26,54 @@ CARD_ROUNDING = 4
 
 
 class RoundStore:
-    """Centres of finished rounds under ``<base>/round=<r>``, for resuming.
-
-    Each round is one small Parquet write (k rows). Spark's job commit makes
-    a round folder appear only once it is complete, so a stop part-way
-    through a write leaves the previous round as the last one.
+    """Centres of finished rounds under ``<base>/run=<key>/round=<r>``, for resuming.
+
+    The key is made from the points, the seeds and the rounding, which together
+    settle every round. A job over other points or seeds in the same folder
+    therefore starts anew, and one with another round limit or tolerance uses the
+    finished rounds as far as they serve it. Each round is one small Parquet write
+    (k rows). Spark's job commit makes its files appear only once they are
+    complete, so a stop part-way through a write leaves the previous round as the
+    last one.
     """
 
     SCHEMA = T.StructType([
         T.StructField("cluster_id", T.IntegerType(), False),
         T.StructField("center", T.ArrayType(T.DoubleType(), False), False),
+        T.StructField("n", T.LongType(), False),
         T.StructField("cost", T.DoubleType(), False),
         T.StructField("max_shift", T.DoubleType(), False),
-        T.StructField("done", T.BooleanType(), False),
     ])
 
     def __init__(self, spark: SparkSession, base: str):
         self.spark = spark
         self.base = base.rstrip("/")
-
-    def save_round(self, r, centres, cost, max_shift, done) -> None:
-        rows = [(cid, c, cost, max_shift, done) for cid, c in centres]
-        (self.spark.createDataFrame(rows, self.SCHEMA).coalesce(1)
-         .write.mode("overwrite").parquet(f"{self.base}/round={r:05d}"))
-
-    def all_rounds(self) -> DataFrame | None:
+        self.run = None
+
+    def open(self, points: DataFrame, seeds: list[tuple[int, list[float]]],
+             round_to: int | None) -> dict[int, ops.RoundResult]:
+        """Choose the folder for these inputs; the rounds it holds, by number."""
+        row = F.xxhash64(*points.columns)
+        sums = points.agg(F.count("*"), F.sum(row.cast("decimal(20,0)")),
+                          F.bit_xor(F.xxhash64(row))).first()
+        made_from = repr((tuple(sums), seeds, round_to))
+        self.run = f"{self.base}/run={hashlib.sha256(made_from.encode()).hexdigest()[:16]}"
         try:
-            return self.spark.read.parquet(self.base)
+            rows = self.spark.read.parquet(self.run).orderBy("round", "cluster_id").collect()
         except AnalysisException:
-            return None
-
-    def last_round(self):
-        df = self.all_rounds()
-        if df is None:
-            return None
-        rows = df.collect()
-        if not rows:
-            return None
-        last = max(int(r["round"]) for r in rows)
-        trace = {}
+            return {}
+        rounds: dict[int, ops.RoundResult] = {}
         for r in rows:
-            trace[int(r["round"])] = (int(r["round"]), float(r["cost"]), float(r["max_shift"]))
-        centres = sorted((int(r["cluster_id"]), [float(v) for v in r["center"]])
-                         for r in rows if int(r["round"]) == last)
-        done = any(bool(r["done"]) for r in rows if int(r["round"]) == last)
-        return last, centres, [trace[k] for k in sorted(trace)], done
+            found = rounds.setdefault(int(r["round"]), ops.RoundResult([], {}, r["cost"], r["max_shift"]))
+            found.centres.append((r["cluster_id"], list(r["center"])))
+            found.counts[r["cluster_id"]] = r["n"]
+        return rounds
+
+    def save_round(self, r: int, result: ops.RoundResult) -> None:
+        rows = [(cid, c, result.counts[cid], result.cost, result.max_shift)
+                for cid, c in result.centres]
+        (self.spark.createDataFrame(rows, self.SCHEMA).coalesce(1)
+         .write.mode("overwrite").parquet(f"{self.run}/round={r:05d}"))
 
 
 # ---------------------------------------------------------------- generic points
@@ -132,9 +136,7 @@ def segment_cards(cards: DataFrame, seeds: DataFrame | None = None, max_iter: in
     if seeds is None:
         seeds = ops.sample_seeds(points, "sl_no", 3, 42)
     fit = ops.kmeans_fit(points, seeds, max_iter, tol, round_to=CARD_ROUNDING, store=store)
-    labelled = ops.assign_with_centers(points, fit.centres, "sl_no")
-    return (labelled.join(points.select("sl_no", "customer_key"), "sl_no")
-            .select("sl_no", "customer_key", "cluster_id", "features", "center"))
+    return ops.assign_with_centers(points, fit.centres, "sl_no", keep=["customer_key"])
 
 
 def kmeans_cards(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -171,13 +173,13 @@ def run_kmeans_job(spark: SparkSession, points: DataFrame, seeds: DataFrame, out
     """Fit k-means with per-round centre folders and resume; write the labelled points.
 
     Layout under ``output_dir``: ``rejected/`` (invalid vectors with a reason),
-    ``rounds/round=<r>/`` (centres after round r), ``final/`` (labelled points
-    as comma-separated text, ``round_to`` decimals when set).
+    ``rounds/run=<key>/round=<r>/`` (centres after round r), ``final/`` (labelled
+    points as comma-separated text, with ``round_to`` decimals when set).
     """
     out = output_dir.rstrip("/")
     ok = ops.valid_vector("features", dim)
     (points.where(~ok).withColumn("reason", F.lit("invalid vector"))
-     .select(id_col, format_vector("features").alias("features"), "reason")
+     .select(id_col, "features", "reason")
      .write.mode("overwrite").parquet(f"{out}/rejected"))
     good = points.where(ok)
     if round_to is not None:
@@ -185,11 +187,8 @@ def run_kmeans_job(spark: SparkSession, points: DataFrame, seeds: DataFrame, out
     fit = ops.kmeans_fit(good, seeds, max_iter, tol, round_to=round_to,
                          store=RoundStore(spark, f"{out}/rounds"))
     labelled = ops.assign_with_centers(good, fit.centres, id_col)
-    digits = round_to if round_to is not None else 6
-    (labelled.select(F.col(id_col).cast("string"), F.col("cluster_id").cast("string"),
-                     format_vector("features", digits), format_vector("center", digits))
-     .write.mode("overwrite").option("sep", ",").option("quote", "\u0000")
-     .csv(f"{out}/final"))
+    write_delimited(labelled.select(id_col, "cluster_id", *vector_fields("features", dim, round_to),
+                                    *vector_fields("center", dim, round_to)), f"{out}/final", sep=",")
     return fit
 
 
@@ -199,14 +198,14 @@ def run_card_segmentation(spark: SparkSession, cards: DataFrame, seeds: DataFram
     out = output_dir.rstrip("/")
     (ops.quarantine_incomplete(cards, ops.CARD_FEATURES)
      .write.mode("overwrite").parquet(f"{out}/quarantine"))
-    write_delimited(ops.prepare_card_features(cards), f"{out}/features", sep=",")
+    dim = len(ops.CARD_FEATURES)
+    write_delimited(ops.prepare_card_features(cards).select(*vector_fields("features", dim)),
+                    f"{out}/features", sep=",")
     labelled = segment_cards(cards, seeds, max_iter, tol, RoundStore(spark, f"{out}/rounds"))
-    (labelled.select(F.col("sl_no").cast("string"), F.col("customer_key").cast("string"),
-                     F.col("cluster_id").cast("string"),
-                     format_vector("features", CARD_ROUNDING),
-                     format_vector("center", CARD_ROUNDING))
-     .write.mode("overwrite").option("sep", ",").option("quote", "\u0000")
-     .csv(f"{out}/final"))
+    write_delimited(labelled.select("sl_no", "customer_key", "cluster_id",
+                                    *vector_fields("features", dim, CARD_ROUNDING),
+                                    *vector_fields("center", dim, CARD_ROUNDING)),
+                    f"{out}/final", sep=",")
     return labelled
 
 

@@ -55,26 +55,25 @@ def read_points(spark: SparkSession, path: str, dim: int,
     return raw.select(*cols)
 
 
-def format_vector(col: Column | str, decimals: int = 4, sep: str = ",") -> Column:
-    """Render an array of doubles as fixed-decimal text, e.g. ``1.0000,2.5000``."""
+def vector_fields(col: str, dim: int, decimals: int | None = None) -> list[Column]:
+    """One column ``<col>_<i>`` for each of the ``dim`` elements of an array of doubles.
+
+    Without ``decimals`` the values stay doubles, whose text reads back exactly;
+    with it they become text such as ``2.5000``.
+    """
     fmt = f"%.{decimals}f"
-    return F.array_join(F.transform(col, lambda x: F.format_string(fmt, x)), sep)
+    values = [F.col(col)[i] for i in range(dim)]
+    return [(v if decimals is None else F.format_string(fmt, v)).alias(f"{col}_{i}")
+            for i, v in enumerate(values)]
 
 
 def write_delimited(df: DataFrame, path: str, sep: str = "\t", header: bool = False,
                     mode: str = "overwrite", single_file: bool = False) -> None:
     """Write ``df`` as delimited text; ``mode='overwrite'`` replaces an earlier run.
 
-    Array columns are rendered with :func:`format_vector` first, since text
-    formats hold scalars only.
+    Text holds scalars only: spread vectors with :func:`vector_fields` first.
     """
-    cols = []
-    for field in df.schema.fields:
-        if isinstance(field.dataType, T.ArrayType):
-            cols.append(format_vector(F.col(field.name)).alias(field.name))
-        else:
-            cols.append(F.col(field.name))
-    out = df.select(*cols)
+    out = df
     if single_file:
         out = out.coalesce(1)
     # Spark's CSV writer trims spaces around values by default; values are
