@@ -87,6 +87,20 @@ def _keys(signature: Column) -> Column:
         for start in range(0, VALUES, CHUNK) for out in range(CHUNK)])
 
 
+def _first_match(one: str, other: str) -> Column:
+    """Whether two documents are close enough, and ``one.slot`` is the first of the keys they share.
+
+    A pair shares up to all 32 keys; this picks it under one of them.
+    """
+    x, y, slot = F.col(f"{one}.signature"), F.col(f"{other}.signature"), F.col(f"{one}.slot")
+    differing = [reduce(Column.__add__, [(x[start + i] != y[start + i]).cast("int") for i in range(CHUNK)])
+                 for start in range(0, VALUES, CHUNK)]
+    chunk = F.coalesce(*[F.when(n <= 1, F.lit(c)) for c, n in enumerate(differing)])
+    # Equal chunks share a key for every value left out, others only for the one that differs.
+    return (F.floor(slot / CHUNK) == chunk) & ((slot % CHUNK == 0) | (x[slot] != y[slot])) \
+        & (reduce(Column.__add__, differing) <= DISTANCE)
+
+
 def within_distance(pairs: DataFrame, signatures: DataFrame) -> DataFrame:
     """The pairs (a, b) that can be similar by signature distance and by size."""
     x, y = F.col("x.signature"), F.col("y.signature")
@@ -178,10 +192,10 @@ def confirm(pairs: DataFrame, docs: DataFrame, percent: int = 80, shingle: int =
 
 
 def _open_entries(entries: DataFrame, links: DataFrame) -> DataFrame:
-    """(key, doc_id, component) under the keys whose documents are in several groups."""
-    grouped = entries.select("key", "doc_id").join(
+    """(key, slot, doc_id, component) under the keys whose documents are in several groups."""
+    grouped = entries.select("key", "slot", "doc_id").join(
         components(links).withColumnRenamed("node", "doc_id"), "doc_id", "left") \
-        .select("key", "doc_id", F.coalesce("component", "doc_id").alias("component"))
+        .select("key", "slot", "doc_id", F.coalesce("component", "doc_id").alias("component"))
     several = grouped.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")) \
         .where("low < high").select("key")
     return grouped.join(several, "key")
@@ -200,7 +214,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     distinct = stored(signed.where("n_shingles > 0").groupBy(*same_set).agg(
         F.min("doc_id").alias("doc_id"), F.min_by("signature", "doc_id").alias("signature")), "distinct_sets")
 
-    keyed = distinct.select("doc_id", F.explode(_keys(F.col("signature"))).alias("key"))
+    keyed = distinct.select("doc_id", F.posexplode(_keys(F.col("signature"))).alias("slot", "key"))
     shared = keyed.groupBy("key").agg(F.count("*").alias("n")).where("n > 1")
     entries = stored(keyed.join(shared, "key"), "shared_keys")
     # The original of many edited copies shares more keys than any copy does.
@@ -217,21 +231,22 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     # Keys whose documents are not all in one group yet: those outside the center's
     # group are compared with every document of another group.
     rest = stored(_open_entries(entries, links).join(centers, "key")
-                  .join(distinct.select("doc_id", "n_shingles"), "doc_id"), "open_keys")
+                  .join(signatures, "doc_id"), "open_keys")
     texts = _texts_of(rest.select("doc_id"), docs)
     own = own_shingles(texts)
     # What a document has to itself cannot be more than a fifth of a similar pair.
     rest = stored(rest.join(own, "doc_id", "left").fillna(0, ["own"])
                   .where("100 * (n_shingles - own) >= 80 * n_shingles or doc_id = center")
                   .join(shingle_profiles(texts), "doc_id"), "open_keys")
+    # Pairs with a center are settled; of two documents outside its group the smaller id looks for the other.
     center_group = rest.where("doc_id = center").select("key", F.col("component").alias("main"))
-    outside = rest.join(center_group, "key").where("component != main").drop("main")
-    x, y = outside.alias("x"), rest.alias("y")
+    rest = rest.join(center_group, "key").where("doc_id != center").withColumn("outside", F.expr("component != main"))
+    x, y = rest.where("outside").alias("x"), rest.alias("y")
     more = x.join(y, (F.col("x.key") == F.col("y.key")) & (F.col("x.component") != F.col("y.component"))
-                  & (F.col("y.doc_id") != F.col("y.center")) & (F.col("x.doc_id") != F.col("x.center"))
-                  & _possible("x", "y") & _overlapping("x", "y")) \
-        .select(F.least("x.doc_id", "y.doc_id").alias("a"), F.greatest("x.doc_id", "y.doc_id").alias("b")).distinct()
-    links = links.unionByName(confirm(stored(within_distance(more, signatures), "pairs"), docs))
+                  & (~F.col("y.outside") | (F.col("x.doc_id") < F.col("y.doc_id")))
+                  & _possible("x", "y") & _first_match("x", "y") & _overlapping("x", "y")) \
+        .select(F.least("x.doc_id", "y.doc_id").alias("a"), F.greatest("x.doc_id", "y.doc_id").alias("b"))
+    links = links.unionByName(confirm(stored(more, "pairs"), docs))
 
     groups = distinct.join(components(links).withColumnRenamed("node", "doc_id"), "doc_id", "left") \
         .select(*same_set, F.coalesce("component", "doc_id").alias("component_id"))
