@@ -152,7 +152,8 @@ def fit_languages(docs: DataFrame, docs_per_language: int = 2_000, **settings) -
     shares = known.groupBy("lang").count().select(
         F.col("lang").alias("known_lang"), (F.lit(docs_per_language) / F.col("count")).alias("share"))
     spot = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) / F.lit(1 << 30)
-    picked = known.join(shares, (F.col("lang") == F.col("known_lang")) & (spot < F.col("share")))
+    # One row per language goes to all tasks, so that no text is shuffled by its language.
+    picked = known.join(F.broadcast(shares), (F.col("lang") == F.col("known_lang")) & (spot < F.col("share")))
     counts: dict[str, dict[int, int]] = {}
     for row in count_grams(picked).toLocalIterator():
         counts.setdefault(row.lang, {})[row.gram] = row.n
