@@ -25,36 +25,53 @@ from tidepool.sources.tables import read_table
 
 WINDOW = 20
 ANCHOR = 8
-
-
-def _anchors(words: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray]:
-    """For each window its anchor's place, and the hashes of all eight-word runs."""
-    runs = run_hashes(words, min(ANCHOR, window))
-    views = np.lib.stride_tricks.sliding_window_view(runs, window - min(ANCHOR, window) + 1)
-    places = [views[i: i + 65536].argmin(1) + np.arange(i, min(i + 65536, len(views)))
-              for i in range(0, len(views), 65536)]
-    return np.concatenate(places), runs
-
-
-def _each_document(batches: Iterator[pa.RecordBatch], window: int):
-    """Documents with at least one window: row of the batch part, id, word hashes."""
-    for batch in batches:
-        for part in slices(batch, 1):
-            words, at = word_hashes(part.column(1).fill_null(""))
-            for row, (a, b) in enumerate(zip(at[:-1], at[1:], strict=True)):
-                if b - a >= window:
-                    yield part, row, part.column(0)[row].as_py(), words[a:b]
+# Anchors are compared by the upper 48 bits of their hashes; the others hold places within a block.
+HASH_BITS = np.uint64(0xFFFFFFFFFFFF0000)
+BLOCK = 1 << 15
+
+
+def first_smallest(runs: np.ndarray, width: int) -> np.ndarray:
+    """Place of the first smallest of every ``width`` consecutive hashes, by their upper 48 bits."""
+    places = np.zeros(max(0, len(runs) - width + 1), np.int64)
+    for start in range(0, len(places), BLOCK):
+        part = runs[start: start + BLOCK + width - 1]
+        # The lower bits hold the place, so the smallest number also tells where it stands.
+        least = (part & HASH_BITS) | np.arange(len(part), dtype=np.uint64)
+        covered = 1
+        while covered < width:
+            step = min(covered, width - covered)
+            least = np.minimum(least[:-step], least[step:])
+            covered += step
+        places[start: start + BLOCK] = (least & ~HASH_BITS).astype(np.int64) + start
+    return places
+
+
+class Windows:
+    """Every window of a group of documents, in order, with its anchor."""
+
+    def __init__(self, texts: pa.Array, window: int):
+        self.words, self.at = word_hashes(texts.fill_null(""))
+        row = np.repeat(np.arange(len(texts)), np.diff(self.at))
+        # A window lies within one document.
+        self.starts = np.flatnonzero(row[: max(0, len(row) - window + 1)] == row[window - 1:])
+        self.rows = row[self.starts]
+        length = min(ANCHOR, window)
+        self.runs = run_hashes(self.words, length)
+        self.anchors = first_smallest(self.runs, window - length + 1)[self.starts]
 
 
 def anchor_places(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     """(anchor, doc_id, place) of every anchor in ``docs`` (doc_id, text)."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for _, _, doc_id, words in _each_document(batches, window):
-            places, runs = _anchors(words, window)
-            places = np.unique(places)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(runs[places].view(np.int64)), pa.array(np.full(len(places), doc_id)),
-                 pa.array(places.astype(np.int32))], ["anchor", "doc_id", "place"])
+        for batch in batches:
+            for part in slices(batch, 1):
+                found = Windows(part.column(1), window)
+                # Anchors never move back, so equal ones are neighbours.
+                new = np.diff(found.anchors, prepend=-1) != 0
+                places, rows = found.anchors[new], found.rows[new]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array((found.runs[places] & HASH_BITS).view(np.int64)), part.column(0).take(pa.array(rows)),
+                     pa.array((places - found.at[rows]).astype(np.int32))], ["anchor", "doc_id", "place"])
 
     return docs.mapInArrow(run, "anchor long, doc_id long, place int")
 
@@ -62,14 +79,18 @@ def anchor_places(docs: DataFrame, window: int = WINDOW) -> DataFrame:
 def anchored_windows(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     """(hash, doc_id, at) of windows whose anchor is one of ``places``; takes (doc_id, text, places)."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part, row, doc_id, words in _each_document(batches, window):
-            places, _ = _anchors(words, window)
-            known = np.zeros(len(words), bool)
-            known[part.column(2)[row].values.to_numpy(zero_copy_only=False)] = True
-            at = np.flatnonzero(known[places])
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(run_hashes(words, window)[at].view(np.int64)), pa.array(np.full(len(at), doc_id)),
-                 pa.array(at.astype(np.int32))], ["hash", "doc_id", "at"])
+        for batch in batches:
+            for part in slices(batch, 1):
+                found = Windows(part.column(1), window)
+                places = part.column(2)
+                known = np.zeros(len(found.words), bool)
+                known[places.flatten().to_numpy() + np.repeat(found.at[:-1], places.value_lengths().to_numpy())] = True
+                shared = known[found.anchors]
+                starts, rows = found.starts[shared], found.rows[shared]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(run_hashes(found.words, window)[starts].view(np.int64)),
+                     part.column(0).take(pa.array(rows)), pa.array((starts - found.at[rows]).astype(np.int32))],
+                    ["hash", "doc_id", "at"])
 
     return docs.mapInArrow(run, "hash long, doc_id long, at int")
 

@@ -8,6 +8,7 @@ import pyarrow as pa
 from tidepool.llm.batches import utf8
 
 BASE = np.uint64(0x9E3779B97F4A7C15)
+INVERSE = np.uint64(pow(int(BASE), -1, 1 << 64))
 SPACES = np.zeros(256, bool)
 SPACES[[9, 10, 11, 12, 13, 32]] = True
 
@@ -24,32 +25,46 @@ LOWERED = BYTES.copy()
 LOWERED[65:91] = BYTES[97:123]
 
 
+def _powers(base: np.uint64, n: int) -> np.ndarray:
+    """``base`` to the powers 0 to n - 1, modulo 2 ** 64."""
+    out = np.full(n, base)
+    out[:1] = 1
+    return np.cumprod(out)
+
+
+def _sums(values: np.ndarray) -> np.ndarray:
+    """Running sums of ``values``, each multiplied by the power of ``BASE`` of its place.
+
+    The part between two places, divided by the power of the first, is a hash of
+    what stands there and does not depend on where it stands.
+    """
+    out = np.zeros(len(values) + 1, np.uint64)
+    np.cumsum(values * _powers(BASE, len(values)), out=out[1:])
+    return out
+
+
 def word_hashes(texts: pa.Array, lower: bool = False) -> tuple[np.ndarray, np.ndarray]:
     """Hash of every word, and the number of words before each text (and in all).
 
     Words are runs without blank, tab or line ends. With ``lower``, A-Z count as a-z.
     """
     data, at = utf8(texts)
-    inside = ~SPACES[data]
-    begins = inside.copy()
-    begins[1:] &= ~inside[:-1]
+    inside = np.zeros(len(data) + 2, bool)
+    inside[1:-1] = ~SPACES[data]
+    begins, ends = inside[1:-1] & ~inside[:-2], inside[1:-1] & ~inside[2:]
     first = at[:-1][at[:-1] < len(data)]
-    begins[first] = inside[first]
-    words = np.concatenate([[0], np.cumsum(begins)])[at]
-    where = np.flatnonzero(inside)
-    if not len(where):
-        return np.zeros(0, np.uint64), words
-    starts = np.flatnonzero(begins[where])
-    lengths = np.diff(np.append(starts, len(where)))
-    powers = np.cumprod(np.full(int(lengths.max()), BASE))
-    values = (LOWERED if lower else BYTES)[data[where]]
-    values *= powers[np.arange(len(where)) - np.repeat(starts, lengths)]
-    return mix(np.add.reduceat(values, starts)), words
+    begins[first] = inside[first + 1]
+    last = at[1:][at[1:] > 0] - 1
+    ends[last] = inside[last + 1]
+    starts, stops = np.flatnonzero(begins), np.flatnonzero(ends) + 1
+    sums = _sums((LOWERED if lower else BYTES)[data])
+    hashes = mix((sums[stops] - sums[starts]) * _powers(INVERSE, len(data))[starts])
+    return hashes, np.searchsorted(starts, at)
 
 
 def run_hashes(words: np.ndarray, length: int) -> np.ndarray:
     """Hash of every ``length`` consecutive words."""
-    out = np.zeros(max(0, len(words) - length + 1), np.uint64)
-    for k in range(length):
-        out = out * BASE + words[k: k + len(out)]
-    return mix(out)
+    if len(words) < length:
+        return np.zeros(0, np.uint64)
+    sums = _sums(words)
+    return mix((sums[length:] - sums[:len(sums) - length]) * _powers(INVERSE, len(sums) - length))
