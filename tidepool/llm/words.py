@@ -9,8 +9,6 @@ from tidepool.llm.batches import utf8
 
 BASE = np.uint64(0x9E3779B97F4A7C15)
 INVERSE = np.uint64(pow(int(BASE), -1, 1 << 64))
-SPACES = np.zeros(256, bool)
-SPACES[[9, 10, 11, 12, 13, 32]] = True
 
 
 def mix(x: np.ndarray) -> np.ndarray:
@@ -27,9 +25,13 @@ LOWERED[65:91] = BYTES[97:123]
 
 def _powers(base: np.uint64, n: int) -> np.ndarray:
     """``base`` to the powers 0 to n - 1, modulo 2 ** 64."""
-    out = np.full(n, base)
-    out[:1] = 1
-    return np.cumprod(out)
+    out = np.ones(n, np.uint64)
+    done = 1
+    while done < n:
+        step = np.uint64(pow(int(base), done, 1 << 64))
+        np.multiply(out[:n - done][:done], step, out=out[done: 2 * done])
+        done *= 2
+    return out
 
 
 def _sums(values: np.ndarray) -> np.ndarray:
@@ -50,7 +52,7 @@ def word_hashes(texts: pa.Array, lower: bool = False) -> tuple[np.ndarray, np.nd
     """
     data, at = utf8(texts)
     inside = np.zeros(len(data) + 2, bool)
-    inside[1:-1] = ~SPACES[data]
+    inside[1:-1] = (data != 32) & (data - np.uint8(9) > 4)
     begins, ends = inside[1:-1] & ~inside[:-2], inside[1:-1] & ~inside[2:]
     first = at[:-1][at[:-1] < len(data)]
     begins[first] = inside[first + 1]
