@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidepool.llm.batches import slices
-from tidepool.llm.words import run_hashes, word_hashes
+from tidepool.llm.words import mix, run_hashes, word_hashes
 from tidepool.sources.tables import read_table
 
 WINDOW = 20
@@ -60,39 +60,72 @@ class Windows:
         self.anchors = first_smallest(self.runs, window - length + 1)[self.starts]
 
 
+def apart(keys: np.ndarray, ids: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Give all but the first place of each key in this group of rows a key of its own.
+
+    Rows come by ascending id. Returns the keys, which places follow an equal one
+    (``again``) and which are known to occur more than once. So a passage that fills
+    a large part of the corpus sends one row per group of documents to its task.
+    """
+    order = np.argsort(keys, kind="stable")
+    new = np.diff(keys[order], prepend=~keys[order[:1]]) != 0
+    first = order[np.maximum.accumulate(np.where(new, np.arange(len(order)), 0))]
+    again = np.zeros(len(keys), bool)
+    again[order] = (ids[order] != ids[first]) | (at[order] != at[first])
+    several = again.copy()
+    several[first[again[order]]] = True
+    own = mix(mix(ids.astype(np.uint64)) + at.astype(np.uint64))
+    return np.where(again, own, keys), again, several
+
+
+def _by_id(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Groups of documents, each by ascending doc_id."""
+    for batch in batches:
+        for part in slices(batch, 1):
+            yield part.take(pa.array(np.argsort(part.column(0).to_numpy(), kind="stable")))
+
+
 def anchor_places(docs: DataFrame, window: int = WINDOW) -> DataFrame:
-    """(anchor, doc_id, place) of every anchor in ``docs`` (doc_id, text)."""
+    """(anchor, doc_id, place, several) of every anchor in ``docs`` (doc_id, text).
+
+    ``several`` marks anchors already known to occur more than once; see ``apart``.
+    """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in slices(batch, 1):
-                found = Windows(part.column(1), window)
-                # Anchors never move back, so equal ones are neighbours.
-                new = np.diff(found.anchors, prepend=-1) != 0
-                places, rows = found.anchors[new], found.rows[new]
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array((found.runs[places] & HASH_BITS).view(np.int64)), part.column(0).take(pa.array(rows)),
-                     pa.array((places - found.at[rows]).astype(np.int32))], ["anchor", "doc_id", "place"])
+        for part in _by_id(batches):
+            found = Windows(part.column(1), window)
+            # Anchors never move back, so equal ones are neighbours.
+            new = np.diff(found.anchors, prepend=-1) != 0
+            places, rows = found.anchors[new], found.rows[new]
+            ids, at = part.column(0).to_numpy()[rows], places - found.at[rows]
+            keys, _, several = apart(found.runs[places] & HASH_BITS, ids, at)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(keys.view(np.int64)), pa.array(ids), pa.array(at.astype(np.int32)), pa.array(several)],
+                ["anchor", "doc_id", "place", "several"])
 
-    return docs.mapInArrow(run, "anchor long, doc_id long, place int")
+    return docs.mapInArrow(run, "anchor long, doc_id long, place int, several boolean")
 
 
 def anchored_windows(docs: DataFrame, window: int = WINDOW) -> DataFrame:
-    """(hash, doc_id, at) of windows whose anchor is one of ``places``; takes (doc_id, text, places)."""
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in slices(batch, 1):
-                found = Windows(part.column(1), window)
-                places = part.column(2)
-                known = np.zeros(len(found.words), bool)
-                known[places.flatten().to_numpy() + np.repeat(found.at[:-1], places.value_lengths().to_numpy())] = True
-                shared = known[found.anchors]
-                starts, rows = found.starts[shared], found.rows[shared]
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(run_hashes(found.words, window)[starts].view(np.int64)),
-                     part.column(0).take(pa.array(rows)), pa.array((starts - found.at[rows]).astype(np.int32))],
-                    ["hash", "doc_id", "at"])
+    """(hash, doc_id, at, again) of windows whose anchor is one of ``places``.
 
-    return docs.mapInArrow(run, "hash long, doc_id long, at int")
+    Takes (doc_id, text, places). ``again`` marks windows already known to repeat
+    an earlier one; see ``apart``.
+    """
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in _by_id(batches):
+            found = Windows(part.column(1), window)
+            places = part.column(2)
+            known = np.zeros(len(found.words), bool)
+            known[places.flatten().to_numpy() + np.repeat(found.at[:-1], places.value_lengths().to_numpy())] = True
+            shared = known[found.anchors]
+            starts, rows = found.starts[shared], found.rows[shared]
+            ids, at = part.column(0).to_numpy()[rows], starts - found.at[rows]
+            keys, again, _ = apart(run_hashes(found.words, window)[starts], ids, at)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(keys.view(np.int64)), pa.array(ids), pa.array(at.astype(np.int32)), pa.array(again)],
+                ["hash", "doc_id", "at", "again"])
+
+    return docs.mapInArrow(run, "hash long, doc_id long, at int, again boolean")
 
 
 def remove_repeats(docs: DataFrame, window: int = WINDOW) -> DataFrame:
@@ -102,13 +135,13 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     not repeats of each other. A null text has no words. Windows are judged on the
     texts as they came, not on what is left. Rows with a null id are left out.
     """
-    docs = docs.select("doc_id", "text").where("doc_id is not null")
+    docs = docs.select(F.col("doc_id").cast("long"), "text").where("doc_id is not null")
     occurs = F.count("*").over(Window.partitionBy("anchor"))
-    places = anchor_places(docs, window).withColumn("n", occurs).where("n > 1") \
+    places = anchor_places(docs, window).withColumn("n", occurs).where("several or n > 1") \
         .groupBy("doc_id").agg(F.collect_list("place").alias("places"))
     windows = anchored_windows(docs.join(places, "doc_id").select("doc_id", "text", "places"), window)
     first = F.min(F.struct("doc_id", "at")).over(Window.partitionBy("hash"))
-    repeats = windows.withColumn("first", first).where("doc_id != first.doc_id or at != first.at") \
+    repeats = windows.withColumn("first", first).where("again or doc_id != first.doc_id or at != first.at") \
         .groupBy("doc_id").agg(F.collect_list("at").alias("repeats"))
 
     def compute(starts: np.ndarray | None, text: str) -> tuple[int, int, str]:
