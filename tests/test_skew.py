@@ -33,15 +33,14 @@ def test_matches_plain_join(spark, big_keys, dim_keys):
     for how in ("inner", "left", "left_anti"):
         assert _rows(skew_split_join(big, unique_dim, "k", how, min_share=0.2)) == \
             _rows(big.join(unique_dim, "k", how))
-        assert _rows(skew_split_join(big, dim, "k", how, min_share=0.2, dim_unique=False,
-                                     salts=4)) == _rows(big.join(dim, "k", how))
+        assert _rows(skew_split_join(big, dim, "k", how, min_share=0.2, dim_unique=False)) == _rows(big.join(dim, "k", how))
 
 
 def test_condition_and_hot_key_bound(spark):
     big, dim = _frames(spark, [0] * 50 + [1, 2, 3], [0, 0, 1, 2])
     cond = F.col("a") < F.col("d") + 1
     got = skew_split_join(big, dim, "k", "inner", min_share=0.2, dim_unique=False,
-                          salts=3, condition=cond)
+                          condition=cond)
     want = big.join(dim.withColumnRenamed("k", "k2"),
                     (big.k == F.col("k2")) & cond).drop("k2")
     assert _rows(got) == _rows(want)

@@ -13,6 +13,7 @@ from tidepool.sources.tables import SCHEMAS
 from tests.conftest import assert_same_rows
 
 SQL_CASES = [
+    ("activity_sessions", ops.ACTIVITY_SESSIONS_SQL),
     ("hobby_counts", ops.HOBBY_COUNTS_SQL),
     ("top_pages", ops.TOP_PAGES_SQL),
     ("profiles_with_hobby", ops.PROFILES_WITH_HOBBY_SQL),
@@ -150,3 +151,19 @@ def test_report_written_as_tsv(spark, sf_dir, tmp_path):
     jobs.run_report(spark, "hobby_counts", sf_dir, out)
     back = spark.read.option("sep", "\t").csv(out)
     assert back.count() == jobs.hobby_counts(spark, sf_dir).count()
+
+
+def test_sessions_of_a_very_active_actor(spark):
+    """Made-up ticks: one actor has most rows, with pauses at, below and over the gap."""
+    pauses = [0, 10, 11, 1, 0, 900, 10, 10, 10] * 60
+    ticks = [sum(pauses[: i + 1]) - 700 for i in range(len(pauses))]
+    rows = [(1, i % 7 or None, t) for i, t in enumerate(ticks)] + [(2, None, 5), (2, 3, 16), (2, 3, 26)]
+    want = []
+    for who, page, tick in rows:
+        if not want or want[-1][0] != who or tick - want[-1][2] > 10:
+            want.append([who, tick, tick, 0, set()])
+        want[-1][2], want[-1][3] = tick, want[-1][3] + 1
+        want[-1][4] |= {page} - {None}
+    got = ops.activity_sessions(spark.createDataFrame(rows, "by_who long, what_page long, action_time long"), gap=10)
+    assert sorted(tuple(r) for r in got.collect()) == [(*w[:4], len(w[4])) for w in want]
+    assert got.columns == ["by_who", "session_start", "session_end", "actions", "distinct_pages"]

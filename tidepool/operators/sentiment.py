@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from tidepool.functions.arrays import let, shifted
 from tidepool.functions.parsing import decimal_value, score_value
-from tidepool.operators.skew import lookup_join, skew_split_join
+from tidepool.operators.skew import lookup_join
 from tidepool.operators.text import tokens_of
 
 # Words that flip the meaning of the words right after them.
@@ -149,7 +149,7 @@ def category_sentiment(labelled_reviews: DataFrame, books: DataFrame) -> DataFra
     """Per catalogue category: joined reviews, share labelled positive, mean score.
 
     Reviews are reduced to per-title partial sums before the join to the
-    catalogue; hot titles take the salted branch of the skew-aware join.
+    catalogue, so no title is hot in it.
     """
     score = score_value("score")
     per_title = (labelled_reviews.groupBy("title")
@@ -158,7 +158,7 @@ def category_sentiment(labelled_reviews: DataFrame, books: DataFrame) -> DataFra
                       F.sum((F.col("sentiment_label") == "positive").cast("long")).alias("pos"),
                       F.sum(score).alias("s_sum"), F.count(score).alias("s_cnt")))
     catalogue = books.select("title", F.col("categories").alias("category"))
-    joined = skew_split_join(per_title, catalogue, "title", "inner", dim_unique=False)
+    joined = per_title.join(catalogue, "title")
     return (joined.groupBy("category")
             .agg(F.sum("c").cast("bigint").alias("num_reviews"),
                  F.try_divide(F.sum("pos").cast("double"), F.sum("labelled")).alias("positive_share"),

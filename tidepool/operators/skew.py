@@ -39,8 +39,8 @@ def _as_list(keys: str | Sequence[str]) -> list[str]:
 
 
 def hot_keys(df: DataFrame, keys: str | Sequence[str],
-             min_share: float | None = None) -> DataFrame:
-    """Key values of ``df`` holding at least ``min_share`` of its rows.
+             min_share: float | None = None, with_share: bool = False) -> DataFrame:
+    """Key values of ``df`` holding at least ``min_share`` of its rows (and ``_share``, their part).
 
     At most ``floor(1 / min_share)`` rows, so the result is safe to broadcast.
     By default ``min_share`` follows :func:`default_hot_share`.
@@ -56,7 +56,8 @@ def hot_keys(df: DataFrame, keys: str | Sequence[str],
         not_null = not_null & F.col(k).isNotNull()
     counts = df.where(not_null).groupBy(*ks).agg(F.count("*").alias("_rows"))
     total = counts.select(F.sum("_rows")).scalar()
-    return counts.where(F.col("_rows") >= total * F.lit(min_share)).select(*ks)
+    return counts.where(F.col("_rows") >= total * F.lit(min_share)).select(
+        *ks, *([(F.col("_rows") / total).alias("_share")] if with_share else []))
 
 
 def _equi_join(left: DataFrame, right: DataFrame, keys: list[str], how: str,
@@ -77,7 +78,7 @@ def _equi_join(left: DataFrame, right: DataFrame, keys: list[str], how: str,
 
 def skew_split_join(big: DataFrame, dim: DataFrame, keys: str | Sequence[str],
                     how: str = "inner", min_share: float | None = None,
-                    dim_unique: bool = True, salts: int = 32,
+                    dim_unique: bool = True,
                     condition: Column | None = None) -> DataFrame:
     """Join a large, possibly skewed ``big`` to ``dim`` on equal ``keys``.
 
@@ -89,9 +90,9 @@ def skew_split_join(big: DataFrame, dim: DataFrame, keys: str | Sequence[str],
     * ``dim_unique`` (``dim`` has one row per key): the hot keys' dimension
       rows - at most ``1 / min_share`` of them - are broadcast and joined
       map-side, so the hot rows are never shuffled;
-    * otherwise the hot rows of ``big`` get a salt in ``0..salts-1`` and the
-      hot dimension rows are copied once per salt, so each hot key is spread
-      over ``salts`` tasks. The salt is a hash of the row and its input
+    * otherwise the hot rows of ``big`` get a salt and the hot dimension rows
+      are copied once per salt. A key has as many salts as it could fill half
+      shuffle partitions, so it spreads over more tasks the more rows it has. The salt is a hash of the row and its input
       partition, so a re-run task assigns the same salts.
 
     All other keys use a regular shuffle join, which AQE may still re-plan.
@@ -100,16 +101,19 @@ def skew_split_join(big: DataFrame, dim: DataFrame, keys: str | Sequence[str],
         raise ValueError(f"skew_split_join supports {_HOWS}")
     ks = _as_list(keys)
     hot = F.broadcast(hot_keys(big, ks, min_share))
-    big_hot = big.join(hot, ks, "left_semi")
     big_cold = big.join(hot, ks, "left_anti")
-    dim_hot = dim.join(hot, ks, "left_semi")
     if dim_unique:
-        hot_part = _equi_join(big_hot, F.broadcast(dim_hot), ks, how, condition)
+        dim_hot = dim.join(hot, ks, "left_semi")
+        hot_part = _equi_join(big.join(hot, ks, "left_semi"), F.broadcast(dim_hot), ks, how, condition)
     else:
+        halves = 2 * int(big.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        salts = F.broadcast(hot_keys(big, ks, min_share, with_share=True).select(
+            *ks, F.ceil(F.col("_share") * halves).alias("_salts")))
         salt = F.pmod(F.xxhash64(F.spark_partition_id(), *[F.col(c) for c in big.columns]),
-                      F.lit(salts))
-        salted_big = big_hot.withColumn("_salt", salt)
-        salted_dim = dim_hot.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
+                      F.col("_salts"))
+        salted_big = big.join(salts, ks).withColumn("_salt", salt).drop("_salts")
+        salted_dim = dim.join(salts, ks).withColumn(
+            "_salt", F.explode(F.sequence(F.lit(0).cast("long"), F.col("_salts") - 1))).drop("_salts")
         hot_part = _equi_join(salted_big, salted_dim, ks + ["_salt"], how, condition)
         hot_part = hot_part.drop("_salt")
     cold_part = _equi_join(big_cold, dim, ks, how, condition)

@@ -15,7 +15,7 @@ like the tables; tests compare the two.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidepool.operators.skew import skew_split_join
@@ -23,6 +23,7 @@ from tidepool.operators.skew import skew_split_join
 NOW = 1_000_000
 INACTIVE_GAP = 90
 LAPSED_GAP = 90 * 24
+SESSION_GAP = 90 * 24
 
 
 # ---------------------------------------------------------------- profiles only
@@ -254,52 +255,48 @@ WHERE 1000000 - a.t > 2160
 
 # ---------------------------------------------------------------- reciprocity
 
-def _regions(profiles: DataFrame, id_name: str, region_name: str) -> DataFrame:
-    return (profiles.where(F.col("region_code").isNotNull())
-            .select(F.col("id").alias(id_name), F.col("region_code").alias(region_name)))
+def mutual_counts(follows: DataFrame) -> DataFrame:
+    """``id_a, id_b, n_ab, n_ba``: rows each way per unordered pair, ``id_a <= id_b``.
+
+    One grouping brings both directions of a pair together, so reciprocity needs
+    no join of the pairs with themselves. It is keyed by the pair, so a
+    celebrity's edges spread over many tasks. A self-follow counts in ``n_ab``.
+    """
+    return (follows.where(F.col("id1").isNotNull() & F.col("id2").isNotNull())
+            .groupBy(F.least("id1", "id2").alias("id_a"), F.greatest("id1", "id2").alias("id_b"))
+            .agg(F.count_if(F.col("id1") <= F.col("id2")).alias("n_ab"),
+                 F.count_if(F.col("id1") > F.col("id2")).alias("n_ba")))
 
 
 def endpoint_attribute(pairs: DataFrame, profiles: DataFrame, column: str) -> DataFrame:
-    """``id1, id2, v1, v2``: a profile attribute of both ends, for pairs where both are set.
+    """Add ``v_a, v_b``, a profile attribute of both ends, to pairs where both are set.
 
     Each pair is split into its two endpoints, which are joined to the
-    profiles in one skew-aware join (a celebrity ``id2`` appears in many
-    pairs) and regrouped by pair. The regrouping is keyed by the pair
-    itself, so it has no hot key.
+    profiles in one skew-aware join (a celebrity appears in many pairs) and
+    regrouped by pair. The regrouping is keyed by the pair itself, so it has
+    no hot key.
     """
     values = (profiles.where(F.col(column).isNotNull())
               .select(F.col("id"), F.col(column).alias("v")))
-    ends = pairs.select("id1", "id2", F.explode(F.array(
-        F.struct(F.col("id1").alias("id"), F.lit(0).alias("role")),
-        F.struct(F.col("id2").alias("id"), F.lit(1).alias("role")))).alias("e")
-    ).select("id1", "id2", "e.id", "e.role")
+    ends = pairs.select("*", F.explode(F.array(
+        F.struct(F.col("id_a").alias("id"), F.lit(0).alias("role")),
+        F.struct(F.col("id_b").alias("id"), F.lit(1).alias("role")))).alias("e")
+    ).select(*pairs.columns, "e.id", "e.role")
     with_v = skew_split_join(ends, values, "id", "inner")
-    return (with_v.groupBy("id1", "id2")
-            .agg(F.max(F.when(F.col("role") == 0, F.col("v"))).alias("v1"),
-                 F.max(F.when(F.col("role") == 1, F.col("v"))).alias("v2"))
-            .where(F.col("v1").isNotNull() & F.col("v2").isNotNull()))
-
-
-def endpoint_regions(pairs: DataFrame, profiles: DataFrame) -> DataFrame:
-    """``id1, id2, r1, r2`` for pairs whose two ends both have a region."""
-    return (endpoint_attribute(pairs, profiles, "region_code")
-            .withColumnRenamed("v1", "r1").withColumnRenamed("v2", "r2"))
+    return (with_v.groupBy(*pairs.columns)
+            .agg(F.max(F.when(F.col("role") == 0, F.col("v"))).alias("v_a"),
+                 F.max(F.when(F.col("role") == 1, F.col("v"))).alias("v_b"))
+            .where(F.col("v_a").isNotNull() & F.col("v_b").isNotNull()))
 
 
 def same_region_unreciprocated_edges(profiles: DataFrame, follows: DataFrame) -> DataFrame:
-    """Distinct edges ``(id1, id2)`` within one region that have no reverse edge.
-
-    Plan: distinct non-self pairs (partial aggregate) -> regions of both ends
-    -> keep same-region pairs -> anti join on the swapped pair. The reverse
-    of a same-region edge is itself same-region, so the anti join only needs
-    those pairs.
-    """
-    pairs = (follows.where(F.col("id1") != F.col("id2"))
-             .select("id1", "id2").distinct())
-    same = (endpoint_regions(pairs, profiles)
-            .where(F.col("r1") == F.col("r2")).select("id1", "id2"))
-    reverse = same.select(F.col("id2").alias("id1"), F.col("id1").alias("id2"))
-    return same.join(reverse, ["id1", "id2"], "left_anti")
+    """Distinct edges ``(id1, id2)`` within one region that have no reverse edge."""
+    one_way = (mutual_counts(follows.where(F.col("id1") != F.col("id2")))
+               .where((F.col("n_ab") == 0) | (F.col("n_ba") == 0)))
+    forward = F.col("n_ab") > 0
+    return (endpoint_attribute(one_way, profiles, "region_code").where(F.col("v_a") == F.col("v_b"))
+            .select(F.when(forward, F.col("id_a")).otherwise(F.col("id_b")).alias("id1"),
+                    F.when(forward, F.col("id_b")).otherwise(F.col("id_a")).alias("id2")))
 
 
 def unreciprocated_sources(profiles: DataFrame, follows: DataFrame) -> DataFrame:
@@ -335,23 +332,10 @@ SELECT id, nickname FROM profiles WHERE id IN (SELECT id2 FROM q)
 """
 
 
-def pair_counts(follows: DataFrame) -> DataFrame:
-    """Rows per ordered pair: ``id1, id2, c``."""
-    return follows.groupBy("id1", "id2").agg(F.count("*").alias("c"))
-
-
 def reciprocal_pairs(follows: DataFrame) -> DataFrame:
-    """Unordered pairs a < b that follow each other, with the row count each way.
-
-    Both sides are keyed by the pair itself, so a celebrity's many edges
-    spread over many join keys and no task receives a hot key.
-    """
-    pc = pair_counts(follows.where(F.col("id1") != F.col("id2")))
-    ab = pc.where(F.col("id1") < F.col("id2")).select(
-        F.col("id1").alias("id_a"), F.col("id2").alias("id_b"), F.col("c").alias("n_ab"))
-    ba = pc.where(F.col("id1") > F.col("id2")).select(
-        F.col("id2").alias("id_a"), F.col("id1").alias("id_b"), F.col("c").alias("n_ba"))
-    return ab.join(ba, ["id_a", "id_b"], "inner").select("id_a", "id_b", "n_ab", "n_ba")
+    """Unordered pairs a < b that follow each other, with the row count each way."""
+    return mutual_counts(follows).where(
+        (F.col("id_a") < F.col("id_b")) & (F.col("n_ab") > 0) & (F.col("n_ba") > 0))
 
 
 RECIPROCAL_PAIRS_SQL = """
@@ -362,23 +346,26 @@ WHERE a.id1 < a.id2
 """
 
 
-def region_follow_matrix(profiles: DataFrame, follows: DataFrame) -> DataFrame:
-    """Edges by (follower region, followed region), and how many are reciprocated.
+def follow_matrix(profiles: DataFrame, follows: DataFrame, column: str,
+                  source: str, target: str) -> DataFrame:
+    """Edges by a profile attribute of both ends, and how many are reciprocated.
 
-    Rows are first collapsed to ordered pairs with a multiplicity, a pair is
-    flagged when its swapped pair occurs, and only then are regions attached.
+    A self-follow is its own reverse, so it counts as reciprocated.
     """
-    pc = pair_counts(follows)
-    reverse = pc.select(F.col("id2").alias("id1"), F.col("id1").alias("id2"),
-                        F.lit(True).alias("has_reverse"))
-    flagged = pc.join(reverse, ["id1", "id2"], "left")
-    regions = endpoint_regions(flagged.select("id1", "id2"), profiles)
-    with_r = flagged.join(regions, ["id1", "id2"], "inner")
-    return (with_r.groupBy(F.col("r1").alias("source_region"),
-                           F.col("r2").alias("target_region"))
-            .agg(F.sum("c").cast("bigint").alias("n"),
-                 F.sum(F.when(F.col("has_reverse"), F.col("c")).otherwise(F.lit(0)))
-                 .cast("bigint").alias("reciprocated")))
+    pairs = endpoint_attribute(mutual_counts(follows), profiles, column)
+    edges = pairs.select(F.explode(F.array(
+        F.struct(F.col("v_a").alias(source), F.col("v_b").alias(target), F.col("n_ab").alias("n"),
+                 ((F.col("n_ba") > 0) | (F.col("id_a") == F.col("id_b"))).alias("mutual")),
+        F.struct(F.col("v_b").alias(source), F.col("v_a").alias(target), F.col("n_ba").alias("n"),
+                 (F.col("n_ab") > 0).alias("mutual")))).alias("e")).select("e.*").where(F.col("n") > 0)
+    return (edges.groupBy(source, target)
+            .agg(F.sum("n").alias("n"),
+                 F.sum(F.when(F.col("mutual"), F.col("n")).otherwise(F.lit(0))).alias("reciprocated")))
+
+
+def region_follow_matrix(profiles: DataFrame, follows: DataFrame) -> DataFrame:
+    """Edges by (follower region, followed region), and how many are reciprocated."""
+    return follow_matrix(profiles, follows, "region_code", "source_region", "target_region")
 
 
 REGION_FOLLOW_MATRIX_SQL = """
@@ -543,18 +530,9 @@ def hobby_follow_matrix(profiles: DataFrame, follows: DataFrame) -> DataFrame:
     """Follow edges by (follower hobby, followed hobby), with reciprocated edges.
 
     Hobbies compare exactly as stored; edges with a missing profile or hobby
-    at either end are left out. Same plan as :func:`region_follow_matrix`.
+    at either end are left out.
     """
-    pc = pair_counts(follows)
-    reverse = pc.select(F.col("id2").alias("id1"), F.col("id1").alias("id2"),
-                        F.lit(True).alias("has_reverse"))
-    flagged = pc.join(reverse, ["id1", "id2"], "left")
-    hobbies = endpoint_attribute(flagged.select("id1", "id2"), profiles, "hobby")
-    with_h = flagged.join(hobbies, ["id1", "id2"], "inner")
-    return (with_h.groupBy(F.col("v1").alias("source_hobby"), F.col("v2").alias("target_hobby"))
-            .agg(F.sum("c").cast("bigint").alias("n"),
-                 F.sum(F.when(F.col("has_reverse"), F.col("c")).otherwise(F.lit(0)))
-                 .cast("bigint").alias("reciprocated")))
+    return follow_matrix(profiles, follows, "hobby", "source_hobby", "target_hobby")
 
 
 HOBBY_FOLLOW_MATRIX_SQL = """
@@ -568,3 +546,44 @@ FROM fl JOIN profiles a ON a.id = fl.id1 JOIN profiles b ON b.id = fl.id2
 WHERE a.hobby IS NOT NULL AND b.hobby IS NOT NULL
 GROUP BY a.hobby, b.hobby
 """
+
+
+# ---------------------------------------------------------------- sessions
+
+def activity_sessions(activity: DataFrame, gap: int = SESSION_GAP) -> DataFrame:
+    """Sessions per actor; a pause of more than ``gap`` ticks starts a new one.
+
+    Sessions depend on the distinct ticks of an actor only, and these are sorted
+    within spans of time, so a very active actor is spread over many tasks. What
+    a span needs from earlier ones, the last tick and the session still open,
+    comes from one row per actor and span.
+    """
+    key = ["by_who", "span"]
+    within = Window.partitionBy(*key).orderBy("action_time")
+    across = Window.partitionBy("by_who").orderBy("span")
+    ticks = (activity.select("by_who", "action_time").distinct()
+             .withColumn("span", F.floor(F.col("action_time") / F.lit(32 * gap))))
+    before = (ticks.groupBy(*key).agg(F.max("action_time").alias("last"))
+              .select(*key, F.lag("last").over(across).alias("before")))
+    pause = F.col("action_time") - F.coalesce(F.lag("action_time").over(within), "before")
+    starts = ticks.join(before, key).withColumn(
+        "start", F.when(pause.isNull() | (pause > gap), F.col("action_time")))
+    still_open = (starts.groupBy(*key).agg(F.max("start").alias("latest"))
+                  .select(*key, F.max("latest").over(across.rowsBetween(Window.unboundedPreceding, -1))
+                          .alias("open")))
+    placed = starts.join(still_open, key).select(
+        "by_who", "action_time", F.coalesce(F.max("start").over(within), "open").alias("session_start"))
+    rows = activity.groupBy("by_who", "action_time", "what_page").agg(F.count("*").alias("n"))
+    return (rows.join(placed, ["by_who", "action_time"]).groupBy("by_who", "session_start")
+            .agg(F.max("action_time").alias("session_end"), F.sum("n").alias("actions"),
+                 F.countDistinct("what_page").alias("distinct_pages")))
+
+
+ACTIVITY_SESSIONS_SQL = """
+WITH f AS (SELECT *, CASE WHEN action_time - lag(action_time) OVER w <= 2160 THEN 0 ELSE 1 END AS opens
+           FROM activity WINDOW w AS (PARTITION BY by_who ORDER BY action_time)),
+s AS (SELECT *, sum(opens) OVER (PARTITION BY by_who ORDER BY action_time) AS session FROM f)
+SELECT by_who, min(action_time) AS session_start, max(action_time) AS session_end,
+       count(*) AS actions, count(DISTINCT what_page) AS distinct_pages
+FROM s GROUP BY by_who, session
+"""

@@ -23,6 +23,7 @@ from pyspark.sql import Window
 from tidepool.functions.arrays import let, shifted
 from tidepool.operators.skew import lookup_join
 from tidepool.operators.text import tokens_of
+from tidepool.session import ensure_checkpoint_dir
 
 MAX_MODEL_ROWS = 2_000_000
 # Row limit for broadcasting the gazetteer (and its first words) to every task.
@@ -74,7 +75,11 @@ def _most_frequent(df: DataFrame, key: str, tag: str, out: str) -> DataFrame:
 
 def train_lookup_tagger(tagged: DataFrame, tag_col: str,
                         token_col: str = "token") -> LookupTagger:
-    """Learn the three tag tables and the default tag from ``tagged`` tokens."""
+    """Learn the three tag tables and the default tag from ``tagged`` tokens.
+
+    The tables are checkpointed, as every lookup reads them again.
+    """
+    ensure_checkpoint_dir(tagged.sparkSession)
     base = tagged.select(F.col(token_col).alias("token"), F.col(tag_col).alias("tag"))
     by_token = _most_frequent(base, "token", "tag", "t_token")
     by_lower = _most_frequent(base.withColumn("lower", F.lower("token")), "lower", "tag",
@@ -83,7 +88,7 @@ def train_lookup_tagger(tagged: DataFrame, tag_col: str,
                               "tag", "t_shape")
     default = (base.groupBy("tag").agg(F.count("*").alias("n"))
                .orderBy(F.col("n").desc(), F.col("tag").asc()).first()["tag"])
-    return LookupTagger(by_token, by_lower, by_shape, default)
+    return LookupTagger(by_token.checkpoint(), by_lower.checkpoint(), by_shape.checkpoint(), default)
 
 
 def apply_lookup(tokens: DataFrame, model: LookupTagger, token_col: str = "token",
@@ -209,63 +214,27 @@ def tag_entities_gazetteer(docs: DataFrame, gazetteer: DataFrame,
 
 # ---------------------------------------------------------------- chunks
 
-CHUNK_TYPE = "struct<start_pos:int,end_pos:int,type:string,entity:string>"
-
-
-def chunk_flags(tagged: Column) -> Column:
-    """Mark each of a sorted array of non-O ``(pos, token, iob)`` structs as
-    continuing the previous chunk or not.
-
-    A chunk starts at B-X, or at I-X whose previous position (pos - 1) is
-    not tagged B-X or I-X, and continues over directly following I-X.
-    """
-    def is_cont(s: Column, j: Column) -> Column:
-        prev = F.when(j > 0, F.element_at(tagged, F.greatest(j, F.lit(1))))
-        typ = F.substring(s["iob"], 3, F.length(s["iob"]))
-        return F.coalesce(
-            s["iob"].startswith("I-") & (prev["pos"] == s["pos"] - 1)
-            & (F.substring(prev["iob"], 3, F.length(prev["iob"])) == typ)
-            & (prev["iob"].startswith("B-") | prev["iob"].startswith("I-")), F.lit(False))
-
-    return F.transform(tagged, lambda s, j: F.struct(s.alias("s"), is_cont(s, j).alias("cont")))
-
-
-def chunks_of(flags: Column) -> Column:
-    """Chunks ``(start_pos, end_pos, type, entity)`` from :func:`chunk_flags` output
-    (a lambda variable, as it is read inside lambdas)."""
-    n = F.size(flags)
-
-    def chunk(f: Column, j: Column) -> Column:
-        rest = F.transform(F.slice(flags, j + 2, F.greatest(n - j - 1, F.lit(0))),
-                           lambda g: g["cont"])
-        length = F.array_position(F.concat(rest, F.array(F.lit(False))), F.lit(False)).cast("int")
-        members = F.slice(flags, j + 1, length)
-        return F.struct(f["s"]["pos"].alias("start_pos"),
-                        (f["s"]["pos"] + length - 1).alias("end_pos"),
-                        F.substring(f["s"]["iob"], 3, F.length(f["s"]["iob"])).alias("type"),
-                        F.array_join(F.transform(members, lambda g: g["s"]["token"]), " ")
-                        .alias("entity"),
-                        f["cont"].alias("_cont"))
-
-    starts = F.filter(F.transform(flags, chunk), lambda c: ~c["_cont"])
-    return F.transform(starts, lambda c: F.struct(c["start_pos"], c["end_pos"], c["type"],
-                                                  c["entity"]))
-
-
 def entity_chunks(tagged: DataFrame) -> DataFrame:
     """``doc_id, start_pos, end_pos, type, entity`` from token tags.
 
-    Only non-O tokens are regrouped per document (a much smaller shuffle
-    than the tagged text); adjacency is checked on positions.
+    A chunk starts at B-X, or at I-X whose previous position is not tagged B-X
+    or I-X, and continues over directly following I-X. Only tagged tokens are
+    shuffled, once, by document; chunks are numbered by a running count of starts.
     """
-    per_doc = (tagged.where(F.col("iob").isNotNull() & (F.col("iob") != "O"))
-               .groupBy("doc_id")
-               .agg(F.sort_array(F.collect_list(F.struct(
-                   F.col("pos").cast("int").alias("pos"), "token", "iob"))).alias("ents")))
-    found = per_doc.select(
-        "doc_id", let(F.col("ents"), lambda ents: let(chunk_flags(ents), chunks_of)).alias("_c"))
-    return (found.select("doc_id", F.explode("_c").alias("c"))
-            .select("doc_id", "c.start_pos", "c.end_pos", "c.type", "c.entity"))
+    in_order = Window.partitionBy("doc_id").orderBy("pos")
+    kind = F.expr("substring(iob, 3)")
+    before = F.lag(F.struct("pos", "iob", kind.alias("type"))).over(in_order)
+    continues = F.col("iob").startswith("I-") & (before["pos"] == F.col("pos") - 1) \
+        & (before["type"] == kind) & before["iob"].rlike("^[BI]-")
+    starts = F.when(F.coalesce(continues, F.lit(False)), 0).otherwise(1)
+    numbered = (tagged.where(F.col("iob").isNotNull() & (F.col("iob") != "O"))
+                .select("doc_id", F.col("pos").cast("int").alias("pos"), "token", "iob")
+                .select("*", kind.alias("type"), starts.alias("starts"))
+                .withColumn("chunk", F.sum("starts").over(in_order)))
+    words = F.transform(F.sort_array(F.collect_list(F.struct("pos", "token"))), lambda t: t["token"])
+    return (numbered.groupBy("doc_id", "chunk")
+            .agg(F.min("pos").alias("start_pos"), F.max("pos").alias("end_pos"),
+                 F.max("type").alias("type"), F.array_join(words, " ").alias("entity")).drop("chunk"))
 
 
 def frequent_entities(chunks: DataFrame, k: int = 20) -> DataFrame:

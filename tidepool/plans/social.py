@@ -60,6 +60,10 @@ def lapsed_users(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.lapsed_users(_t(spark, data_dir, "profiles"), _t(spark, data_dir, "activity"))
 
 
+def activity_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ops.activity_sessions(_t(spark, data_dir, "activity"))
+
+
 def unreciprocated_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.unreciprocated_sources(_t(spark, data_dir, "profiles"),
                                       _t(spark, data_dir, "follows"))
