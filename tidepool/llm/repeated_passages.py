@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidepool.llm.batches import slices
-from tidepool.llm.words import mix, run_hashes, word_hashes
+from tidepool.llm.words import run_hashes, word_hashes
 from tidepool.sources.tables import read_table
 
 WINDOW = 20
@@ -61,7 +61,7 @@ class Windows:
 
 
 def apart(keys: np.ndarray, ids: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Give all but the first place of each key in this group of rows a key of its own.
+    """Give all but the first place of each key in this group of rows its doc_id as key.
 
     Rows come by ascending id. Returns the keys, which places follow an equal one
     (``again``) and which are known to occur more than once. So a passage that fills
@@ -74,8 +74,7 @@ def apart(keys: np.ndarray, ids: np.ndarray, at: np.ndarray) -> tuple[np.ndarray
     again[order] = (ids[order] != ids[first]) | (at[order] != at[first])
     several = again.copy()
     several[first[again[order]]] = True
-    own = mix(mix(ids.astype(np.uint64)) + at.astype(np.uint64))
-    return np.where(again, own, keys), again, several
+    return np.where(again, ids.astype(np.uint64), keys), again, several
 
 
 def _by_id(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
