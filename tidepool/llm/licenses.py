@@ -53,8 +53,9 @@ RULES = [
 ]
 # A sentence ends at a full stop, semicolon or colon before a blank, at a blank
 # line, and after "restriction" or "implied", where the licences go on with lists.
-# Single line ends are ordinary blanks, as notices are wrapped.
-SENTENCE_END = r"[.;:]+(?=\s|$)|\n\s*\n|(?<=(?i:restriction|implied)),"
+# Single line ends are ordinary blanks, as notices are wrapped. Lines that hold only
+# comment marks count as blank.
+SENTENCE_END = r"[.;:]+(?=\s|$)|\n[^\p{L}\p{N}\n]*\n|(?<=(?i:restriction|implied)),"
 
 
 def normalised(sentence: Column) -> Column:
@@ -63,7 +64,9 @@ def normalised(sentence: Column) -> Column:
 
 
 def _known() -> dict[str, int]:
-    return {re.sub(r"[^a-z0-9]+", " ", text.lower()).strip(): number for number, text in SENTENCES.items()}
+    """Numbers by normalised sentence; one with a colon or semicolon inside goes by its longest part."""
+    parts = {number: max(re.split(r"[.;:]+(?=\s|$)", text), key=len) for number, text in SENTENCES.items()}
+    return {re.sub(r"[^a-z0-9]+", " ", text.lower()).strip(): number for number, text in parts.items()}
 
 
 def find_licenses(docs: DataFrame, text_col: str = "text") -> DataFrame:
