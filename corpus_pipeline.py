@@ -26,6 +26,9 @@ from tidepool.llm.near_duplicates import near_duplicates
 from tidepool.llm.secrets import find_secrets, mask_secrets
 from tidepool.sources.tables import read_table
 
+# Words in a row by which near duplicates are compared.
+SHINGLE = 5
+
 
 def keep_known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents whose language cannot be told; ``lang`` of the others stays as it is."""
@@ -35,7 +38,7 @@ def keep_known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each group of near duplicates."""
-    kept = near_duplicates(docs).where("kept").select("doc_id").distinct()
+    kept = near_duplicates(docs, SHINGLE).where("kept").select("doc_id").distinct()
     return docs.join(kept, "doc_id", "left_semi").select(*docs.columns)
 
 

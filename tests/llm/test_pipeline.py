@@ -33,3 +33,12 @@ def test_stages(spark, tmp_path):
     assert {r.text for r in docs.where("doc_id < 20").collect()} == set(clean)
     result = corpus_pipeline.run(spark, str(tmp_path))
     assert result.where("n_tokens > 0 and length(token_ids) = 4 * n_tokens").count() == 9
+
+
+def test_scattered_edits_are_no_duplicates(spark, tmp_path):
+    words = [f"word{i}" for i in range(200)]
+    edited = [f"other{i}" if i % 40 == 20 else w for i, w in enumerate(words)]
+    docs = spark.createDataFrame([(1, " ".join(words)), (2, " ".join(edited)), (3, " ".join(words))],
+                                 "doc_id long, text string")
+    left = corpus_pipeline.drop_near_duplicates(spark, docs, str(tmp_path))
+    assert {r.doc_id for r in left.collect()} == {1, 2}

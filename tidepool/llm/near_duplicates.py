@@ -1,6 +1,6 @@
 """Groups of near-duplicate documents by MinHash and a multi-index Hamming join.
 
-A document is the set of its four-word shingles. Its signature has 32 MinHash
+A document is the set of its shingles, of four words unless set otherwise. Its signature has 32 MinHash
 values, of which two documents share about as large a part as of their shingles.
 Signatures are cut into eight chunks of four values. If two signatures differ in
 at most 15 values, some chunk differs in at most one, so both documents share one
@@ -201,15 +201,15 @@ def _open_entries(entries: DataFrame, links: DataFrame) -> DataFrame:
     return grouped.join(several, "key")
 
 
-def near_duplicates(docs: DataFrame) -> DataFrame:
-    """Group documents that share 80 % of their shingles, directly or through others.
+def near_duplicates(docs: DataFrame, shingle: int = SHINGLE) -> DataFrame:
+    """Group documents that share 80 % of their shingles of ``shingle`` words, directly or through others.
 
     Takes (doc_id, text); rows with a null id are left out, and rows that share an
     id should share their text. Returns doc_id, n_shingles, component_id (the
     smallest doc_id of the group) and kept (true for that document). A document
     without words is linked with nothing.
     """
-    signed = stored(sign_documents(docs), "signed")
+    signed = stored(sign_documents(docs, shingle), "signed")
     same_set = ["set_1", "set_2", "n_shingles"]
     distinct = stored(signed.where("n_shingles > 0").groupBy(*same_set).agg(
         F.min("doc_id").alias("doc_id"), F.min_by("signature", "doc_id").alias("signature")), "distinct_sets")
@@ -226,18 +226,18 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     signatures = distinct.select("doc_id", "n_shingles", "signature")
     pairs = entries.join(centers, "key").where("doc_id != center") \
         .select(F.least("doc_id", "center").alias("a"), F.greatest("doc_id", "center").alias("b")).distinct()
-    links = stored(confirm(stored(within_distance(pairs, signatures), "pairs"), docs), "confirmed")
+    links = stored(confirm(stored(within_distance(pairs, signatures), "pairs"), docs, shingle=shingle), "confirmed")
 
     # Keys whose documents are not all in one group yet: those outside the center's
     # group are compared with every document of another group.
     rest = stored(_open_entries(entries, links).join(centers, "key")
                   .join(signatures, "doc_id"), "open_keys")
     texts = _texts_of(rest.select("doc_id"), docs)
-    own = own_shingles(texts)
+    own = own_shingles(texts, shingle)
     # What a document has to itself cannot be more than a fifth of a similar pair.
     rest = stored(rest.join(own, "doc_id", "left").fillna(0, ["own"])
                   .where("100 * (n_shingles - own) >= 80 * n_shingles or doc_id = center")
-                  .join(shingle_profiles(texts), "doc_id"), "open_keys")
+                  .join(shingle_profiles(texts, shingle), "doc_id"), "open_keys")
     # Pairs with a center are settled; of two documents outside its group the smaller id looks for the other.
     center_group = rest.where("doc_id = center").select("key", F.col("component").alias("main"))
     rest = rest.join(center_group, "key").where("doc_id != center").withColumn("outside", F.expr("component != main"))
@@ -246,7 +246,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
                   & (~F.col("y.outside") | (F.col("x.doc_id") < F.col("y.doc_id")))
                   & _possible("x", "y") & _first_match("x", "y") & _overlapping("x", "y")) \
         .select(F.least("x.doc_id", "y.doc_id").alias("a"), F.greatest("x.doc_id", "y.doc_id").alias("b"))
-    links = links.unionByName(confirm(stored(more, "pairs"), docs))
+    links = links.unionByName(confirm(stored(more, "pairs"), docs, shingle=shingle))
 
     groups = distinct.join(components(links).withColumnRenamed("node", "doc_id"), "doc_id", "left") \
         .select(*same_set, F.coalesce("component", "doc_id").alias("component_id"))
