@@ -42,3 +42,11 @@ def test_scattered_edits_are_no_duplicates(spark, tmp_path):
                                  "doc_id long, text string")
     left = corpus_pipeline.drop_near_duplicates(spark, docs, str(tmp_path))
     assert {r.doc_id for r in left.collect()} == {1, 2}
+
+
+def test_rows_without_or_with_repeated_id(spark, tmp_path):
+    docs = spark.createDataFrame([(None, "no id at all here"), (1, "the same row twice over"),
+                                  (1, "the same row twice over"), (2, "one more text of its own")],
+                                 "doc_id long, text string")
+    left = corpus_pipeline.drop_near_duplicates(spark, docs, str(tmp_path)).collect()
+    assert sorted(r.doc_id or 0 for r in left) == [0, 1, 2]
