@@ -33,6 +33,9 @@ SHINGLE = 5
 def keep_known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents whose language cannot be told; ``lang`` of the others stays as it is."""
     trees = fit_languages(docs)
+    if not trees.languages:
+        # Without any labelled document, only texts without a letter are known to have no language.
+        return docs.where(F.col("text").rlike(r"\p{L}"))
     return predict_language(docs, trees).where(F.col("lang_pred") != UNDETERMINED).select(*docs.columns)
 
 

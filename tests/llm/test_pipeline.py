@@ -50,3 +50,9 @@ def test_rows_without_or_with_repeated_id(spark, tmp_path):
                                  "doc_id long, text string")
     left = corpus_pipeline.drop_near_duplicates(spark, docs, str(tmp_path)).collect()
     assert sorted(r.doc_id or 0 for r in left) == [0, 1, 2]
+
+
+def test_corpus_without_labels_stays(spark, tmp_path):
+    docs = spark.createDataFrame([(1, "some text", None), (2, "12 !", None), (3, None, None), (4, "\u00e9", None)],
+                                 "doc_id long, text string, lang string")
+    assert {r.doc_id for r in corpus_pipeline.keep_known_language(spark, docs, str(tmp_path)).collect()} == {1, 4}
