@@ -45,14 +45,16 @@ def _sums(values: np.ndarray) -> np.ndarray:
     return out
 
 
-def word_hashes(texts: pa.Array, lower: bool = False) -> tuple[np.ndarray, np.ndarray]:
+def word_hashes(texts: pa.Array, lower: bool = False,
+                of_words: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
     """Hash of every word, and the number of words before each text (and in all).
 
-    Words are runs without blank, tab or line ends. With ``lower``, A-Z count as a-z.
+    Words are runs without blank, tab or line ends, or, with ``of_words``, of the bytes
+    that it marks among all 256. With ``lower``, A-Z count as a-z.
     """
     data, at = utf8(texts)
     inside = np.zeros(len(data) + 2, bool)
-    inside[1:-1] = (data != 32) & (data - np.uint8(9) > 4)
+    inside[1:-1] = (data != 32) & (data - np.uint8(9) > 4) if of_words is None else of_words[data]
     begins, ends = inside[1:-1] & ~inside[:-2], inside[1:-1] & ~inside[2:]
     first = at[:-1][at[:-1] < len(data)]
     begins[first] = inside[first + 1]
