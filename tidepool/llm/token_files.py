@@ -12,6 +12,7 @@ what lies before it.
 from __future__ import annotations
 
 import os
+import re
 from array import array
 from collections.abc import Iterator
 
@@ -23,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tidepool.llm.batches import slices
-from tidepool.llm.bpe import WORDS_KEPT, load_spec
+from tidepool.llm.bpe import WORDS_KEPT, _byte_symbols, load_spec
 from tidepool.session import fresh_work_path
 from tidepool.sources.tables import read_table
 
@@ -37,7 +38,6 @@ BLOCK = T.StructType([
     T.StructField("rules", T.BinaryType()), T.StructField("expands_to", T.BinaryType()),
     T.StructField("sequence", T.BinaryType())])
 SLOT_BITS = 18
-SLOTS = 1 << SLOT_BITS
 
 
 class Grammar:
@@ -47,54 +47,73 @@ class Grammar:
         self.n_plain, self.rules, self.expands_to, self.sequence = n_plain, rules, expands_to, sequence
 
     @classmethod
-    def build(cls, ids: np.ndarray, passes: int = 3, min_uses: int = 8) -> Grammar:
-        """Replace pairs that occur ``min_uses`` times or more, at most ``passes`` times over."""
+    def build(cls, ids: np.ndarray, min_uses: int = 8) -> Grammar:
+        """Replace pairs until none occurs ``min_uses`` times.
+
+        Every turn replaces many frequent pairs at once. A pair's count can only change
+        where a symbol was replaced, so later turns only look at those places and at
+        pairs that had to wait.
+        """
         sequence = ids.astype(np.int32)
         n_plain = top = int(sequence.max(initial=-1)) + 1
-        rules, lengths = [np.zeros((0, 2), np.int32)], [np.ones(n_plain, np.int32)]
-        for turn in range(passes):
-            if len(sequence) < 2 * min_uses:
-                break
-            left, right = sequence[:-1], sequence[1:]
-            # Each slot stands for the pair that was written to it last, and only
-            # exact matches of that pair are replaced. Slots differ from pass to
-            # pass, so a pair that shared one gets its turn later.
-            slot = (left * np.int32(-1640531535) + right * np.int32(2 * turn - 2048144777)) \
-                .view(np.uint32) >> np.uint32(32 - SLOT_BITS)
-            pair_at = np.zeros(SLOTS, np.int32)
-            pair_at[slot] = np.arange(len(slot), dtype=np.int32)
-            often = np.bincount(slot, minlength=SLOTS) >= min_uses
-            hits = np.flatnonzero(often[slot])
-            shown = pair_at[slot[hits]]
-            hits = hits[(left[hits] == left[shown]) & (right[hits] == right[shown])]
-            hits = cls._apart(hits)
-            uses = np.bincount(slot[hits], minlength=SLOTS)
-            hits = hits[uses[slot[hits]] >= min_uses]
+        rules, lengths = [np.zeros((0, 2), np.int32)], np.ones(n_plain, np.int32)
+        open_, turn = np.arange(len(sequence) - 1), -1
+        pair_at, name = np.zeros((2, 1 << SLOT_BITS), np.int32)
+        while len(open_) >= min_uses:
+            # A slot stands for the pair that was written to it last. Others that share it
+            # wait for the next turn, which deals the pairs to slots anew.
+            turn += 2
+            one, other = (np.int32(factor * turn & 0x7FFFFFFF) for factor in (0x9E3779B1, 0x85EBCA6B))
+            left, right = sequence[open_], sequence[open_ + 1]
+            bits = min(SLOT_BITS, len(open_).bit_length() + 1)
+            slot = ((left * one + right * other).view(np.uint32) >> np.uint32(32 - bits)).astype(np.intp)
+            often = np.flatnonzero((np.bincount(slot) >= min_uses)[slot])
+            hits, slot, left, right = open_[often], slot[often], left[often], right[often]
             if not len(hits):
                 break
-            used = np.unique(slot[hits])
-            name = np.zeros(SLOTS, np.int32)
-            name[used] = top + np.arange(len(used), dtype=np.int32)
-            found = np.stack([left[pair_at[used]], right[pair_at[used]]], 1)
-            known = np.concatenate(lengths)
+            pair_at[slot] = hits
+            shown = pair_at[slot]
+            counted = (left == sequence[shown]) & (right == sequence[shown + 1])
+            others = ~counted
+            if (same := left == right).any():
+                counted &= cls._apart(hits, same)
+            count = np.bincount(slot[counted], minlength=1 << bits)
+            # Where frequent pairs overlap, the more frequent one goes first.
+            rank = np.where(counted & (count[slot] >= min_uses), count[slot] << bits | slot, 0)
+            follows = np.diff(hits) == 1
+            first = rank > 0
+            first[1:] &= ~follows | (rank[1:] > rank[:-1])
+            first[:-1] &= ~follows | (rank[:-1] > rank[1:])
+            uses = np.bincount(slot[first], minlength=1 << bits)
+            first &= (uses >= min_uses)[slot]
+            chosen, waiting = hits[first], hits[~first & (others | (count[slot] >= min_uses))]
+            used = np.flatnonzero(uses >= min_uses)
+            name[used] = top + np.arange(len(used))
+            found = np.stack([sequence[pair_at[used]], sequence[pair_at[used] + 1]], 1)
             rules.append(found)
-            lengths.append(known[found[:, 0]] + known[found[:, 1]])
+            lengths = np.concatenate([lengths, lengths[found[:, 0]] + lengths[found[:, 1]]])
+            sequence[chosen] = name[slot[first]]
             top += len(used)
-            sequence = sequence.copy()
-            sequence[hits] = name[slot[hits]]
-            keep = np.ones(len(sequence), bool)
-            keep[hits + 1] = False
-            sequence = sequence[keep]
-        return cls(n_plain, np.concatenate(rules), np.concatenate(lengths)[n_plain:], sequence)
+            kept = np.ones(len(sequence), bool)
+            kept[chosen + 1] = False
+            sequence = sequence[kept]
+            # Where the replaced and the waiting places are now.
+            chosen_at = chosen - np.arange(len(chosen))
+            waiting = waiting[kept[waiting]]
+            waiting_at = waiting - np.searchsorted(chosen, waiting)
+            touched = np.zeros(len(sequence) + 1, bool)
+            touched[chosen_at] = touched[chosen_at - 1] = touched[waiting_at] = True
+            open_ = np.flatnonzero(touched[:max(0, len(sequence) - 1)])
+        return cls(n_plain, np.concatenate(rules), lengths[n_plain:], sequence)
 
     @staticmethod
-    def _apart(hits: np.ndarray) -> np.ndarray:
-        """Every other place of each run of neighbouring places, so that no two pairs overlap."""
-        order = np.arange(len(hits))
-        starts = np.ones(len(hits), bool)
-        starts[1:] = np.diff(hits) > 1
+    def _apart(places: np.ndarray, same: np.ndarray) -> np.ndarray:
+        """All places but every other one within a row of the same symbol, where pairs overlap."""
+        order = np.arange(len(places))
+        starts = np.ones(len(places), bool)
+        starts[1:] = (np.diff(places) > 1) | ~same[1:] | ~same[:-1]
         since = order - np.maximum.accumulate(np.where(starts, order, 0))
-        return hits[since % 2 == 0]
+        return since % 2 == 0
 
     def _expand(self, symbols: np.ndarray) -> np.ndarray:
         while len(rest := np.flatnonzero(symbols >= self.n_plain)):
@@ -117,59 +136,63 @@ class Grammar:
         return self._expand(self.sequence[a:b])[skipped: skipped + stop - start]
 
 
-class LibraryEncoder:
-    """The tokenizers library behind a table of pieces it has already encoded.
+# Characters of the longest piece that the table of pieces keeps.
+LONGEST_KEPT = 64
+# Marks that form a piece of their own after a word.
+MARKS = "!\"#$%&()*+,-./:;<=>?@[\\]^_`{|}~"
+# Latin letters whose lower case is one letter each.
+LATIN_WORD = re.compile("[A-Za-z\u00C0-\u00D6\u00D8-\u00F6\u00F8-\u012F\u0132-\u024F]+").fullmatch
+
+
+class LibraryEncoder(dict):
+    """Packed 32-bit ids of pieces of text, from the tokenizers library.
 
-    No token reaches across a blank, so a text's ids are those of its pieces.
+    No token reaches across a blank, so a text's ids are those of its pieces. A piece
+    that is a plain word, or one with marks after it, goes straight to the library's
+    model, in the form that the library's own preparation would give it; all other
+    pieces take the whole way. Pieces that were seen before are looked up.
     """
 
     def __init__(self, spec: str):
+        super().__init__()
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
         self.library = Tokenizer.from_str(spec)
         self.library.no_truncation()
         self.library.no_padding()
-        suffix = self.library.model.end_of_word_suffix
-        vocab = self.library.get_vocab()
-        self.ends_word = np.zeros(max(vocab.values()) + 1, bool)
-        self.ends_word[[i for s, i in vocab.items() if s.endswith(suffix)]] = True
-        self.seen: dict[str, bytes] = {}
-        self.seen_before: dict[str, bytes] = {}
+        self.byte_symbols = dict(enumerate(_byte_symbols()))
+        self.before: dict[str, bytes] = {}
 
     def encode(self, texts: list[str]) -> list[bytes]:
-        """Packed 32-bit ids of each text, all new pieces encoded in one call."""
-        split = [t.replace("\n", " ").split(" ") for t in texts]
-        found = [list(map(self.seen.get, pieces)) for pieces in split]
-        gaps = [[i for i, ids in enumerate(row) if ids is None] if None in row else [] for row in found]
-        self._learn({pieces[i] for pieces, places in zip(split, gaps, strict=True) for i in places})
-        for pieces, row, places in zip(split, found, gaps, strict=True):
-            for i in places:
-                row[i] = self.seen[pieces[i]]
-        if len(self.seen) > WORDS_KEPT:
-            self.seen_before, self.seen = self.seen, {}
-        return [b"".join(row) for row in found]
-
-    def _learn(self, pieces: set[str]) -> None:
-        """Encode pieces that the table lacks."""
-        words, other = [], []
-        for piece in pieces:
-            if piece in self.seen_before:
-                self.seen[piece] = self.seen_before[piece]
-            elif piece.isascii() and piece.isalpha():
-                words.append(piece)
+        """Packed ids of each text."""
+        if len(self) > WORDS_KEPT:
+            self.before = dict(self)
+            self.clear()
+        return [b"".join(map(self.__getitem__, t.replace("\n", " ").split(" "))) for t in texts]
+
+    def __missing__(self, piece: str) -> bytes:
+        ids = self.before.get(piece)
+        if ids is None:
+            word = piece.rstrip(MARKS)
+            if not (word.isascii() and word.isalpha() or LATIN_WORD(word)):
+                ids = self._whole(piece)
+            elif (low := word.lower()) == piece:
+                ids = self._word(piece)
             else:
-                other.append(piece)
-        for piece, made in zip(other, self.library.encode_batch_fast(other, add_special_tokens=False), strict=True):
-            self.seen[piece] = array("I", made.ids).tobytes()
-        if words:
-            # Plain words take one call together: each ends at its only word-end token.
-            made = self.library.encode_batch_fast([" ".join(words)], add_special_tokens=False)[0]
-            ids = np.array(made.ids, "<u4")
-            stops = ((np.flatnonzero(self.ends_word[ids]) + 1) * 4).tolist()
-            packed = ids.tobytes()
-            for piece, a, b in zip(words, [0, *stops[:-1]], stops, strict=True):
-                self.seen[piece] = packed[a:b]
+                ids = self[low] + self[piece[len(word):]] if len(word) < len(piece) else self[low]
+        # Long pieces are rare in texts with blanks and would fill the table in those without.
+        if len(piece) <= LONGEST_KEPT:
+            self[piece] = ids
+        return ids
+
+    def _word(self, word: str) -> bytes:
+        if not word.isascii():
+            word = word.encode().decode("latin-1").translate(self.byte_symbols)
+        return array("I", [token.id for token in self.library.model.tokenize(word)]).tobytes()
+
+    def _whole(self, piece: str) -> bytes:
+        return array("I", self.library.encode(piece, add_special_tokens=False).ids).tobytes()
 
 
 _encoders: dict[int, LibraryEncoder] = {}
