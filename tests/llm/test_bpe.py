@@ -49,6 +49,13 @@ def test_same_as_library_on_any_latin_text(codec, library, text):
     same(codec, library, text)
 
 
+def test_same_as_library_on_every_character(codec, library):
+    # All planes that hold characters, each between two letters and alone.
+    points = [*range(1, 0xD800), *range(0xE000, 0x33480), *range(0xE0000, 0xE0200)]
+    for start in range(0, len(points), 5000):
+        same(codec, library, " ".join(f"a{chr(c)}b {chr(c)}" for c in points[start: start + 5000]))
+
+
 def test_columns_nulls_and_clashes(spark, library):
     docs = spark.createDataFrame(
         [(1, "Some words", "old", None), (2, None, "old", 5), (2, "Some words", None, 5)],

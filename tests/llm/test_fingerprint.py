@@ -50,3 +50,7 @@ def test_single_row_and_empty_table(spark, tmp_path):
     row = document_fingerprints(spark, f"{tmp_path}/one").first()
     assert row.edited_sha256 == hashlib.sha256(b"abca").hexdigest() and row.near_next == 1
     assert document_fingerprints(spark, f"{tmp_path}/none").count() == 0
+
+
+def test_likeness_of_long_repeats():
+    assert likeness(fingerprint("a" * 40_100), fingerprint("a" * 30_075 + "b" * 10_025)) > 0.5

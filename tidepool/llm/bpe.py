@@ -25,6 +25,7 @@ import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from tokenizers import Tokenizer
 
 from tidepool.llm.batches import add_columns
 from tidepool.sources.tables import read_table
@@ -34,6 +35,8 @@ VOCABULARY = "word_bpe_49k.json"
 # replaces the older one, so words that keep coming back stay known.
 WORDS_KEPT = 500_000
 NO_PAIR = 1 << 60
+# Below this character all versions of Unicode agree.
+SETTLED = "\u0250"
 
 
 def _byte_symbols() -> list[str]:
@@ -76,6 +79,7 @@ class BytePairCodec:
     def __init__(self, spec: str):
         made = json.loads(spec)
         model = made["model"]
+        self.library = Tokenizer.from_str(spec)
         self.vocab: dict[str, int] = model["vocab"]
         self.end = model["end_of_word_suffix"] or ""
         merges = [m.split(" ") if isinstance(m, str) else m for m in model["merges"]]
@@ -120,15 +124,21 @@ class BytePairCodec:
                 ranks.put(h, merges.get((symbols[h], symbols[i]), none)[0] | h)
         return [s for s in symbols if s >= 0]
 
+    def _words(self, text: str) -> list[str]:
+        """The text's words in byte symbols."""
+        if text.isascii() or max(text) < SETTLED:
+            return ["".join([self.byte_symbols[b] for b in word.encode()])
+                    for word in self.words_in(unicodedata.normalize("NFC", text).lower())]
+        # Which characters are letters changes from one Unicode version to the next, so
+        # the library that the file was made for decides.
+        return [word for word, _ in self.library.pre_tokenizer.pre_tokenize_str(
+            self.library.normalizer.normalize_str(text))]
+
     def _plain(self, text: str) -> list[int]:
         """Ids of a text without special tokens."""
-        if not text.isascii():
-            text = unicodedata.normalize("NFC", text)
-        # Letter by letter: the sigma that ends a word is lower-cased as any other.
-        text = text.replace("Σ", "σ").lower()
         ids: list[int] = []
-        for word in self.words_in(text):
-            symbols = [self.byte_symbols[b] for b in word.encode()]
+        for word in self._words(text):
+            symbols = list(word)
             symbols[-1] += self.end
             ids += self.merge([self.vocab[s] for s in symbols])
         return ids

@@ -4,7 +4,7 @@ A fingerprint is the sum of one wide vector per paragraph, each number kept
 modulo a power of two. So it does not depend on the order of paragraphs, and a
 paragraph is inserted or deleted by adding or subtracting its vector. The vector
 has two parts: four 64-bit numbers from a cryptographic hash of the paragraph,
-which decide equality, and 128 16-bit numbers that count the paragraph's
+which decide equality, and 128 32-bit numbers that count the paragraph's
 eight-byte runs under random signs, from which the likeness of two documents is
 estimated.
 """
@@ -41,11 +41,11 @@ def _sketch(text: bytes) -> np.ndarray:
         across = (ends[:, None] - np.arange(RUN)).ravel()
         lanes[across[(across >= 0) & (across < len(lanes))]] = 2 * LANES
         counts += np.bincount(lanes, minlength=2 * LANES + 1)
-    return (counts[0:-1:2] - counts[1::2]).astype("<u2")
+    return (counts[0:-1:2] - counts[1::2]).astype("<u4")
 
 
 def fingerprint(text: str) -> bytes:
-    """The text's fingerprint, 288 bytes. Paragraphs end at line ends; blank ones count too."""
+    """The text's fingerprint, 544 bytes. Paragraphs end at line ends; blank ones count too."""
     data = text.encode()
     exact = [0, 0, 0, 0]
     for paragraph in data.split(b"\n"):
@@ -58,7 +58,7 @@ def fingerprint(text: str) -> bytes:
 def combine(one: bytes, other: bytes, sign: int = 1) -> bytes:
     """Fingerprint of the paragraphs of both, or with sign -1 of ``one`` without those of ``other``."""
     parts = []
-    for kind, where in (("<u8", slice(0, 32)), ("<u2", slice(32, None))):
+    for kind, where in (("<u8", slice(0, 32)), ("<u4", slice(32, None))):
         a, b = np.frombuffer(one[where], kind), np.frombuffer(other[where], kind)
         parts.append((a + b if sign > 0 else a - b).tobytes())
     return b"".join(parts)
@@ -68,7 +68,7 @@ def likeness(one: bytes, other: bytes) -> float:
     """Estimated share of common text, 0 to 1; 1 for equal fingerprints."""
     if one == other:
         return 1.0
-    a, b = (np.frombuffer(x[32:], "<i2").astype(float) for x in (one, other))
+    a, b = (np.frombuffer(x[32:], "<i4").astype(float) for x in (one, other))
     both = float(a @ a + b @ b)
     return min(1.0, max(0.0, 2 * float(a @ b) / both)) if both else 0.0
 
@@ -76,7 +76,8 @@ def likeness(one: bytes, other: bytes) -> float:
 def fingerprint_edits(docs: DataFrame, share: int = 4) -> DataFrame:
     """Fingerprint each document before and after an edit of its end.
 
-    Takes (doc_id, text); a null text counts as empty. The edit replaces the last
+    Takes (doc_id, text); a null text counts as empty. Rows with a null id are left out,
+    and rows that share an id follow each other in no set order. The edit replaces the last
     1/``share`` of the characters by as many from the start of the next document
     in id order (or all of it, if it is shorter); the last document is followed by
     the first. Returns doc_id, n_chars, edited_text, the fingerprints of the text,

@@ -14,9 +14,12 @@ that few of the accepted runs would be ordinary words.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tidepool.functions.arrays import let
 from tidepool.sources.tables import read_table
 
 # Pattern, part that must be long enough, and its least length.
@@ -26,12 +29,31 @@ PATTERNS = {
     "hex": (r"[0-9a-f]{32,}", 0, 32),
 }
 RUN = r"[A-Za-z0-9+/_-]{24,}"
+# Words in small letters, in capitals or with a first capital, joined by marks. The repeats
+# are possessive: others take stack for every part of a long chain.
+WORD = "(?:[a-z]++|[A-Z]++(?![a-z])|[A-Z][a-z]*+)"
+ORDINARY = f"^{WORD}(?:[_/+-]{WORD})*+$"
 HEX, BASE32 = "0123456789abcdef", "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567"
 BASE64 = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/"
 MASK = "[SECRET]"
+# Characters in the pieces from which a masked text is put together.
+CHUNK = 1000
 SPANS = "array<struct<start:int,kind:string,end:int>>"
 
 
+def _running(values: Column, step: Callable[[Column, Column], Column], start: int = 0) -> Column:
+    """Running totals of a list of whole numbers under ``step``, without a loop over them.
+
+    Each turn combines every number with the one 1, 2, 4, ... places before it, so the
+    work grows with n log n; a fold would copy the list for every element.
+    """
+    def turn(v: Column, width: Column) -> Column:
+        before = F.concat(F.array_repeat(F.lit(start), width), F.slice(v, F.lit(1), F.size(v) - width))
+        return F.when(F.size(v) <= width, v).otherwise(F.zip_with(v, before, step)).cast("array<int>")
+
+    return F.aggregate(F.array(*[F.lit(1 << k) for k in range(27)]), values.cast("array<int>"), turn)
+
+
 def _spans(text: Column, kind: str, pattern: str, part: int, least: int) -> Column:
     """Matches from left to right, as (start, kind, end, value); positions count code points.
 
@@ -41,16 +63,14 @@ def _spans(text: Column, kind: str, pattern: str, part: int, least: int) -> Colu
     parts = F.regexp_extract_all(text, F.lit(pattern), F.lit(part)) if part else whole
     empty = F.array().cast("array<struct<start:int,kind:string,end:int,value:string>>")
 
-    def step(done, match):
-        start = done["at"] + F.length(match["rest"])
-        end = start + F.length(match["whole"])
-        span = F.struct(start.alias("start"), F.lit(kind).alias("kind"), end.alias("end"),
-                        match["part"].alias("value"))
-        return F.struct(end.alias("at"), F.when(F.length(match["part"]) >= least, F.concat(
-            done["found"], F.array(span))).otherwise(done["found"]).alias("found"))
+    def placed(matches: Column) -> Column:
+        ends = _running(F.transform(matches, lambda m: F.length(m["rest"]) + F.length(m["whole"])), lambda a, b: a + b)
+        return F.zip_with(matches, ends, lambda m, end: F.struct(
+            (end - F.length(m["whole"])).alias("start"), F.lit(kind).alias("kind"), end.alias("end"),
+            m["part"].alias("value")))
 
     matches = F.arrays_zip(whole.alias("whole"), F.slice(rest, 1, F.size(whole)).alias("rest"), parts.alias("part"))
-    found = F.aggregate(matches, F.struct(F.lit(0).alias("at"), empty.alias("found")), step, lambda d: d["found"])
+    found = F.filter(let(matches, placed), lambda s: F.length(s["value"]) >= least)
     return F.when(text.rlike(pattern), found).otherwise(empty)
 
 
@@ -66,32 +86,39 @@ def randomness(value: Column) -> Column:
     alphabet = F.when(value.rlike("^([0-9a-f]+|[0-9A-F]+)$"), HEX).when(value.rlike("^[A-Z2-7]+$"), BASE32) \
         .otherwise(BASE64)
     shown = F.when(alphabet == HEX, F.lower(plain)).otherwise(plain)
-    half = F.length(alphabet) / 2
-    codes = F.transform(F.split(shown, ""), lambda c: F.instr(alphabet, c) - F.lit(0.5))
-    whole = F.struct(codes.alias("v"), half.alias("half"), F.greatest(F.size(codes), F.lit(2)).cast("double").alias("n"))
 
-    def battery(s: Column) -> Column:
+    def coded(s: Column) -> Column:
+        codes = F.transform(s["letters"], lambda c: F.instr(s["alphabet"], c) - F.lit(0.5))
+        return F.struct(codes.alias("v"), (F.length(s["alphabet"]) / 2).alias("half"),
+                        F.greatest(F.size(s["letters"]), F.lit(2)).cast("double").alias("n"))
+
+    def measured(s: Column) -> Column:
+        """What the tests need of the letters, each from one pass over them."""
         v, n, mid = s["v"], s["n"], s["half"]
-        add = lambda a, b: a + b
-        total = lambda xs: F.aggregate(xs, F.lit(0.0), add)
-        eighths = F.transform(v, lambda x: F.floor(4 * x / mid))
-        chi = total(F.transform(F.sequence(F.lit(0), F.lit(7)), lambda k: F.pow(
-            F.size(F.filter(eighths, lambda e: e == k)) - n / 8, 2) / (n / 8)))
-        uniform = (F.pow(chi / 7, 1 / 3) - (1 - 2 / 63)) / (2 / 63) ** 0.5
+        total = lambda xs: F.aggregate(xs, F.lit(0.0), lambda a, b: a + b)
         after, before = F.slice(v, F.lit(2), F.size(v) - 1), F.slice(v, F.lit(1), F.size(v) - 1)
-        high = F.size(F.filter(v, lambda x: x > mid)).cast("double")
-        low = n - high
-        changes = total(F.zip_with(before, after, lambda a, b: ((a > mid) != (b > mid)).cast("double")))
-        expected = 2 * high * low / n
+        chi = let(F.transform(v, lambda x: F.floor(4 * x / mid)), lambda eighths: total(F.transform(
+            F.sequence(F.lit(0), F.lit(7)), lambda k: F.pow(F.size(F.filter(eighths, lambda e: e == k)) - n / 8, 2)
+            / (n / 8))))
+        return F.struct(
+            n.alias("n"), chi.alias("chi"), F.size(F.filter(v, lambda x: x > mid)).cast("double").alias("high"),
+            total(F.zip_with(before, after, lambda a, b: ((a > mid) != (b > mid)).cast("double"))).alias("changes"),
+            total(F.transform(v, lambda x: (x - mid) * (x - mid))).alias("square"),
+            total(F.zip_with(before, after, lambda a, b: (a - mid) * (b - mid))).alias("neighbours"))
+
+    def battery(s: Column) -> Column:
+        n, high = s["n"], s["high"]
+        uniform = (F.pow(s["chi"] / 7, 1 / 3) - (1 - 2 / 63)) / (2 / 63) ** 0.5
+        expected = 2 * high * (n - high) / n
         spread = F.sqrt(F.greatest(expected * (expected - 1) / (n - 1), F.lit(0.01)))
-        square = total(F.transform(v, lambda x: (x - mid) * (x - mid)))
-        serial = total(F.zip_with(before, after, lambda a, b: (a - mid) * (b - mid))) \
-            / F.greatest(square, F.lit(0.01)) * F.sqrt(n)
+        serial = s["neighbours"] / F.greatest(s["square"], F.lit(0.01)) * F.sqrt(n)
         # Only an uneven alphabet speaks against chance; a very even one does not.
-        tests = [_tail(F.greatest(uniform, F.lit(0.0))), _tail((changes - expected) / spread), _tail(serial)]
+        tests = [_tail(F.greatest(uniform, F.lit(0.0))), _tail((s["changes"] - expected) / spread), _tail(serial)]
         return F.least(F.lit(1.0), 3 * F.least(*tests))
 
-    return F.element_at(F.transform(F.array(whole), battery), 1)
+    # Bound once: what a lambda reads would otherwise be computed anew for every letter.
+    letters = F.struct(F.split(shown, "").alias("letters"), alphabet.alias("alphabet"))
+    return let(let(let(letters, coded), measured), battery)
 
 
 def _long_runs(text: Column) -> Column:
@@ -99,7 +126,7 @@ def _long_runs(text: Column) -> Column:
     return F.transform(_spans(text, "random", RUN, 0, 24), lambda s: F.struct(
         s["start"].alias("start"), s["kind"].alias("kind"), s["end"].alias("end"),
         randomness(s["value"]).alias("p"), F.least(F.floor(F.length(s["value"]) / 8), F.lit(16)).alias("size"),
-        s["value"].rlike("^([a-z]+|[A-Z][a-z]*|[A-Z]+)([_/+-]([a-z]+|[A-Z][a-z]*|[A-Z]+))*$").alias("ordinary")))
+        s["value"].rlike(ORDINARY).alias("ordinary")))
 
 
 def accepted_levels(docs: DataFrame, text_col: str = "text", false_share: float = 0.05,
@@ -156,15 +183,23 @@ def mask_secrets(found: DataFrame, text_col: str = "text", mask: str = MASK) ->
     """
     text = F.col(text_col)
 
-    def step(done, s):
-        new = s["start"] >= done["at"]
-        between = F.substring(text, done["at"] + 1, s["start"] - done["at"])
-        return F.struct(F.greatest(done["at"], s["end"]).alias("at"),
-                        F.when(new, F.concat(done["out"], between, F.lit(mask))).otherwise(done["out"]).alias("out"))
-
-    masked = F.aggregate("secrets", F.struct(F.lit(0).alias("at"), F.lit("").alias("out")), step,
-                         lambda d: F.concat(d["out"], F.substring(text, d["at"] + 1, F.length(text))))
-    return found.withColumn(text_col, F.when(F.size("secrets") > 0, masked).otherwise(text)).drop("secrets")
+    def between(chunks: Column, start: Column, end: Column) -> Column:
+        """Characters ``start`` to ``end`` of the text, from the chunks that hold them."""
+        first = F.floor(start / CHUNK).cast("int")
+        held = F.slice(chunks, first + 1, F.floor(end / CHUNK).cast("int") - first + 1)
+        return F.substring(F.array_join(held, ""), start - first * CHUNK + 1, end - start)
+
+    def masked(s: Column) -> Column:
+        # Masked so far: up to the furthest end of all spans before.
+        ends = _running(F.transform(s["spans"], lambda x: x["end"]), lambda a, b: F.greatest(a, b))
+        starts = F.concat(F.transform(s["spans"], lambda x: x["start"]), F.array(s["length"]))
+        pieces = F.zip_with(F.concat(F.array(F.lit(0)), ends), starts, lambda at, start: F.when(
+            start >= at, F.concat(between(s["chunks"], at, start), F.when(start < s["length"], mask).otherwise(""))))
+        return F.array_join(pieces, "")
+
+    parts = F.struct(F.col("secrets").alias("spans"), F.length(text).alias("length"),
+                     F.regexp_extract_all(text, F.lit(f"(?s).{{1,{CHUNK}}}"), F.lit(0)).alias("chunks"))
+    return found.withColumn(text_col, F.when(F.size("secrets") > 0, let(parts, masked)).otherwise(text)).drop("secrets")
 
 
 def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
