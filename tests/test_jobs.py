@@ -2,8 +2,13 @@
 
 from __future__ import annotations
 
+import csv
+import os
 
-from tidepool.plans import clustering, nlp, reviews, text
+import numpy as np
+import pytest
+
+from tidepool.plans import card_segmentation, clustering, nlp, reviews, text
 from tidepool.sources.tables import SCHEMAS
 
 
@@ -71,3 +76,72 @@ def test_preprocess_from_csv_export(spark, tmp_path):
     out = text.run_preprocess(spark, export, str(tmp_path / "processed"))
     got = {r["doc_id"]: r["tokens"] for r in out.collect()}
     assert got == {0: ["one", "two"], 1: [], 2: ["three", "four"]}
+
+
+def _files(folder):
+    """Relative folders that hold data files, and what is read from each."""
+    return sorted({os.path.relpath(at, folder) for at, _, names in os.walk(folder)
+                   if any(n.startswith("part-") for n in names)})
+
+
+def _cards(spark, path, seed, n):
+    # Made-up customers in three groups, one without a feature.
+    draw = np.random.default_rng(seed)
+    rows = [(i, 100 + i, *map(float, draw.normal([10_000 * (i % 3 + 1), 5, 3, i % 3, 4], [500, 1, 1, 1, 1]).round(1)))
+            for i in range(n)] + [(n, 1, 5.0, None, 1.0, 1.0, 1.0)]
+    spark.createDataFrame(rows, SCHEMAS["card_customers"]).write.parquet(path)
+    return np.array([r[2:] for r in rows[:-1]])
+
+
+def test_card_job_leaves_nothing_of_an_earlier_run(spark, tmp_path):
+    _cards(spark, f"{tmp_path}/a", 1, 90)
+    points = _cards(spark, f"{tmp_path}/b", 2, 60)
+    seeds = [(i, points[i].tolist()) for i in range(3)]
+    spark.createDataFrame(seeds, "cluster_id int, center array<double>").write.parquet(f"{tmp_path}/seeds")
+    card_segmentation.main(["--cards", f"{tmp_path}/a", "--out", f"{tmp_path}/used"])
+    for out in ("used", "fresh"):
+        card_segmentation.main(["--cards", f"{tmp_path}/b", "--seeds", f"{tmp_path}/seeds", "--out", f"{tmp_path}/{out}"])
+    assert _files(f"{tmp_path}/used") == _files(f"{tmp_path}/fresh")
+    read = lambda out, name: sorted(map(str, getattr(spark.read, "text" if name in ("final", "features") else "parquet")(
+        f"{tmp_path}/{out}/{name}").collect()))
+    for name in os.listdir(f"{tmp_path}/fresh"):
+        assert read("used", name) == read("fresh", name), name
+
+    # The chart tables hold the values of this run.
+    segments = {r.cluster_id: r for r in spark.read.parquet(f"{tmp_path}/used/segments").collect()}
+    centers = np.array([segments[i].center for i in range(3)])
+    nearest = ((points[:, None] - centers) ** 2).sum(2).argmin(1)
+    assert [segments[i].n for i in range(3)] == np.bincount(nearest, minlength=3).tolist()
+    table = lambda name: spark.read.parquet(f"{tmp_path}/used/{name}").collect()
+    assert {r.label: r.n for r in table("cluster_sizes")} == {f"cluster_{i}": segments[i].n for i in range(3)}
+    for r in table("cluster_summary"):
+        mean = points[nearest == int(r.label[-1])].mean(0)
+        assert list(r[2:]) == pytest.approx(mean, abs=0.0051, rel=1e-4)
+    scaled = (points - points.min(0)) / (points.max(0) - points.min(0))
+    assert {(r.sl_no, r.dim): r.value for r in table("minmax_normalize")} == pytest.approx(
+        {(i, d): scaled[i, d] for i in range(60) for d in range(5)})
+    assert {(r.sl_no, r.plane): (r.label, r.x, r.y) for r in table("cluster_projection")} == {
+        (i, p): (f"cluster_{nearest[i]}", points[i, 2 * p], points[i, 2 * p + 1]) for i in range(60) for p in range(2)}
+
+
+def test_review_job_replaces_all_results(spark, tmp_path):
+    # Made-up exports whose fields hold quotes, commas and line ends.
+    def export(name, header, rows):
+        with open(tmp_path / name, "w", newline="", encoding="utf-8") as file:
+            csv.writer(file).writerows([header, *rows])
+        return str(tmp_path / name)
+
+    def review(i, score, text="good,\n\n\"very\" good"):
+        return [f"B{i}", "A, the \"B\"", "2.5", f"U{i % 2}", "p", "1/1", score, str(i), "s", text]
+    books = export("books.csv", ["Title", "description", "authors", "image", "publisher", "publishedDate", "categories", "ratingsCount"],
+                   [["A, the \"B\"", "two\nlines", "['X']", "", "P", "1999", "['Fiction']", "3.0"]])
+    header = list(reviews.EXPORT_COLUMNS)
+    first = export("first.csv", header, [review(i, "5.0") for i in range(8)])
+    second = export("second.csv", header, [review(0, "4/5"), review(1, "3.0"), review(2, "5.0"), review(3, "4.0", "")])
+    out = f"{tmp_path}/out"
+    count = lambda: {name: spark.read.parquet(f"{out}/{name}").count() for name in reviews.RESULTS}
+    reviews.main(["--reviews", first, "--books", books, "--out", out])
+    assert count() == {"high_ratings": 8, "length_by_score": 1, "reviewer_profiles": 2, "category_preferences": 2}
+    reviews.main(["--reviews", second, "--books", books, "--out", out, "--min-reviews", "2"])
+    assert count() == {"high_ratings": 2, "length_by_score": 2, "reviewer_profiles": 1, "category_preferences": 1}
+    assert spark.read.parquet(f"{out}/high_ratings").first().review_text == "good,\n\n\"very\" good"

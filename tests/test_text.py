@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pytest
 from pyspark.sql import functions as F
 
 from tidepool.functions.porter import porter_stem, stem_array
@@ -111,3 +112,10 @@ def test_stem_array_handles_empty_and_short(spark):
     df = spark.createDataFrame([([],), (["as", "is", "running"],)], "a array<string>")
     got = [r[0] for r in df.select(stem_array("a")).collect()]
     assert got == [[], ["as", "is", "run"]]
+
+
+@pytest.mark.parametrize("part", ["ab-", "a", "- "])
+def test_long_chains_of_words_are_tokenized(spark, part):
+    text = part * (1_000_000 // len(part)) + "c"
+    docs = spark.createDataFrame([(0, text)], "doc_id long, document string")
+    assert ops.tokenize(docs).count() == (1 if part != "- " else 500_001)

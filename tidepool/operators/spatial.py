@@ -19,7 +19,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tidepool.operators.graph import connected_components
 from tidepool.operators.skew import skew_split_join
+from tidepool.session import stored
 
 RADIUS = 6
 
@@ -99,6 +101,27 @@ def contact_list(people: DataFrame, connected: DataFrame | None = None,
                         F.sqrt(dx * dx + dy * dy).alias("distance"))
 
 
+def contact_groups(people: DataFrame, radius: float = RADIUS, flag: str = "handshake") -> DataFrame:
+    """``person_id, group_id, group_size, connected_count`` of people joined by chains of contacts.
+
+    Two people are in contact when they are closer than ``radius``, not at the same
+    position, and at least one is connected. Everyone at one position who is connected,
+    and everyone there who is not, has the same contacts. So each of these two sets is
+    one node, and a crowded place costs no more than the positions it has.
+    """
+    is_connected = F.coalesce(F.col(flag) == "yes", F.lit(False)).alias("connected")
+    placed = people.where("x is not null and y is not null").select("id", "x", "y", is_connected)
+    nodes = stored(placed.groupBy("x", "y", "connected").agg(F.min("id").alias("id"), F.count("*").alias("n")),
+                   "contact_nodes")
+    links = _grid_pairs(nodes, nodes.where("connected"), radius, "inner", ["id"], ["id"]).select("p_id", "c_id")
+    groups = stored(nodes.join(connected_components(links), F.col("id") == F.col("node")), "contact_groups")
+    sizes = groups.groupBy("component").agg(
+        F.sum("n").alias("group_size"), F.sum(F.when(F.col("connected"), F.col("n")).otherwise(0)).alias("connected_count"))
+    grouped = skew_split_join(groups.select("x", "y", "connected", "component"), sizes, "component")
+    return skew_split_join(placed, grouped, ["x", "y", "connected"]).select(
+        F.col("id").alias("person_id"), F.col("component").alias("group_id"), "group_size", "connected_count")
+
+
 _PAIRS_CORE_SQL = """
 SELECT p.id AS person_id, c.id AS connected_id
 FROM people p JOIN people c

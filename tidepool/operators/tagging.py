@@ -26,6 +26,9 @@ from tidepool.operators.text import tokens_of
 from tidepool.session import ensure_checkpoint_dir
 
 MAX_MODEL_ROWS = 2_000_000
+# Numbers in a word vector, and the size up to which a vocabulary's vectors are broadcast.
+VECTOR_SIZE = 100
+MAX_VECTOR_BYTES = 64 << 20
 # Row limit for broadcasting the gazetteer (and its first words) to every task.
 MAX_GAZETTEER_ROWS = 100_000
 
@@ -261,11 +264,14 @@ def entities_per_document(docs: DataFrame, chunks: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- vectors
 
 def token_vectors(tokens: DataFrame, vectors: DataFrame, dim: int | None = None) -> DataFrame:
-    """``doc_id, pos, token, vector``: the vector of the lower-cased token, zeros if unknown."""
+    """``doc_id, pos, token, vector``: the vector of the lower-cased token, zeros if unknown.
+
+    Vectors are as long as those of the vocabulary; an empty one gives ``VECTOR_SIZE`` zeros.
+    """
     if dim is None:
-        dim = int(vectors.select(F.max(F.size("vector"))).first()[0] or 0)
+        dim = int(vectors.select(F.max(F.size("vector"))).first()[0] or VECTOR_SIZE)
     vocab = vectors.select(F.col("word").alias("_w"), "vector")
     zeros = F.array_repeat(F.lit(0.0).cast("float"), dim)
     keyed = tokens.withColumn("_w", F.lower(F.col("token")))
-    return (lookup_join(keyed, vocab, "_w", MAX_MODEL_ROWS)
+    return (lookup_join(keyed, vocab, "_w", MAX_VECTOR_BYTES // (4 * dim + 64))
             .select("doc_id", "pos", "token", F.coalesce("vector", zeros).alias("vector")))

@@ -20,7 +20,8 @@ from tidepool.functions.porter import porter_stem, stem_array
 # A token is a run of Unicode letters and digits, joined to further runs by
 # single apostrophes or hyphens, or any single character that is neither
 # white space (Unicode white space, hence the (?U) flag) nor a letter or digit.
-TOKEN_PATTERN = r"(?U)[\p{L}\p{N}]+(?:['-][\p{L}\p{N}]+)*|[^\s\p{L}\p{N}]"
+# The repeats are possessive: others take stack for every part of a long chain.
+TOKEN_PATTERN = r"(?U)[\p{L}\p{N}]++(?:['-][\p{L}\p{N}]++)*+|[^\s\p{L}\p{N}]"
 
 
 def default_stop_words() -> list[str]:

@@ -18,6 +18,7 @@ from pyspark.sql import types as T
 from pyspark.errors import AnalysisException
 
 from tidepool.operators import clustering as ops
+from tidepool.session import fresh_work_path
 from tidepool.sources.delimited import vector_fields, write_delimited
 from tidepool.sources.tables import read_table
 
@@ -34,7 +35,7 @@ class RoundStore:
     finished rounds as far as they serve it. Each round is one small Parquet write
     (k rows). Spark's job commit makes its files appear only once they are
     complete, so a stop part-way through a write leaves the previous round as the
-    last one.
+    last one. A job that is through calls :meth:`finish`, which leaves only its own rounds.
     """
 
     SCHEMA = T.StructType([
@@ -49,6 +50,7 @@ class RoundStore:
         self.spark = spark
         self.base = base.rstrip("/")
         self.run = None
+        self.rounds: dict[int, ops.RoundResult] = {}
 
     def open(self, points: DataFrame, seeds: list[tuple[int, list[float]]],
              round_to: int | None) -> dict[int, ops.RoundResult]:
@@ -57,7 +59,8 @@ class RoundStore:
         sums = points.agg(F.count("*"), F.sum(row.cast("decimal(20,0)")),
                           F.bit_xor(F.xxhash64(row))).first()
         made_from = repr((tuple(sums), seeds, round_to))
-        self.run = f"{self.base}/run={hashlib.sha256(made_from.encode()).hexdigest()[:16]}"
+        self.run = f"{self.base}/run=r{hashlib.sha256(made_from.encode()).hexdigest()[:16]}"
+        self.rounds = {}
         try:
             rows = self.spark.read.parquet(self.run).orderBy("round", "cluster_id").collect()
         except AnalysisException:
@@ -67,13 +70,25 @@ class RoundStore:
             found = rounds.setdefault(int(r["round"]), ops.RoundResult([], {}, r["cost"], r["max_shift"]))
             found.centres.append((r["cluster_id"], list(r["center"])))
             found.counts[r["cluster_id"]] = r["n"]
+        self.rounds = dict(rounds)
         return rounds
 
+    def _rows(self, result: ops.RoundResult) -> list[tuple]:
+        return [(cid, c, result.counts[cid], result.cost, result.max_shift) for cid, c in result.centres]
+
     def save_round(self, r: int, result: ops.RoundResult) -> None:
-        rows = [(cid, c, result.counts[cid], result.cost, result.max_shift)
-                for cid, c in result.centres]
-        (self.spark.createDataFrame(rows, self.SCHEMA).coalesce(1)
-         .write.mode("overwrite").parquet(f"{self.run}/round={r:05d}"))
+        self.rounds[r] = result
+        (self.spark.createDataFrame(self._rows(result), self.SCHEMA).coalesce(1)
+         .write.mode("overwrite").parquet(f"{self.run}/round={r}"))
+
+    def finish(self, fit: ops.KMeansResult) -> None:
+        """Replace everything in the folder by the rounds of this fit."""
+        run = self.run.rsplit("run=", 1)[1]
+        rows = [(run, r, *row) for r in range(1, fit.iterations + 1) for row in self._rows(self.rounds[r])]
+        schema = T.StructType([T.StructField("run", T.StringType()), T.StructField("round", T.IntegerType()),
+                               *self.SCHEMA.fields])
+        (self.spark.createDataFrame(rows, schema).coalesce(1)
+         .write.mode("overwrite").partitionBy("run", "round").parquet(self.base))
 
 
 # ---------------------------------------------------------------- generic points
@@ -129,13 +144,19 @@ def card_points(cards: DataFrame) -> DataFrame:
             .withColumn("features", ops.round_vector("features", CARD_ROUNDING)))
 
 
-def segment_cards(cards: DataFrame, seeds: DataFrame | None = None, max_iter: int = 25,
-                  tol: float = 0.001, store: RoundStore | None = None) -> DataFrame:
-    """Seeded k-means on the card features; every valid customer with its centre."""
-    points = card_points(cards)
+def fit_cards(points: DataFrame, seeds: DataFrame | None = None, max_iter: int = 25, tol: float = 0.001,
+              store: RoundStore | None = None) -> ops.KMeansResult:
+    """Seeded k-means on the rounded card features."""
     if seeds is None:
         seeds = ops.sample_seeds(points, "sl_no", 3, 42)
-    fit = ops.kmeans_fit(points, seeds, max_iter, tol, round_to=CARD_ROUNDING, store=store)
+    return ops.kmeans_fit(points, seeds, max_iter, tol, round_to=CARD_ROUNDING, store=store)
+
+
+def segment_cards(cards: DataFrame, seeds: DataFrame | None = None, max_iter: int = 25,
+                  tol: float = 0.001) -> DataFrame:
+    """Every valid customer with the nearest final centre."""
+    points = card_points(cards)
+    fit = fit_cards(points, seeds, max_iter, tol)
     return ops.assign_with_centers(points, fit.centres, "sl_no", keep=["customer_key"])
 
 
@@ -184,8 +205,9 @@ def run_kmeans_job(spark: SparkSession, points: DataFrame, seeds: DataFrame, out
     good = points.where(ok)
     if round_to is not None:
         good = good.withColumn("features", ops.round_vector("features", round_to))
-    fit = ops.kmeans_fit(good, seeds, max_iter, tol, round_to=round_to,
-                         store=RoundStore(spark, f"{out}/rounds"))
+    store = RoundStore(spark, f"{out}/rounds")
+    fit = ops.kmeans_fit(good, seeds, max_iter, tol, round_to=round_to, store=store)
+    store.finish(fit)
     labelled = ops.assign_with_centers(good, fit.centres, id_col)
     write_delimited(labelled.select(id_col, "cluster_id", *vector_fields("features", dim, round_to),
                                     *vector_fields("center", dim, round_to)), f"{out}/final", sep=",")
@@ -194,19 +216,45 @@ def run_kmeans_job(spark: SparkSession, points: DataFrame, seeds: DataFrame, out
 
 def run_card_segmentation(spark: SparkSession, cards: DataFrame, seeds: DataFrame | None,
                           output_dir: str, max_iter: int = 25, tol: float = 0.001) -> DataFrame:
-    """The card job: quarantine, per-round centres, resume, 4-decimal labelled export."""
-    out = output_dir.rstrip("/")
-    (ops.quarantine_incomplete(cards, ops.CARD_FEATURES)
-     .write.mode("overwrite").parquet(f"{out}/quarantine"))
-    dim = len(ops.CARD_FEATURES)
-    write_delimited(ops.prepare_card_features(cards).select(*vector_fields("features", dim)),
-                    f"{out}/features", sep=",")
-    labelled = segment_cards(cards, seeds, max_iter, tol, RoundStore(spark, f"{out}/rounds"))
+    """The card job: one clustering run and everything drawn from it.
+
+    Returns one row per cluster: cluster_id, center, n, iterations, converged. Folders
+    under ``output_dir``, all replaced by each run:
+
+    * ``quarantine``: customers with a missing feature; ``features``: the others' vectors, as text
+    * ``rounds``: the centres after each round, from which a stopped run goes on
+    * ``final``: each customer with cluster and centre, as text with 4 decimals
+    * ``segments``: the rows that are returned
+    * ``cluster_sizes``, ``cluster_summary``, ``minmax_normalize``, ``cluster_projection``:
+      the tables behind the charts
+    """
+    out, dim = output_dir.rstrip("/"), len(ops.CARD_FEATURES)
+
+    def replaced(name: str, df: DataFrame) -> DataFrame:
+        df.write.mode("overwrite").parquet(f"{out}/{name}")
+        return spark.read.schema(df.schema).parquet(f"{out}/{name}")
+
+    replaced("quarantine", ops.quarantine_incomplete(cards, ops.CARD_FEATURES))
+    points, store = card_points(cards), RoundStore(spark, f"{out}/rounds")
+    write_delimited(ops.prepare_card_features(cards).select(*vector_fields("features", dim)), f"{out}/features", sep=",")
+    fit = fit_cards(points, seeds, max_iter, tol, store)
+    store.finish(fit)
+    labelled = ops.assign_with_centers(points, fit.centres, "sl_no", keep=["customer_key"])
     write_delimited(labelled.select("sl_no", "customer_key", "cluster_id",
                                     *vector_fields("features", dim, CARD_ROUNDING),
                                     *vector_fields("center", dim, CARD_ROUNDING)),
                     f"{out}/final", sep=",")
-    return labelled
+    labels = ops.default_labels(spark, [cid for cid, _ in fit.centres])
+    replaced("cluster_sizes", ops.cluster_sizes(labelled, labels))
+    replaced("cluster_summary", ops.cluster_summary(labelled, labels))
+    replaced("minmax_normalize", ops.minmax_normalize(labelled, "sl_no"))
+    replaced("cluster_projection", ops.cluster_projection(labelled, labels, id_col="sl_no"))
+    return replaced("segments", ops.kmeans_summary(points, fit))
+
+
+def card_segmentation(spark: SparkSession, data_dir: str) -> DataFrame:
+    return run_card_segmentation(spark, read_table(spark, data_dir, "card_customers"), None,
+                                 fresh_work_path(spark, "card_segmentation"))
 
 
 def main(argv: list[str] | None = None) -> None:

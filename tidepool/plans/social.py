@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tidepool.operators import graph
 from tidepool.operators import social as ops
 from tidepool.sources.delimited import write_delimited
 from tidepool.sources.tables import read_table
@@ -113,6 +114,14 @@ def page_interaction_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.page_interaction_rates(_t(spark, data_dir, "activity"))
 
 
+def member_influence(spark: SparkSession, data_dir: str) -> DataFrame:
+    return graph.member_influence(_t(spark, data_dir, "profiles"), _t(spark, data_dir, "follows"))
+
+
+def follow_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return graph.follow_suggestions(_t(spark, data_dir, "profiles"), _t(spark, data_dir, "follows"))
+
+
 REPORTS = {
     "hobby_counts": hobby_counts,
     "top_pages": top_pages,
@@ -128,6 +137,8 @@ REPORTS = {
     "unreciprocated_sources": unreciprocated_sources,
     "unreciprocated_targets": unreciprocated_targets,
     "page_interaction_rates": page_interaction_rates,
+    "member_influence": member_influence,
+    "follow_suggestions": follow_suggestions,
 }
 
 

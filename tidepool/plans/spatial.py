@@ -27,3 +27,7 @@ def neighbor_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def contact_list(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.contact_list(_people(spark, data_dir))
+
+
+def contact_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ops.contact_groups(_people(spark, data_dir))

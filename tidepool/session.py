@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job in this library relies on. AQE re-plans joins and
 # coalesces partitions at run time; its skew-join rule splits oversized
@@ -70,3 +70,13 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
 def fresh_work_path(spark: SparkSession, purpose: str) -> str:
     """A new, unused folder under the checkpoint root for one run of a job."""
     return f"{checkpoint_root(spark)}/tidepool/{purpose}/{uuid.uuid4().hex}"
+
+
+def stored(df: DataFrame, purpose: str) -> DataFrame:
+    """Write ``df`` under the checkpoint root and read it back.
+
+    Later steps then start from the files, whatever happens to an executor.
+    """
+    path = fresh_work_path(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
