@@ -40,11 +40,23 @@ def test_code_lengths_are_those_of_the_counts():
     gram = lambda s: int.from_bytes(s.encode(), "big")
     trees = ContextTrees({"x": {gram("   a"): 4, gram("  ab"): 3, gram("  ac"): 1}})
     assert np.isclose(trees.code_lengths("")[0], trees.code_lengths(" ")[0])
-    a = trees.symbols[ord("a")]
-    blank = trees.symbols[32]
-    row = trees.rows[(blank * trees.size + blank) * trees.size + a] * trees.size
-    assert np.isclose(trees.bits[row + trees.symbols[ord("b")], 0], np.log2(6 / 3))
-    assert np.isclose(trees.bits[row + trees.symbols[ord("c")], 0], np.log2(6 / 1))
+    symbol = {c: trees.symbols[ord(c)] for c in " abc"}
+    row, table = trees.tables[0]
+    after = row[trees.contexts[(symbol[" "] * trees.size + symbol[" "]) * trees.size + symbol["a"]]]
+    assert np.isclose(table[after + symbol["b"]], np.log2(6 / 3))
+    assert np.isclose(table[after + symbol["c"]], np.log2(6 / 1))
+
+
+def test_many_languages_keep_long_contexts():
+    draw = np.random.default_rng(4)
+    grams = draw.integers(128, 256, (40, 3000, 4)) @ [1 << 24, 1 << 16, 1 << 8, 1]
+    counts = {f"l{i:02}": dict.fromkeys(g.tolist(), 3) for i, g in enumerate(grams)}
+    alone, together = ContextTrees({"l07": counts["l07"]}), ContextTrees(counts)
+    for trees in (alone, together):
+        k = trees.languages.index("l07")
+        row, table = trees.tables[k]
+        a, b, c, d = (trees.symbols[int(grams[7, 0]) >> s & 255] for s in (24, 16, 8, 0))
+        assert table[row[trees.contexts[(a * trees.size + b) * trees.size + c]] + d] < 2
 
 
 def test_quality_accuracy_on_held_out_documents(spark):

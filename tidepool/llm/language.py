@@ -6,14 +6,13 @@ never seen after a context, an escape probability leads to the next shorter
 context. The negative logarithms add up to the exact code length of a text under
 each language; the shortest code wins.
 
-The trees of all languages are laid out as one table, a row of code lengths per
-(context, next byte), so a text is scored by array look-ups without a loop over
-its bytes.
+Each language's tree is laid out as one table, a row of code lengths per context, so a
+text is scored by array look-ups without a loop over its bytes.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -43,13 +42,12 @@ def letters_of(text: str) -> np.ndarray:
 class ContextTrees:
     """Code lengths (bits) of a next byte after a context, for every language.
 
-    Contexts of three bytes that were never seen, or that find no room within
-    ``max_table_mb``, are answered by their last two bytes.
+    A language's table has a row for each context of one, two or three bytes that it has
+    shown. Where it has not seen three bytes in a row, the last two answer, or the last one.
     """
 
-    def __init__(self, counts: dict[str, dict[int, int]], max_table_mb: int = 128):
+    def __init__(self, counts: dict[str, dict[int, int]]):
         self.languages = sorted(counts)
-        width = len(self.languages)
         grams = {name: (np.array(list(c), np.int64), np.array(list(c.values()), float))
                  for name, c in counts.items()}
         seen = np.unique(np.concatenate([[BLANK]] + [g >> s & 255 for g, _ in grams.values()
@@ -60,33 +58,31 @@ class ContextTrees:
         size = self.size = len(seen) + 1
         at = {name: [self.symbols[g >> s & 255].astype(np.int64) for s in (24, 16, 8, 0)]
               for name, (g, _) in grams.items()}
-        contexts = np.concatenate([(a * size + b) * size + c for a, b, c, _ in at.values()]
-                                  or [np.zeros(0, np.int64)])
-        weights = np.concatenate([n for _, n in grams.values()] or [np.zeros(0)])
-        known, inverse = np.unique(contexts, return_inverse=True)
-        room = max(0, (max_table_mb << 20) // (4 * size * max(1, width)) - size * size)
-        if len(known) > room:
-            totals = np.bincount(inverse, weights, len(known))
-            known = np.sort(known[np.argsort(-totals, kind="stable")[:room]])
-        # The row of each context of three symbols; short contexts come first.
-        self.rows = np.tile(np.arange(size * size, dtype=np.int32), size)
-        self.rows[known] = size * size + np.arange(len(known))
-        self.bits = np.empty(((size * size + len(known)) * size, width), np.float32)
-        for k, name in enumerate(self.languages):
-            a, b, c, d = at[name]
-            n = grams[name][1]
-            lower = np.full(size, 8.0)
-            one = self._blend(np.bincount(d, n, size)[None], lower[None])[0]
-            two = self._blend(np.bincount(c * size + d, n, size**2).reshape(size, size), one[None])
-            pairs = self._blend(np.bincount((b * size + c) * size + d, n, size**3)
-                                .reshape(size * size, size), np.tile(two, (size, 1)))
-            context = (a * size + b) * size + c
-            place = np.searchsorted(known, context)
-            found = place < len(known)
-            found[found] = known[place[found]] == context[found]
-            full = np.bincount(place[found] * size + d[found], n[found], len(known) * size)
-            triples = self._blend(full.reshape(len(known), size), pairs[known % (size * size)])
-            self.bits[:, k] = np.concatenate([pairs, triples]).ravel()
+        known = np.unique(np.concatenate([(a * size + b) * size + c for a, b, c, _ in at.values()]
+                                         or [np.zeros(0, np.int64)]))
+        # All contexts that some language has shown; those of two symbols come first.
+        self.contexts = np.tile(np.arange(size * size, dtype=np.int32), size)
+        self.contexts[known] = size * size + np.arange(len(known))
+        self.tables: list[tuple[np.ndarray, np.ndarray]] = []
+        for name in self.languages:
+            (a, b, c, d), n = at[name], grams[name][1]
+
+            def rows(context: np.ndarray, lower: Callable[[np.ndarray], np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+                shown, place = np.unique(context, return_inverse=True)
+                counted = np.bincount(place * size + d, n, len(shown) * size).reshape(-1, size)
+                return shown, self._blend(counted, lower(shown))
+
+            none = self._blend(np.bincount(d, n, size)[None], np.full((1, size), 8.0))
+            ones = self._blend(np.bincount(c * size + d, n, size**2).reshape(size, size), none)
+            pairs, after_two = rows(b * size + c, lambda shown: ones[shown % size])
+            triples, after_three = rows((a * size + b) * size + c,
+                                        lambda shown: after_two[np.searchsorted(pairs, shown % size**2)])
+            row = np.empty(size * size + len(known), np.int32)
+            row[:size * size] = np.tile(np.arange(size), size)
+            row[pairs] = size + np.arange(len(pairs))
+            row[size * size:] = row[known % size**2]
+            row[size * size + np.searchsorted(known, triples)] = size + len(pairs) + np.arange(len(triples))
+            self.tables.append((row * size, np.concatenate([ones, after_two, after_three]).astype(np.float32).ravel()))
 
     @staticmethod
     def _blend(counts: np.ndarray, lower: np.ndarray) -> np.ndarray:
@@ -103,8 +99,9 @@ class ContextTrees:
         bits, size = np.zeros(len(self.languages)), self.size
         for start in range(0, len(symbols) - 3, CHUNK):
             s = symbols[start: start + CHUNK + 3]
-            row = self.rows[(s[:-3] * size + s[1:-2]) * size + s[2:-1]]
-            bits += self.bits.take(row * size + s[3:], axis=0).sum(0, dtype=np.float64)
+            context = self.contexts[(s[:-3] * size + s[1:-2]) * size + s[2:-1]]
+            for k, (row, table) in enumerate(self.tables):
+                bits[k] += table[row[context] + s[3:]].sum(dtype=np.float64)
         return bits
 
     def predict(self, text: str) -> tuple[str, float]:
@@ -141,7 +138,7 @@ def count_grams(docs: DataFrame) -> DataFrame:
         .groupBy("lang", "gram").agg(F.sum("n").alias("n"))
 
 
-def fit_languages(docs: DataFrame, docs_per_language: int = 2_000, **settings) -> ContextTrees:
+def fit_languages(docs: DataFrame, docs_per_language: int = 2_000) -> ContextTrees:
     """Learn the context trees from documents with a non-null ``lang``.
 
     About ``docs_per_language`` documents of each language are read, picked by a
@@ -157,7 +154,7 @@ def fit_languages(docs: DataFrame, docs_per_language: int = 2_000, **settings) -
     counts: dict[str, dict[int, int]] = {}
     for row in count_grams(picked).toLocalIterator():
         counts.setdefault(row.lang, {})[row.gram] = row.n
-    return ContextTrees(counts, **settings)
+    return ContextTrees(counts)
 
 
 def predict_language(docs: DataFrame, trees: ContextTrees, text_col: str = "text",
