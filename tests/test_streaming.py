@@ -92,3 +92,15 @@ def test_dedup_keeps_late_rows(spark, tmp_path):
         jobs.dedup_query(source, f"{tmp_path}/out", f"{tmp_path}/check").awaitTermination()
     rows = spark.read.parquet(f"{tmp_path}/out").collect()
     assert sorted(r.action_time for r in rows) == [1, 900_000, 900_001]
+
+
+def test_keyed_table_grows_with_its_keys(spark, tmp_path):
+    table, want, sizes = UpsertLog(f"{tmp_path}/t", ["k"], every=2), {}, []
+    for batch_id in [*range(7), 6, *range(7, 12)]:  # batch 6 is replayed
+        rows = [(k, batch_id * 10 + k) for k in range(batch_id % 3, 9, 2)] + [(None, batch_id)]
+        want.update(rows)
+        table.write_batch(spark.createDataFrame(rows, "k long, n long"), batch_id)
+        found = table.read(spark).collect()
+        assert len(found) == len(want) and {r.k: r.n for r in found} == want
+        sizes.append(spark.read.parquet(f"{tmp_path}/t/ring").count())
+    assert max(sizes) <= 4 * 6 and spark.read.parquet(f"{tmp_path}/t/snapshots").count() <= 2 * len(want)
