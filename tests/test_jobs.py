@@ -8,7 +8,7 @@ import os
 import numpy as np
 import pytest
 
-from tidepool.plans import card_segmentation, clustering, nlp, reviews, text
+from tidepool.plans import card_segmentation, clustering, nlp, reviews, social_analysis, text
 from tidepool.sources.tables import SCHEMAS
 
 
@@ -145,3 +145,29 @@ def test_review_job_replaces_all_results(spark, tmp_path):
     reviews.main(["--reviews", second, "--books", books, "--out", out, "--min-reviews", "2"])
     assert count() == {"high_ratings": 2, "length_by_score": 2, "reviewer_profiles": 1, "category_preferences": 1}
     assert spark.read.parquet(f"{out}/high_ratings").first().review_text == "good,\n\n\"very\" good"
+
+
+def test_social_job_replaces_all_results(spark, tmp_path):
+    # Made-up exports: a nickname holds quotes and a tab, a hobby ends in a space.
+    def export(name, header, rows):
+        with open(tmp_path / name, "w", newline="", encoding="utf-8") as file:
+            csv.writer(file).writerows([header, *rows])
+        return str(tmp_path / name)
+
+    def job(n):
+        members = [[i, "two words" if i else "a \"tab\"\tb", "Tester", 1 + i % 2, "Photography" if i % 2 else "Photography "]
+                   for i in range(n)]
+        links = [[i, i, (i + 2) % n, 5, "friend"] for i in range(n)]
+        log = [[i, i, 0, "viewed", 999_999 if i % 2 else 10] for i in range(n - 1)]
+        social_analysis.main([
+            "--profiles", export("p.csv", ["id", "nickname", "job", "region", "hobby"], members),
+            "--follows", export("f.csv", ["rel", "id1", "id2", "time", "what"], links),
+            "--activity", export("a.csv", ["action", "who", "page", "type", "time"], log), "--out", f"{tmp_path}/out"])
+        return {name: spark.read.text(f"{tmp_path}/out/{name}").count() for name in os.listdir(f"{tmp_path}/out")}
+
+    assert job(8) == {
+        "hobby_counts": 2, "top_pages": 1, "profiles_with_hobby": 4, "out_degree": 8, "in_degree": 8,
+        "activity_stats_all": 8, "activity_stats_active": 7, "above_mean_out_degree": 0, "at_least_mean_in_degree": 8,
+        "inactive_users": 5, "lapsed_users": 4, "unreciprocated_sources": 8, "unreciprocated_targets": 8}
+    small = job(4)
+    assert small["out_degree"] == 4 and small["unreciprocated_sources"] == 0 and len(small) == 13

@@ -165,22 +165,17 @@ def gazetteer_table(gazetteer: DataFrame) -> DataFrame:
                     F.element_at("_w", 1).alias("first")))
 
 
-def tag_entities_gazetteer(docs: DataFrame, gazetteer: DataFrame,
-                           text_col: str = "document") -> DataFrame:
-    """``doc_id, pos, token, iob`` from exact, case-sensitive gazetteer matches.
+def _gazetteer_matches(docs: DataFrame, gazetteer: DataFrame, text_col: str) -> DataFrame:
+    """``doc_id, end, chosen`` of documents with a match: what :func:`tag_entities_gazetteer` takes.
 
-    At each position the longest phrase whose words equal the next tokens is
-    taken (first phrase in sorted order on a tie) and scanning resumes after
-    it; other tokens are O. Plan: n-grams only at tokens that start some
-    phrase, a broadcast hash join against the phrase list (its size is
-    measured first), the greedy choice over the few matches of each document,
-    and a join of the chosen tags back to all tokens.
+    ``chosen`` holds the matches in order, with the untagged tokens before each as its
+    ``gap``; ``end`` is the position after the last. N-grams are formed only at tokens that
+    start some phrase, and only matching ones are shuffled, to the greedy choice of their
+    document.
     """
     phrases = gazetteer_table(gazetteer)
-    max_k = int(phrases.agg(F.max("k")).first()[0] or 0)
-    tokens = tokens_with_following(docs, max(max_k - 1, 0), text_col)
-    if max_k == 0:
-        return tokens.select("doc_id", "pos", "token", F.lit("O").alias("iob"))
+    max_k = int(phrases.agg(F.max("k")).first()[0] or 1)
+    tokens = tokens_with_following(docs, max_k - 1, text_col)
     firsts = phrases.select(F.col("first").alias("token")).distinct()
     starts = lookup_join(tokens, firsts, "token", MAX_GAZETTEER_ROWS, "left_semi")
     words = F.concat(F.array("token"), F.col("next"))
@@ -195,24 +190,53 @@ def tag_entities_gazetteer(docs: DataFrame, gazetteer: DataFrame,
                .agg(F.sort_array(F.collect_list(F.struct(
                    F.col("pos").cast("int").alias("pos"), (-F.col("k")).alias("neg_k"),
                    "phrase", "entity_type"))).alias("c")))
-    init = F.struct(F.lit(0).alias("next"),
-                    F.array().cast("array<struct<pos:int,k:int,t:string>>").alias("chosen"))
-    chosen = F.aggregate(
+    init = F.struct(F.lit(0).alias("end"),
+                    F.array().cast("array<struct<gap:int,pos:int,k:int,type:string,phrase:string>>").alias("chosen"))
+    found = F.aggregate(
         "c", init,
-        lambda acc, c: F.when(c["pos"] >= acc["next"], F.struct(
-            (c["pos"] - c["neg_k"]).alias("next"),
-            F.array_append(acc["chosen"], F.struct(c["pos"].alias("pos"),
-                                                   (-c["neg_k"]).alias("k"),
-                                                   c["entity_type"].alias("t")))
-            .alias("chosen"))).otherwise(acc))["chosen"]
-    picked = per_doc.select("doc_id", F.explode(chosen).alias("m"))
-    covered = picked.select("doc_id", F.posexplode(F.sequence(F.lit(0), F.col("m.k") - 1))
-                            .alias("j", "_o"), "m.pos", "m.t")
-    covered = covered.select("doc_id", (F.col("pos") + F.col("j")).alias("pos"),
-                             F.concat(F.when(F.col("j") == 0, F.lit("B-")).otherwise(F.lit("I-")),
-                                      F.col("t")).alias("_iob"))
-    return (tokens.join(covered, ["doc_id", "pos"], "left")
-            .select("doc_id", "pos", "token", F.coalesce("_iob", F.lit("O")).alias("iob")))
+        lambda acc, c: F.when(c["pos"] >= acc["end"], F.struct(
+            (c["pos"] - c["neg_k"]).alias("end"),
+            F.array_append(acc["chosen"], F.struct(
+                (c["pos"] - acc["end"]).alias("gap"), c["pos"].alias("pos"), (-c["neg_k"]).alias("k"),
+                c["entity_type"].alias("type"), c["phrase"].alias("phrase")))
+            .alias("chosen"))).otherwise(acc))
+    return per_doc.select("doc_id", found.alias("found")).select("doc_id", "found.*")
+
+
+def tag_entities_gazetteer(docs: DataFrame, gazetteer: DataFrame,
+                           text_col: str = "document") -> DataFrame:
+    """``doc_id, pos, token, iob`` from exact, case-sensitive gazetteer matches.
+
+    At each position the longest phrase whose words equal the next tokens is
+    taken (first phrase in sorted order on a tie) and scanning resumes after
+    it; other tokens are O. Matches join whole documents, which are split into
+    tokens only afterwards, so no token is shuffled.
+    """
+    found = _gazetteer_matches(docs, gazetteer, text_col)
+    untagged = lambda n: F.array_repeat(F.lit("O"), n)
+    tagged = F.transform("chosen", lambda m: F.concat(
+        untagged(m["gap"]), F.array(F.concat(F.lit("B-"), m["type"])),
+        F.array_repeat(F.concat(F.lit("I-"), m["type"]), m["k"] - 1)))
+
+    def with_tags(tokens: Column) -> Column:
+        rest = untagged(F.size(tokens) - F.coalesce("end", F.lit(0)))
+        tags = F.concat(F.coalesce(F.flatten(tagged), F.array().cast("array<string>")), rest)
+        return F.arrays_zip(tokens.alias("token"), tags.alias("iob"))
+
+    return (docs.select("doc_id", text_col).join(found, "doc_id", "left")
+            .select("doc_id", let(tokens_of(F.col(text_col)), with_tags).alias("_z"))
+            .select("doc_id", F.posexplode("_z").alias("pos", "z")).select("doc_id", "pos", "z.*"))
+
+
+def gazetteer_chunks(docs: DataFrame, gazetteer: DataFrame, text_col: str = "document") -> DataFrame:
+    """``doc_id, start_pos, end_pos, type, entity`` of every gazetteer match.
+
+    The same rows as :func:`entity_chunks` of the tagged tokens, since each match is a
+    chunk of its own, but without the tokens.
+    """
+    found = _gazetteer_matches(docs, gazetteer, text_col).select("doc_id", F.explode("chosen").alias("m"))
+    return found.select("doc_id", F.col("m.pos").alias("start_pos"), (F.col("m.pos") + F.col("m.k") - 1).alias("end_pos"),
+                        "m.type", F.col("m.phrase").alias("entity"))
 
 
 # ---------------------------------------------------------------- chunks

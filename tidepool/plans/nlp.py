@@ -79,7 +79,7 @@ def gazetteer_entities(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def entity_chunks(spark: SparkSession, data_dir: str) -> DataFrame:
-    return tag.entity_chunks(gazetteer_entities(spark, data_dir))
+    return tag.gazetteer_chunks(review_documents(spark, data_dir), read_table(spark, data_dir, "gazetteer"))
 
 
 def frequent_entities(spark: SparkSession, data_dir: str) -> DataFrame:

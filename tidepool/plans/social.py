@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tidepool.operators import graph
+from tidepool.operators import feeds, graph
 from tidepool.operators import social as ops
 from tidepool.sources.delimited import write_delimited
 from tidepool.sources.tables import read_table
@@ -122,6 +122,14 @@ def follow_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
     return graph.follow_suggestions(_t(spark, data_dir, "profiles"), _t(spark, data_dir, "follows"))
 
 
+def follow_engagement(spark: SparkSession, data_dir: str) -> DataFrame:
+    return feeds.follow_engagement(_t(spark, data_dir, "follows"), _t(spark, data_dir, "activity"))
+
+
+def member_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    return feeds.member_feed(_t(spark, data_dir, "follows"), _t(spark, data_dir, "activity"))
+
+
 REPORTS = {
     "hobby_counts": hobby_counts,
     "top_pages": top_pages,
@@ -139,6 +147,8 @@ REPORTS = {
     "page_interaction_rates": page_interaction_rates,
     "member_influence": member_influence,
     "follow_suggestions": follow_suggestions,
+    "follow_engagement": follow_engagement,
+    "member_feed": member_feed,
 }
 
 
