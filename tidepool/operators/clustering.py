@@ -178,21 +178,22 @@ def lloyd_round(points: DataFrame, centres: Sequence[tuple[int, Sequence[float]]
                     for i in range(dim)])
              .collect())
     by_id = {int(r["cluster_id"]): r for r in stats}
-    new, counts, shift = [], {}, 0.0
-    for cid, old in centres:
-        r = by_id.get(cid)
-        if r is None:
-            new.append((cid, list(old)))
-            counts[cid] = 0
-            continue
-        c = [float(r[f"m{i}"]) for i in range(dim)]
-        new.append((cid, c))
-        counts[cid] = int(r["n"])
-        shift = max(shift, math.sqrt(sum((a - b) ** 2 for a, b in zip(c, old))))
+    new, shift = moved_centres(centres, by_id)
+    counts = {cid: int(by_id[cid]["n"]) if cid in by_id else 0 for cid, _ in centres}
     cost = float(sum(float(r["cost"]) for r in stats))
     return RoundResult(new, counts, cost, shift)
 
 
+def moved_centres(centres: Sequence[tuple[int, Sequence[float]]], means) -> tuple[list[tuple[int, list[float]]], float]:
+    """Each centre at its cluster's mean (``m0, m1, ...`` of ``means[cluster_id]``), and the largest shift.
+
+    The centre of a cluster without points stays where it is.
+    """
+    new = [(cid, [float(means[cid][f"m{i}"]) for i in range(len(old))] if cid in means else list(old))
+           for cid, old in centres]
+    return new, max(math.dist(c, old) for (_, c), (_, old) in zip(new, centres))
+
+
 def update_centroids(points: DataFrame, centres, col: str = "features",
                      round_to: int | None = None) -> DataFrame:
     """One Lloyd step as a table ``cluster_id, n, center``."""
@@ -227,9 +228,7 @@ def kmeans_fit(points: DataFrame, seeds, max_iter: int = 100, tol: float = 0.03,
     the same points and seeds has finished
     (see ``tidepool.plans.clustering.RoundStore``).
     """
-    centres = _centres_list(seeds)
-    if round_to is not None:
-        centres = [(cid, [_py_round(v, round_to) for v in c]) for cid, c in centres]
+    centres = rounded_seeds(seeds, round_to)
     trace: list[tuple[int, float, float]] = []
     converged = False
     cached = points.select(col).persist(StorageLevel.MEMORY_AND_DISK)
@@ -251,6 +250,12 @@ def kmeans_fit(points: DataFrame, seeds, max_iter: int = 100, tol: float = 0.03,
         cached.unpersist()
 
 
+def rounded_seeds(seeds, round_to: int | None) -> list[tuple[int, list[float]]]:
+    """The seeds in order of their id, rounded like the points."""
+    centres = _centres_list(seeds)
+    return centres if round_to is None else [(cid, [_py_round(v, round_to) for v in c]) for cid, c in centres]
+
+
 def _py_round(v: float, digits: int) -> float:
     from decimal import ROUND_HALF_UP, Decimal
     return float(Decimal(repr(float(v))).quantize(Decimal(1).scaleb(-digits), ROUND_HALF_UP))

@@ -19,7 +19,6 @@ from __future__ import annotations
 import math
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -27,6 +26,7 @@ from tidepool.functions.arrays import let, shifted
 from tidepool.functions.parsing import decimal_value, score_value
 from tidepool.operators.skew import lookup_join
 from tidepool.operators.text import tokens_of
+from tidepool.session import stored
 
 # Words that flip the meaning of the words right after them.
 NEGATION_WORDS = ["not", "no", "never", "rarely", "hardly", "nothing", "nor", "neither",
@@ -81,13 +81,12 @@ def train_sentiment(labelled: DataFrame, text_col: str = "text", label_col: str
     n_pos, n_neg = label_counts.get(positive, 0), label_counts.get(negative, 0)
     if n_pos == 0 or n_neg == 0:
         raise ValueError("training data needs both labels")
-    # One row per training term: cached so the totals, the size check and
+    # One row per training term: stored so the totals, the size check and
     # scoring all read it without tokenizing the training texts again.
-    counts = (docs.select("label", F.explode("terms").alias("term"))
+    counts = stored(docs.select("label", F.explode("terms").alias("term"))
               .groupBy("term")
               .agg(F.sum((F.col("label") == positive).cast("long")).alias("p"),
-                   F.sum((F.col("label") == negative).cast("long")).alias("q"))
-              .persist(StorageLevel.MEMORY_AND_DISK))
+                   F.sum((F.col("label") == negative).cast("long")).alias("q")), "sentiment_terms")
     totals = counts.agg(F.sum("p").alias("sp"), F.sum("q").alias("sq"),
                         F.count("*").alias("v")).first()
     sp, sq, v = float(totals["sp"]), float(totals["sq"]), float(totals["v"])

@@ -18,6 +18,7 @@ from pyspark.sql import types as T
 from pyspark.errors import AnalysisException
 
 from tidepool.operators import clustering as ops
+from tidepool.operators import segment_counts
 from tidepool.session import fresh_work_path
 from tidepool.sources.delimited import vector_fields, write_delimited
 from tidepool.sources.tables import read_table
@@ -186,6 +187,11 @@ def cluster_projection(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.cluster_projection(*_labelled_cards(spark, data_dir), id_col="sl_no")
 
 
+def compare_segment_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    points = card_points(read_table(spark, data_dir, "card_customers"))
+    return segment_counts.compare_segment_counts(points, "sl_no", round_to=CARD_ROUNDING)
+
+
 # ---------------------------------------------------------------- restartable jobs
 
 def run_kmeans_job(spark: SparkSession, points: DataFrame, seeds: DataFrame, output_dir: str,
