@@ -59,6 +59,19 @@ def test_influence(spark, shape):
     assert sum(found.values()) == pytest.approx(len(ids), rel=1e-4)
 
 
+def test_influence_of_separate_groups_needs_few_rounds(spark, monkeypatch):
+    # Made up: two groups without follows between them; nobody is idle in the first, many are in the second.
+    draw, ids, rounds, write = np.random.default_rng(4), list(range(200)), [], graph.stored
+    links = [(int(a), int(b)) for a, b in draw.integers(0, 100, (900, 2))] + [(i, (i + 1) % 100) for i in range(100)]
+    links += [(int(a), int(b)) for a, b in zip(draw.integers(100, 130, 300), draw.integers(100, 200, 300), strict=True)]
+    monkeypatch.setattr(graph, "stored", lambda df, purpose: (rounds.append(purpose), write(df, purpose))[1])
+    profiles = spark.createDataFrame([(i, None) for i in ids], "id long, nickname string")
+    found = {r.id: r.influence for r in graph.member_influence(profiles, spark.createDataFrame(links, "id1 long, id2 long")).collect()}
+    exact = plain_influence(ids, links)
+    assert all(abs(found[i] - exact[i]) <= 1e-4 * exact[i] for i in ids)
+    assert rounds.count("influence") <= 25
+
+
 def test_suggestions(spark, duck, sf_dir):
     assert_same_rows(social.follow_suggestions(spark, sf_dir), duck, graph.FOLLOW_SUGGESTIONS_SQL)
 

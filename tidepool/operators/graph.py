@@ -7,6 +7,7 @@ are cut by tables written under the shared checkpoint folder.
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -15,6 +16,8 @@ from tidepool.operators.social import endpoint_attribute, mutual_counts
 from tidepool.session import stored
 
 DAMPING = 0.85
+# Earlier rounds that a round of the influence may draw on.
+MIXED_ROUNDS = 5
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -46,42 +49,77 @@ def connected_components(links: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- influence
 
+def _mixing_weights(sums: dict, n_earlier: int) -> list[float]:
+    """Shares of the last rounds' results, newest first, whose changes cancel out best."""
+    products = np.array([[sums[f"p{min(i, j)}{max(i, j)}"] for j in range(n_earlier + 1)] for i in range(n_earlier + 1)])
+    gram = products[0, 0] - products[0:1, 1:] - products[1:, 0:1] + products[1:, 1:]
+    shares = np.linalg.lstsq(gram, products[0, 0] - products[0, 1:], rcond=1e-12)[0]
+    return [1 - float(shares.sum()), *map(float, shares)]
+
+
 def member_influence(profiles: DataFrame, follows: DataFrame, damping: float = DAMPING,
                      max_error: float = 1e-4) -> DataFrame:
     """``id, nickname, influence`` of every member; influence adds up to the number of members.
 
     A member passes ``damping`` of their influence on to those they follow, in equal
     parts, or to all members if they follow nobody. Repeated follows count once; self
-    follows and unknown members not at all. Rounds go on until the result is proven to
-    lie within ``max_error`` of the exact solution, relative to each member's value: a
-    round shrinks the summed error to ``damping`` times what it was, so the error left is
-    at most damping / (1 - damping) times the summed change, and no value is below
-    1 - damping.
+    follows and unknown members not at all.
+
+    Each round starts from the mixture of the last rounds whose changes cancel out best
+    (Anderson acceleration), so groups with few follows between them do not slow it down.
+    Where a mixture did not bring the summed change below ``damping`` times its least so
+    far, plain rounds follow, which always do. Rounds end when every member lies within
+    ``max_error`` of the exact solution, relative to its value: if no value changes by
+    more than e * (1 - damping), the exact ones lie between 1 / (1 + e) and 1 / (1 - e)
+    times the new ones.
     """
     members = profiles.select("id")
     links = follows.where("id1 != id2").select("id1", "id2").distinct()
     for end in ("id1", "id2"):
         links = skew_split_join(links, members.withColumnRenamed("id", end), end, "left_semi")
     links = stored(links, "follow_links")
-    out = links.groupBy(F.col("id1").alias("id")).agg(F.count("*").alias("out"))
-    state = stored(members.join(out, "id", "left").select(
-        "id", F.coalesce("out", F.lit(0)).alias("out"), F.lit(1.0).alias("r"), F.lit(0.0).alias("moved")), "influence")
-    n = state.count()
+    out = stored(links.groupBy(F.col("id1").alias("id")).agg(F.count("*").alias("out")), "follow_counts")
     # Members who follow very many others: few by construction, so their parts are broadcast.
     hot = stored(hot_keys(links, "id1"), "busy_followers")
-    busy, others = links.join(F.broadcast(hot), "id1", "left_semi"), links.join(F.broadcast(hot), "id1", "left_anti")
+    # One row per member, or per few thousand follows, is joined in each round instead of one per follow.
+    followed = stored(skew_split_join(links, out.withColumnRenamed("id", "id1"), "id1")
+                      .groupBy("id1", F.pmod(F.xxhash64("id2"), F.ceil(F.col("out") / 4096)).alias("slice"))
+                      .agg(F.collect_list("id2").alias("followed")).drop("slice"), "followed")
+    busy = followed.join(F.broadcast(hot), "id1", "left_semi")
+    partitions = int(links.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    others = followed.join(F.broadcast(hot), "id1", "left_anti").repartition(partitions, "id1") \
+        .sortWithinPartitions("id1").persist()
+    # Results and changes of the last rounds, newest first.
+    state = stored(members.join(out, "id", "left").select(
+        "id", F.coalesce("out", F.lit(0)).alias("out"), F.array(F.lit(1.0)).alias("results"),
+        F.array(F.lit(0.0)).alias("changes")), "influence")
+    n, idle = state.agg(F.count("*"), F.count_if(F.col("out") == 0)).first()
+    weights, least, rounds = [1.0], float("inf"), 0
     while n:
-        parts = state.where("out > 0").select(F.col("id").alias("id1"), (F.col("r") / F.col("out")).alias("part"))
+        start = sum((F.col("results")[i] * w for i, w in enumerate(weights)), F.lit(0.0))
+        parts = state.where("out > 0").select(F.col("id").alias("id1"), (start / F.col("out")).alias("part"))
         busy_parts = parts.join(F.broadcast(hot), "id1", "left_semi")
         received = busy.join(F.broadcast(busy_parts), "id1").unionByName(others.join(parts, "id1")) \
-            .groupBy(F.col("id2").alias("id")).agg(F.sum("part").alias("received"))
-        idle = state.where("out = 0").select(F.coalesce(F.sum("r"), F.lit(0.0))).scalar()
-        new = (1 - damping) + damping * (F.coalesce("received", F.lit(0.0)) + idle / n)
-        state = stored(state.join(received, "id", "left").select(
-            "id", "out", new.alias("r"), F.abs(new - F.col("r")).alias("moved")), "influence")
-        if state.agg(F.sum("moved")).first()[0] * damping / (1 - damping) <= max_error * (1 - damping):
+            .select(F.explode("followed").alias("id"), "part").groupBy("id").agg(F.sum("part").alias("received"))
+        result = (1 - damping) + damping * (F.coalesce("received", F.lit(0.0)) + idle / n)
+        kept = min(rounds, MIXED_ROUNDS)
+        state = stored(state.join(received, "id", "left").select("id", "out", "results", "changes", start.alias("start"), result.alias("result")).select(
+            "id", "out", F.concat(F.array("result"), F.slice("results", 1, kept)).alias("results"),
+            F.concat(F.array(F.col("result") - F.col("start")), F.slice("changes", 1, kept)).alias("changes")), "influence")
+        change = F.col("changes")
+        sums = state.agg(
+            F.max(F.abs(change[0])).alias("most"), F.sum(F.abs(change[0])).alias("moved"),
+            *[F.sum(F.when(F.col("out") == 0, F.col("results")[i]).otherwise(0.0)).alias(f"idle{i}") for i in range(kept + 1)],
+            *[F.sum(change[i] * change[j]).alias(f"p{i}{j}") for i in range(kept + 1) for j in range(i, kept + 1)]).first().asDict()
+        if sums["most"] <= (1 - damping) * max_error / (1 + max_error):
             break
-    return profiles.select("id", "nickname").join(state.select("id", F.col("r").alias("influence")), "id")
+        mixed = sums["moved"] <= damping * least
+        least = min(least, sums["moved"])
+        weights = _mixing_weights(sums, kept) if mixed and kept else [1.0]
+        idle = sum(w * sums[f"idle{i}"] for i, w in enumerate(weights))
+        rounds += 1
+    others.unpersist()
+    return profiles.select("id", "nickname").join(state.select("id", F.col("results")[0].alias("influence")), "id")
 
 
 # ---------------------------------------------------------------- suggestions
