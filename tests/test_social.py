@@ -6,6 +6,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
+from tidepool.operators import skew
 from tidepool.operators import social as ops
 from tidepool.plans import social as jobs
 from tidepool.sources.tables import SCHEMAS
@@ -167,3 +168,13 @@ def test_sessions_of_a_very_active_actor(spark):
     got = ops.activity_sessions(spark.createDataFrame(rows, "by_who long, what_page long, action_time long"), gap=10)
     assert sorted(tuple(r) for r in got.collect()) == [(*w[:4], len(w[4])) for w in want]
     assert got.columns == ["by_who", "session_start", "session_end", "actions", "distinct_pages"]
+
+
+def test_pairs_per_task_stay_bounded(spark, monkeypatch):
+    # Made-up follows. However many there are, a task groups a bounded number of them.
+    follows = spark.range(20_000).selectExpr("id AS id1", "id * 7 % 20000 AS id2")
+    profiles = spark.range(20_000).selectExpr("id", "CAST(id % 3 AS INT) AS region_code")
+    monkeypatch.setattr(skew, "ROWS_PER_TASK", 500)
+    pairs = ops.mutual_counts(follows)
+    assert pairs.rdd.getNumPartitions() == 40
+    assert ops.endpoint_attribute(pairs, profiles, "region_code", 40).rdd.getNumPartitions() == 40

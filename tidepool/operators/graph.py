@@ -11,7 +11,7 @@ import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidepool.operators.skew import hot_keys, skew_split_join
+from tidepool.operators.skew import enough_partitions, hot_keys, skew_split_join
 from tidepool.operators.social import endpoint_attribute, mutual_counts
 from tidepool.session import stored
 
@@ -132,7 +132,9 @@ def follow_suggestions(profiles: DataFrame, follows: DataFrame, k: int = 10) ->
     smaller ids. The two steps meet in the member in the middle; one with very many
     followers is split over tasks.
     """
-    pairs = endpoint_attribute(mutual_counts(follows.where("id1 != id2")), profiles, "region_code").where("v_a = v_b")
+    partitions = enough_partitions(follows)
+    pairs = endpoint_attribute(mutual_counts(follows.where("id1 != id2"), partitions), profiles, "region_code",
+                               partitions).where("v_a = v_b")
     links = stored(pairs.select(F.explode(F.array(
         F.when(F.col("n_ab") > 0, F.struct(F.col("id_a").alias("id"), F.col("id_b").alias("followed"))),
         F.when(F.col("n_ba") > 0, F.struct(F.col("id_b").alias("id"), F.col("id_a").alias("followed"))))).alias("l"))

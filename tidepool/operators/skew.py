@@ -31,6 +31,18 @@ def default_hot_share(spark) -> float:
     return min(MAX_HOT_SHARE, max(MIN_HOT_SHARE, 1.0 / (2 * max(partitions, 1))))
 
 
+ROWS_PER_TASK = 500_000
+
+
+def enough_partitions(df: DataFrame) -> int:
+    """Partitions that leave each task a bounded number of ``df``'s rows, however many there are.
+
+    Rows of a few numbers compress so well that partitions sized by their shuffled bytes
+    hold many millions of them, and a task that groups or sorts them needs gigabytes.
+    """
+    return max(df.sparkSession.sparkContext.defaultParallelism, -(-df.count() // ROWS_PER_TASK))
+
+
 _HOWS = ("inner", "left", "left_semi", "left_anti")
 
 
@@ -79,7 +91,7 @@ def _equi_join(left: DataFrame, right: DataFrame, keys: list[str], how: str,
 def skew_split_join(big: DataFrame, dim: DataFrame, keys: str | Sequence[str],
                     how: str = "inner", min_share: float | None = None,
                     dim_unique: bool = True,
-                    condition: Column | None = None) -> DataFrame:
+                    condition: Column | None = None, partitions: int | None = None) -> DataFrame:
     """Join a large, possibly skewed ``big`` to ``dim`` on equal ``keys``.
 
     ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti`` (the rows
@@ -95,13 +107,16 @@ def skew_split_join(big: DataFrame, dim: DataFrame, keys: str | Sequence[str],
       shuffle partitions, so it spreads over more tasks the more rows it has. The salt is a hash of the row and its input
       partition, so a re-run task assigns the same salts.
 
-    All other keys use a regular shuffle join, which AQE may still re-plan.
+    All other keys use a regular shuffle join, which AQE may still re-plan. With
+    ``partitions`` their rows are dealt over that many tasks, which AQE then keeps.
     """
     if how not in _HOWS:
         raise ValueError(f"skew_split_join supports {_HOWS}")
     ks = _as_list(keys)
     hot = F.broadcast(hot_keys(big, ks, min_share))
     big_cold = big.join(hot, ks, "left_anti")
+    if partitions:
+        big_cold = big_cold.repartition(partitions, *ks)
     if dim_unique:
         dim_hot = dim.join(hot, ks, "left_semi")
         hot_part = _equi_join(big.join(hot, ks, "left_semi"), F.broadcast(dim_hot), ks, how, condition)

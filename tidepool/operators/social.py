@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidepool.operators.skew import skew_split_join
+from tidepool.operators.skew import enough_partitions, skew_split_join
 
 NOW = 1_000_000
 INACTIVE_GAP = 90
@@ -255,26 +255,29 @@ WHERE 1000000 - a.t > 2160
 
 # ---------------------------------------------------------------- reciprocity
 
-def mutual_counts(follows: DataFrame) -> DataFrame:
+def mutual_counts(follows: DataFrame, partitions: int | None = None) -> DataFrame:
     """``id_a, id_b, n_ab, n_ba``: rows each way per unordered pair, ``id_a <= id_b``.
 
     One grouping brings both directions of a pair together, so reciprocity needs
     no join of the pairs with themselves. It is keyed by the pair, so a
     celebrity's edges spread over many tasks. A self-follow counts in ``n_ab``.
+    The pairs lie in ``partitions`` tasks, by default as many as their rows need.
     """
     return (follows.where(F.col("id1").isNotNull() & F.col("id2").isNotNull())
-            .groupBy(F.least("id1", "id2").alias("id_a"), F.greatest("id1", "id2").alias("id_b"))
-            .agg(F.count_if(F.col("id1") <= F.col("id2")).alias("n_ab"),
-                 F.count_if(F.col("id1") > F.col("id2")).alias("n_ba")))
+            .select(F.least("id1", "id2").alias("id_a"), F.greatest("id1", "id2").alias("id_b"),
+                    (F.col("id1") <= F.col("id2")).alias("forward"))
+            .repartition(partitions or enough_partitions(follows), "id_a", "id_b")
+            .groupBy("id_a", "id_b")
+            .agg(F.count_if("forward").alias("n_ab"), F.count_if(~F.col("forward")).alias("n_ba")))
 
 
-def endpoint_attribute(pairs: DataFrame, profiles: DataFrame, column: str) -> DataFrame:
+def endpoint_attribute(pairs: DataFrame, profiles: DataFrame, column: str, partitions: int) -> DataFrame:
     """Add ``v_a, v_b``, a profile attribute of both ends, to pairs where both are set.
 
     Each pair is split into its two endpoints, which are joined to the
     profiles in one skew-aware join (a celebrity appears in many pairs) and
     regrouped by pair. The regrouping is keyed by the pair itself, so it has
-    no hot key.
+    no hot key. Both steps use ``partitions`` tasks.
     """
     values = (profiles.where(F.col(column).isNotNull())
               .select(F.col("id"), F.col(column).alias("v")))
@@ -282,8 +285,8 @@ def endpoint_attribute(pairs: DataFrame, profiles: DataFrame, column: str) -> Da
         F.struct(F.col("id_a").alias("id"), F.lit(0).alias("role")),
         F.struct(F.col("id_b").alias("id"), F.lit(1).alias("role")))).alias("e")
     ).select(*pairs.columns, "e.id", "e.role")
-    with_v = skew_split_join(ends, values, "id", "inner")
-    return (with_v.groupBy(*pairs.columns)
+    with_v = skew_split_join(ends, values, "id", "inner", partitions=partitions).drop("id")
+    return (with_v.repartition(partitions, "id_a", "id_b").groupBy(*pairs.columns)
             .agg(F.max(F.when(F.col("role") == 0, F.col("v"))).alias("v_a"),
                  F.max(F.when(F.col("role") == 1, F.col("v"))).alias("v_b"))
             .where(F.col("v_a").isNotNull() & F.col("v_b").isNotNull()))
@@ -291,10 +294,11 @@ def endpoint_attribute(pairs: DataFrame, profiles: DataFrame, column: str) -> Da
 
 def same_region_unreciprocated_edges(profiles: DataFrame, follows: DataFrame) -> DataFrame:
     """Distinct edges ``(id1, id2)`` within one region that have no reverse edge."""
-    one_way = (mutual_counts(follows.where(F.col("id1") != F.col("id2")))
+    partitions = enough_partitions(follows)
+    one_way = (mutual_counts(follows.where(F.col("id1") != F.col("id2")), partitions)
                .where((F.col("n_ab") == 0) | (F.col("n_ba") == 0)))
     forward = F.col("n_ab") > 0
-    return (endpoint_attribute(one_way, profiles, "region_code").where(F.col("v_a") == F.col("v_b"))
+    return (endpoint_attribute(one_way, profiles, "region_code", partitions).where(F.col("v_a") == F.col("v_b"))
             .select(F.when(forward, F.col("id_a")).otherwise(F.col("id_b")).alias("id1"),
                     F.when(forward, F.col("id_b")).otherwise(F.col("id_a")).alias("id2")))
 
@@ -352,7 +356,8 @@ def follow_matrix(profiles: DataFrame, follows: DataFrame, column: str,
 
     A self-follow is its own reverse, so it counts as reciprocated.
     """
-    pairs = endpoint_attribute(mutual_counts(follows), profiles, column)
+    partitions = enough_partitions(follows)
+    pairs = endpoint_attribute(mutual_counts(follows, partitions), profiles, column, partitions)
     edges = pairs.select(F.explode(F.array(
         F.struct(F.col("v_a").alias(source), F.col("v_b").alias(target), F.col("n_ab").alias("n"),
                  ((F.col("n_ba") > 0) | (F.col("id_a") == F.col("id_b"))).alias("mutual")),
