@@ -38,3 +38,15 @@ def test_small_tables(spark, name, sql, rows):
     con.register("follows", follows.toArrow())
     con.register("activity", activity.toArrow())
     assert_same_rows(getattr(feeds, name)(follows, activity), con, sql)
+
+
+def test_full_feeds_get_no_older_actions(spark, monkeypatch):
+    # Made up: member 1 follows 40 others with one last action each, member 2 follows only three of them.
+    follows = spark.createDataFrame([(1, b) for b in range(100, 140)] + [(2, b) for b in range(100, 103)], "id1 long, id2 long")
+    activity = spark.createDataFrame([(t, b, 5, "viewed", b * 10 - t) for b in range(100, 140) for t in range(30)],
+                                     "action_id long, by_who long, what_page long, action_type string, action_time long")
+    tables, write = {}, feeds.stored
+    monkeypatch.setattr(feeds, "stored", lambda df, purpose: tables.setdefault(purpose, write(df, purpose)))
+    assert feeds.member_feed(follows, activity).groupBy("id").count().where("count = 20").count() == 2
+    oldest = tables["feed_sources"].select("id", "oldest").distinct().collect()
+    assert sorted(map(tuple, oldest)) == [(1, 1200), (2, None)]

@@ -59,7 +59,8 @@ def member_feed(follows: DataFrame, activity: DataFrame, k: int = FEED_LENGTH) -
     Equal ticks are ordered by the other columns, nulls first. A feed draws on the ``k``
     followed members with the latest last actions only, and of the j-th of them on the
     ``k + 1 - j`` latest. So follow pairs first meet one action per actor, and only the
-    pairs that can still matter meet the others.
+    pairs that can still matter meet the others. Where ``k`` members are left, their last
+    actions fill a feed, so nothing older than the oldest of these is sent to it.
     """
     columns = ["action_id", "by_who", "what_page", "action_type", "action_time"]
     in_log = Window.partitionBy("by_who").orderBy(*_newest_first())
@@ -67,13 +68,17 @@ def member_feed(follows: DataFrame, activity: DataFrame, k: int = FEED_LENGTH) -
     actors = stored(latest.groupBy("by_who").agg(F.sort_array(F.collect_list(F.struct(
         "place", *[c for c in columns if c != "by_who"]))).alias("actions")), "latest_actions")
 
-    in_feed = Window.partitionBy("id").orderBy(*_newest_first())
+    member = Window.partitionBy("id")
+    in_feed = member.orderBy(*_newest_first())
     pairs = follows.where("id1 != id2").select(F.col("id1").alias("id"), F.col("id2").alias("by_who")).distinct()
     last = actors.select("by_who", F.col("actions")[0].alias("last")).select("by_who", "last.*").drop("place")
     sources = stored(skew_split_join(pairs, last, "by_who").withColumn("source", F.row_number().over(in_feed))
-                     .where(F.col("source") <= k).select("id", "by_who", "source"), "feed_sources")
-    actions = skew_split_join(sources, actors, "by_who").select(
-        "id", "by_who", F.explode(F.slice("actions", F.lit(1), k + 1 - F.col("source"))).alias("action"))
+                     .where(F.col("source") <= k)
+                     .withColumn("oldest", F.when(F.count("*").over(member) == k, F.min("action_time").over(member)))
+                     .select("id", "by_who", "source", "oldest"), "feed_sources")
+    recent = F.filter(F.slice("actions", F.lit(1), k + 1 - F.col("source")),
+                      lambda a: F.col("oldest").isNull() | (a["action_time"] >= F.col("oldest")))
+    actions = skew_split_join(sources, actors, "by_who").select("id", "by_who", F.explode(recent).alias("action"))
     return (actions.select("id", "by_who", "action.*").withColumn("rank", F.row_number().over(in_feed))
             .where(F.col("rank") <= k).select("id", "rank", *columns))
 
