@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections import Counter
+
 import numpy as np
 import pytest
 
@@ -76,6 +78,50 @@ def test_suggestions(spark, duck, sf_dir):
     assert_same_rows(social.follow_suggestions(spark, sf_dir), duck, graph.FOLLOW_SUGGESTIONS_SQL)
 
 
+def plain_suggestions(regions, links, k=10):
+    links = {(a, b) for a, b in links if a != b and regions.get(a) is not None and regions[a] == regions.get(b)}
+    followed = {}
+    for a, b in links:
+        followed.setdefault(a, set()).add(b)
+    rows = []
+    for m, through in followed.items():
+        shared = Counter(c for v in through for c in followed.get(v, ()) if c != m and c not in through)
+        best = sorted(shared.items(), key=lambda s: (-s[1], s[0]))[:k]
+        rows += [(m, rank, c, f"n{c}", n) for rank, (c, n) in enumerate(best, 1)]
+    return sorted(rows)
+
+
+@pytest.mark.parametrize("pairs_per_link", [0, 3, 50])
+def test_suggestions_through_celebrities(spark, monkeypatch, pairs_per_link):
+    # Made up: members 0 to 4 of each region have many followers and follow many.
+    draw = np.random.default_rng(8)
+    regions = {i: [1, 2, None][i // 150] for i in range(450)}
+    links = [(int(a), int(b)) for a, b in draw.integers(0, 460, (2500, 2))]
+    for first in (0, 150, 300):
+        for star in range(first, first + 5):
+            links += [(int(a), star) for a in draw.integers(first, first + 150, 120)]
+            links += [(star, int(b)) for b in draw.integers(first, first + 150, 80)]
+    monkeypatch.setattr(graph, "BUSY_PAIRS_PER_LINK", pairs_per_link)
+    profiles = spark.createDataFrame([(i, f"n{i}", r) for i, r in regions.items()], "id long, nickname string, region_code int")
+    found = graph.follow_suggestions(profiles, spark.createDataFrame(links, "id1 long, id2 long"))
+    assert sorted(map(tuple, found.collect())) == plain_suggestions(regions, links)
+
+
+def test_suggestions_do_not_pair_all_around_a_celebrity(spark, monkeypatch):
+    # Made up: 600 members follow member 0, who follows 500 others.
+    links, joined, join = [(i, 0) for i in range(1, 601)] + [(0, i) for i in range(601, 1101)], [], graph.skew_split_join
+
+    def counted(*args, **options):
+        result = join(*args, **options)
+        joined.append(result.count())
+        return result
+    monkeypatch.setattr(graph, "skew_split_join", counted)
+    profiles = spark.createDataFrame([(i, f"n{i}", 1) for i in range(1101)], "id long, nickname string, region_code int")
+    found = graph.follow_suggestions(profiles, spark.createDataFrame(links, "id1 long, id2 long"))
+    assert sorted(map(tuple, found.collect())) == plain_suggestions(dict.fromkeys(range(1101), 1), links)
+    assert sum(joined) < 30 * len(links)
+
+
 def test_contact_groups(spark, duck, sf_dir):
     pairs = duck.execute(spatial.PAIRS_WITHIN_SQL).fetchall()
     groups = plain_groups(pairs)

@@ -11,13 +11,17 @@ import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidepool.operators.skew import enough_partitions, hot_keys, skew_split_join
+from tidepool.operators.skew import ROWS_PER_TASK, enough_partitions, hot_keys, skew_split_join
 from tidepool.operators.social import endpoint_attribute, mutual_counts
 from tidepool.session import stored
 
 DAMPING = 0.85
 # Earlier rounds that a round of the influence may draw on.
 MIXED_ROUNDS = 5
+# Members whose followers are not paired with those they follow: that many pairs per link, and so many a region.
+# Each subset of them has a ranking of its own, so their number stays small.
+BUSY_PAIRS_PER_LINK = 50
+BUSY_PER_REGION = 3
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -124,31 +128,81 @@ def member_influence(profiles: DataFrame, follows: DataFrame, damping: float = D
 
 # ---------------------------------------------------------------- suggestions
 
+def _busy_middles(links: DataFrame) -> tuple[DataFrame, int]:
+    """``middle, bit`` of members whose followers times followed far exceed their links, and all other such pairs.
+
+    They are the ``BUSY_PER_REGION`` busiest of each region, told apart there by their bit.
+    """
+    ends = links.select("region", F.explode(F.array(
+        F.struct(F.col("followed").alias("middle"), F.lit(1).alias("followers"), F.lit(0).alias("follows")),
+        F.struct(F.col("id").alias("middle"), F.lit(0).alias("followers"), F.lit(1).alias("follows")))).alias("e"))
+    pairs = F.col("followers") * F.col("follows")
+    middles = stored(ends.select("region", "e.*").groupBy("region", "middle")
+                     .agg(F.sum("followers").alias("followers"), F.sum("follows").alias("follows"))
+                     .select("region", "middle", pairs.alias("pairs"), (F.col("followers") + F.col("follows")).alias("links"))
+                     .where("pairs > 0"), "middles")
+    busiest = Window.partitionBy("region").orderBy(F.desc("pairs"), "middle")
+    busy = stored(middles.where(F.col("pairs") > BUSY_PAIRS_PER_LINK * F.col("links"))
+                  .withColumn("place", F.row_number().over(busiest)).where(F.col("place") <= BUSY_PER_REGION)
+                  .select("middle", F.expr("shiftleft(1, place - 1)").alias("bit")), "busy_middles")
+    return busy, middles.join(F.broadcast(busy), "middle", "left_anti").agg(F.sum("pairs")).first()[0] or 0
+
+
 def follow_suggestions(profiles: DataFrame, follows: DataFrame, k: int = 10) -> DataFrame:
     """``id, rank, suggested_id, nickname, shared``: up to ``k`` members to follow next.
 
     Candidates are followed by ``shared`` of the members that the member follows, all in
     one region, and not yet followed themselves. More shared ones come first, then
-    smaller ids. The two steps meet in the member in the middle; one with very many
-    followers is split over tasks.
+    smaller ids.
+
+    The two steps meet in the member in the middle. A celebrity's followers are not paired
+    with all whom the celebrity follows. All who follow the same celebrities of a region
+    share one ranking of the members whom those follow, and each takes its first places: as
+    many as are wanted, plus those that they may have to pass over. A candidate below these
+    can only be among the best if another middle leads to it too, and then it is paired.
     """
     partitions = enough_partitions(follows)
     pairs = endpoint_attribute(mutual_counts(follows.where("id1 != id2"), partitions), profiles, "region_code",
                                partitions).where("v_a = v_b")
-    links = stored(pairs.select(F.explode(F.array(
+    links = stored(pairs.select(F.col("v_a").alias("region"), F.explode(F.array(
         F.when(F.col("n_ab") > 0, F.struct(F.col("id_a").alias("id"), F.col("id_b").alias("followed"))),
         F.when(F.col("n_ba") > 0, F.struct(F.col("id_b").alias("id"), F.col("id_a").alias("followed"))))).alias("l"))
-        .where("l is not null").select("l.*"), "region_links")
-    two_steps = skew_split_join(links.withColumnRenamed("followed", "middle"),
-                                links.select(F.col("id").alias("middle"), F.col("followed").alias("suggested_id")),
-                                "middle", dim_unique=False).where("id != suggested_id")
+        .where("l is not null").select("region", "l.*"), "region_links")
+    busy, n_pairs = _busy_middles(links)
+    to_busy, from_busy = (F.broadcast(busy.withColumnRenamed("middle", end)) for end in ("followed", "id"))
+    # The celebrities that a member follows, and those that follow a candidate, as bits.
+    followers = stored(links.join(to_busy, "followed", "left").groupBy("region", "id").agg(
+        F.count("*").cast("int").alias("links"), F.bit_or(F.coalesce("bit", F.lit(0))).alias("stars")), "followers")
+    candidates = stored(links.join(from_busy, "id").groupBy("region", F.col("followed").alias("suggested_id")).agg(
+        F.bit_or("bit").alias("fans")), "candidates")
+    common = F.bit_count(F.col("stars").bitwiseAND(F.coalesce("fans", F.lit(0)))).alias("common")
+
+    best_first = Window.partitionBy("region", "stars").orderBy(F.desc("common"), "suggested_id")
+    ranking = stored(candidates.join(F.broadcast(followers.where("stars > 0").select("region", "stars").distinct()), "region")
+                     .select("region", "stars", "suggested_id", common).where("common > 0")
+                     .withColumn("place", F.row_number().over(best_first)), "ranking")
+    # Passed over are the member and those already followed.
+    places = followers.where("stars > 0").select(
+        "region", "stars", "id", F.explode(F.sequence(F.lit(1), F.col("links") + 1 + k)).alias("place"))
+    listed = skew_split_join(places, ranking, ["region", "stars", "place"])
+
+    firsts = stored(skew_split_join(links.join(to_busy, "followed", "left_anti"), followers.select("id", "stars"), "id")
+                    .select("id", F.col("followed").alias("middle"), "stars"), "first_steps")
+    seconds = stored(skew_split_join(links.join(from_busy, "id", "left_anti").select(
+        F.col("id").alias("middle"), F.col("followed").alias("suggested_id")),
+        candidates.select("suggested_id", "fans"), "suggested_id", "left"), "second_steps")
+    partitions = max(partitions, -(-n_pairs // ROWS_PER_TASK))
+    two_steps = skew_split_join(firsts, seconds, "middle", dim_unique=False, partitions=partitions)
     # Links that exist take part in the count, which marks them without another join.
-    counted = two_steps.select("id", "suggested_id", F.lit(1).alias("step")).unionByName(
-        links.select("id", F.col("followed").alias("suggested_id"), F.lit(None).cast("int").alias("step"))) \
-        .groupBy("id", "suggested_id").agg(F.count("step").alias("shared"), F.count("*").alias("rows")) \
-        .where("shared = rows")
+    counted = two_steps.select("id", "suggested_id", F.lit(1).alias("step"), common).unionByName(
+        listed.select("id", "suggested_id", F.lit(0).alias("step"), "common")).unionByName(
+        links.select("id", F.col("followed").alias("suggested_id"), F.lit(None).cast("int").alias("step"), F.lit(0).alias("common"))) \
+        .where("id != suggested_id").repartition(partitions, "id", "suggested_id").groupBy("id", "suggested_id").agg(
+            (F.sum("step") + F.max("common")).alias("shared"), F.count("step").alias("steps"), F.count("*").alias("rows")) \
+        .where("steps = rows")
     in_order = Window.partitionBy("id").orderBy(F.desc("shared"), "suggested_id")
-    best = counted.withColumn("rank", F.row_number().over(in_order)).where(F.col("rank") <= k)
+    best = stored(counted.withColumn("rank", F.row_number().over(in_order)).where(F.col("rank") <= k)
+                  .select("id", "rank", "suggested_id", "shared"), "suggestions")
     names = profiles.select(F.col("id").alias("suggested_id"), "nickname")
     return skew_split_join(best, names, "suggested_id").select("id", "rank", "suggested_id", "nickname", "shared")
 
