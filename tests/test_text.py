@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
+from tidepool.functions import porter
 from tidepool.functions.porter import porter_stem, stem_array
 from tidepool.operators import text as ops
 from tidepool.plans import text as jobs
@@ -119,3 +120,17 @@ def test_long_chains_of_words_are_tokenized(spark, part):
     text = part * (1_000_000 // len(part)) + "c"
     docs = spark.createDataFrame([(0, text)], "doc_id long, document string")
     assert ops.tokenize(docs).count() == (1 if part != "- " else 500_001)
+
+
+def test_preprocess_splits_each_text_once(spark):
+    docs = spark.range(3).selectExpr("id AS doc_id", "concat('Some words ', id) AS document")
+    plan = ops.preprocess(docs)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("regexp_extract_all") == 1
+
+
+def test_every_suffix_is_stemmed_by_the_plain_rules(spark):
+    # Made-up words: each suffix of the rules after stems of different measure.
+    suffixes = {s for _, group in porter.STEPS for s in group} | {"sses", "ies", "ss", "eed", "ated", "bling", "izing"}
+    words = sorted({stem + suffix for stem in ("", "b", "tr", "sky", "oper", "control", "relat", "fil") for suffix in suffixes})
+    found = spark.createDataFrame([(w,) for w in words], "w string").select("w", porter_stem("w")).collect()
+    assert {w: s for w, s in found} == {w: porter_plain.stem(w) for w in words}

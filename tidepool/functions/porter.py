@@ -162,22 +162,34 @@ def step5b(w: str, p: str) -> str:
             f"THEN {_stem(w, 1)} ELSE {w} END)")
 
 
-STEPS = [step1a, step1b, step1c, step2, step3, step4, step5, step5b]
+# Each step with the suffixes that its rules look for; it leaves all other words as they are.
+STEPS = [
+    (step1a, ["s"]), (step1b, ["ed", "ing"]), (step1c, ["y"]), (step2, [s for s, _ in STEP2_RULES]),
+    (step3, [s for s, _ in STEP3_RULES]), (step4, STEP4_SUFFIXES), (step5, ["e"]), (step5b, ["ll"]),
+]
+
+
+def may_change(w: str, suffixes: list[str]) -> str:
+    """SQL for a quick test that holds for every word with one of the ``suffixes``, and for few others."""
+    n = min(2, *map(len, suffixes)) if len(suffixes) > 1 else len(suffixes[0])
+    endings = ", ".join(f"'{e}'" for e in sorted({s[-n:] for s in suffixes}))
+    return f"substring({w}, -{n}, {n}) IN ({endings})"
 
 
 def stem_array_sql(words: str) -> str:
     """SQL for the Porter stems of every element of the array expression ``words``.
 
-    Each step is its own pair of array transforms - one attaching the
-    consonant/vowel pattern, one applying the rules - so each rule reads the
-    word and pattern as plain struct fields and the expression grows linearly
-    with the number of steps.
+    Each step is its own array transform. Words whose ending no rule of the step
+    can match pass through it; for the others, an inner transform binds the word and
+    its consonant/vowel pattern, so each rule reads them as plain struct fields and
+    the expression grows linearly with the number of steps.
     """
     a = words
-    for i, step in enumerate(STEPS):
+    for i, (step, suffixes) in enumerate(STEPS):
         x, s = f"x{i}", f"s{i}"
-        a = (f"transform(transform({a}, {x} -> named_struct('w', {x}, 'p', {cv_pattern(x)})), "
-             f"{s} -> {step(f'{s}.w', f'{s}.p')})")
+        changed = (f"element_at(transform(array(named_struct('w', {x}, 'p', {cv_pattern(x)})), "
+                   f"{s} -> {step(f'{s}.w', f'{s}.p')}), 1)")
+        a = f"transform({a}, {x} -> CASE WHEN {may_change(x, suffixes)} THEN {changed} ELSE {x} END)"
     return f"zip_with({words}, {a}, (o, t) -> CASE WHEN length(o) <= 2 THEN o ELSE t END)"
 
 

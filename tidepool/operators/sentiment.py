@@ -36,8 +36,8 @@ NEGATION_SCOPE = 3
 MAX_BROADCAST_TERMS = 2_000_000
 
 
-def sentiment_terms(document: Column, scope: int = NEGATION_SCOPE) -> Column:
-    """Distinct lower-cased tokens with negation marks, as an array.
+def sentiment_terms(tokens: Column, scope: int = NEGATION_SCOPE) -> Column:
+    """Distinct lower-cased ``tokens`` of a document with negation marks, as an array.
 
     The previous ``scope`` tokens of every position come from shifted copies
     of the token array zipped alongside it, so marking is linear in the
@@ -56,7 +56,7 @@ def sentiment_terms(document: Column, scope: int = NEGATION_SCOPE) -> Column:
         t = z["t"]
         return F.when(negated & t.rlike(r"[\p{L}\p{N}]"), F.concat(F.lit("not_"), t)).otherwise(t)
 
-    return let(F.transform(tokens_of(document), lambda t: F.lower(t)),
+    return let(F.transform(tokens, lambda t: F.lower(t)),
                lambda toks: F.array_distinct(F.transform(zipped_of(toks), mark)))
 
 
@@ -75,7 +75,7 @@ def train_sentiment(labelled: DataFrame, text_col: str = "text", label_col: str
                     alpha: float = 1.0) -> NaiveBayesModel:
     """Fit binarized multinomial Naive Bayes with Laplace smoothing ``alpha``."""
     docs = labelled.select(F.col(label_col).alias("label"),
-                           sentiment_terms(F.col(text_col)).alias("terms"))
+                           sentiment_terms(tokens_of(F.col(text_col))).alias("terms"))
     label_counts = {r["label"]: r["n"] for r in
                     docs.groupBy("label").agg(F.count("*").alias("n")).collect()}
     n_pos, n_neg = label_counts.get(positive, 0), label_counts.get(negative, 0)
@@ -98,9 +98,13 @@ def train_sentiment(labelled: DataFrame, text_col: str = "text", label_col: str
 
 
 def classify_sentiment(docs: DataFrame, model: NaiveBayesModel, text_col: str = "document",
-                       keep: tuple[str, ...] = ()) -> DataFrame:
-    """``doc_id, sentiment_label`` (+ ``keep`` columns); NULL for a document with no tokens."""
-    staged = docs.select("doc_id", *keep, sentiment_terms(F.col(text_col)).alias("_terms_arr"))
+                       keep: tuple[str, ...] = (), tokens_col: str | None = None) -> DataFrame:
+    """``doc_id, sentiment_label`` (+ ``keep`` columns); NULL for a document with no tokens.
+
+    With ``tokens_col`` the text is split already.
+    """
+    tokens = F.col(tokens_col) if tokens_col else tokens_of(F.col(text_col))
+    staged = docs.select("doc_id", *keep, sentiment_terms(tokens).alias("_terms_arr"))
     exploded = staged.select("doc_id", *keep, F.explode_outer("_terms_arr").alias("term"))
     scored = (lookup_join(exploded, model.weights, "term", MAX_BROADCAST_TERMS)
               .groupBy("doc_id")

@@ -35,15 +35,16 @@ MAX_GAZETTEER_ROWS = 100_000
 
 # ---------------------------------------------------------------- tokens with context
 
-def tokens_with_context(docs: DataFrame, text_col: str = "document") -> DataFrame:
-    """``doc_id, pos, token, prev_token, next_token`` for every token."""
+def tokens_with_context(docs: DataFrame, text_col: str = "document", tokens_col: str | None = None) -> DataFrame:
+    """``doc_id, pos, token, prev_token, next_token`` for every token; from ``tokens_col`` if the text is split already."""
     def zipped_of(toks: Column) -> Column:
         nxt = F.slice(F.concat(F.slice(toks, 2, F.greatest(F.size(toks) - 1, F.lit(0))),
                                F.array(F.lit(None).cast("string"))), 1, F.size(toks))
         return F.arrays_zip(toks.alias("token"), shifted(toks, 1).alias("prev_token"),
                             nxt.alias("next_token"))
 
-    staged = docs.select("doc_id", let(tokens_of(F.col(text_col)), zipped_of).alias("_z"))
+    tokens = F.col(tokens_col) if tokens_col else tokens_of(F.col(text_col))
+    staged = docs.select("doc_id", let(tokens, zipped_of).alias("_z"))
     return (staged.select("doc_id", F.posexplode("_z").alias("pos", "z"))
             .select("doc_id", "pos", "z.token", "z.prev_token", "z.next_token"))
 
@@ -119,14 +120,17 @@ def _entity_type(tag: Column) -> Column:
     return F.when(tag.isNull() | (tag == "O"), F.lit("O")).otherwise(F.substring(tag, 3, F.length(tag)))
 
 
-def tag_entities_learned(tokens: DataFrame, model: LookupTagger) -> DataFrame:
+def tag_entities_learned(tokens: DataFrame, model: LookupTagger, names_only: bool = False) -> DataFrame:
     """``doc_id, pos, token, iob`` from the learned entity tables.
 
     The token's own tag comes from the tables; the previous token is tagged
     by the same tables, and an inside tag (``I-X``) whose previous token is
-    not of type X becomes ``B-X``, so every chunk starts with B.
+    not of type X becomes ``B-X``, so every chunk starts with B. With ``names_only``
+    tokens tagged O are left out, and those before them are not looked up.
     """
     own = apply_lookup(tokens, model, "token", "own_")
+    if names_only:
+        own = own.where("own_tag != 'O'")
     both = apply_lookup(own, model, "prev_token", "prev_")
     t = F.col("own_tag")
     prev_type = _entity_type(F.col("prev_tag"))

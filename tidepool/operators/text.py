@@ -106,14 +106,15 @@ def is_stop_word(word: Column, stop_words: Sequence[str]) -> Column:
     return F.lower(word).isin([w.lower() for w in stop_words])
 
 
-def cleaned_arrays(document: Column, stop_words: Sequence[str] | None = None) -> dict[str, Column]:
-    """The four token arrays of a document as expressions, in pipeline order.
+def cleaned_arrays(document: Column, stop_words: Sequence[str] | None = None,
+                   tokens: Column | None = None) -> dict[str, Column]:
+    """The token arrays of a document as expressions, in pipeline order; from its ``tokens`` if they are there.
 
     ``normalized`` and ``clean`` are arrays of ``(pos, w)`` structs, so each
     word keeps its original token position.
     """
     words = default_stop_words() if stop_words is None else list(stop_words)
-    tokens = tokens_of(document)
+    tokens = tokens_of(document) if tokens is None else tokens
     indexed = F.transform(tokens, lambda t, i: F.struct(i.alias("pos"), normalize(t).alias("w")))
     normalized = F.filter(indexed, lambda s: F.length(s["w"]) > 0)
     clean = F.filter(normalized, lambda s: ~is_stop_word(s["w"], words))
@@ -151,9 +152,10 @@ def preprocess(docs: DataFrame, stop_words: Sequence[str] | None = None) -> Data
 
     Map-only: every array is computed from the document in the same task.
     """
-    arrays = cleaned_arrays(F.col("document"), stop_words)
-    staged = docs.select("doc_id", "document",
-                         arrays["tokens"].alias("tokens"),
+    # A column of its own, so that the arrays drawn from it do not split the text again.
+    tokenized = docs.select("doc_id", "document", tokens_of(F.col("document")).alias("tokens"))
+    arrays = cleaned_arrays(F.col("document"), stop_words, F.col("tokens"))
+    staged = tokenized.select("doc_id", "document", "tokens",
                          arrays["normalized"].alias("_norm"),
                          arrays["clean"].alias("_clean"))
     words = staged.select(

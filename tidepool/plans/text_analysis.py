@@ -28,12 +28,12 @@ def annotate_reviews(reviews: DataFrame, sentiment_train: DataFrame, tagged_toke
         "doc_id", "price", F.coalesce("review_text", F.lit("")).alias("document")), "review_documents")
     # Stored before it is joined: the optimizer would carry the long stemming expression through every join.
     words = stored(text.preprocess(docs).select("doc_id", "tokens", "stems"), "review_words")
-    tokens = tag.tokens_with_context(docs)
+    tokens = tag.tokens_with_context(words, tokens_col="tokens")
     tags = tag.tag_pos(tokens, tag.train_lookup_tagger(tagged_tokens, "pos_tag")).groupBy("doc_id").agg(
         F.transform(F.sort_array(F.collect_list(F.struct("pos", "tag"))), lambda t: t["tag"]).alias("tags"))
-    chunks = tag.entity_chunks(tag.tag_entities_learned(tokens, tag.train_lookup_tagger(tagged_tokens, "entity_tag")))
-    labels = senti.classify_sentiment(docs, senti.train_sentiment(sentiment_train), keep=("price",))
-    return (words.join(tags, "doc_id", "left").join(labels, "doc_id")
+    chunks = tag.entity_chunks(tag.tag_entities_learned(tokens, tag.train_lookup_tagger(tagged_tokens, "entity_tag"), names_only=True))
+    labels = senti.classify_sentiment(words, senti.train_sentiment(sentiment_train), tokens_col="tokens")
+    return (words.join(tags, "doc_id", "left").join(labels, "doc_id").join(docs.select("doc_id", "price"), "doc_id")
             .join(tag.entities_per_document(docs, chunks), "doc_id")
             .withColumn("tags", F.coalesce("tags", F.array().cast("array<string>"))).select(*COLUMNS, "price"))
 
