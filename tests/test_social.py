@@ -132,6 +132,20 @@ def test_tiny_unreciprocated(tiny):
     assert _pairs(ops.unreciprocated_targets(profiles, follows), "id") == [(3,)]
 
 
+def test_only_edges_within_a_region_are_paired(spark, monkeypatch):
+    # Made up: ids 1 and 7 have two profiles or none, 5 has no region, edges come twice or lead back to their start.
+    profiles = spark.createDataFrame([(1, "a", 10), (1, "a", 20), (2, "b", 20), (3, "c", 20), (4, "d", 10), (5, "e", None)],
+                                     "id long, nickname string, region_code int")
+    follows = spark.createDataFrame([(1, 2), (1, 2), (2, 3), (3, 2), (4, 1), (1, 4), (5, 5), (5, 1), (7, 1), (3, 3), (3, 1),
+                                     (None, 1), (1, None)], "id1 long, id2 long")
+    paired, mutual = [], ops.mutual_counts
+    monkeypatch.setattr(ops, "mutual_counts", lambda df, *a: paired.extend(map(tuple, df.collect())) or mutual(df, *a))
+    assert _pairs(ops.same_region_unreciprocated_edges(profiles, follows), "id1", "id2") == [(1, 2), (3, 1)]
+    assert sorted(paired) == [(1, 2), (1, 2), (2, 3), (3, 1), (3, 2)]
+    assert _pairs(ops.unreciprocated_sources(profiles, follows), "id", "nickname") == [(1, "a"), (1, "a"), (3, "c")]
+    assert _pairs(ops.unreciprocated_targets(profiles, follows), "id", "nickname") == [(1, "a"), (1, "a"), (2, "b")]
+
+
 def test_hot_key_branch_matches_plain_join(spark, sf_dir):
     follows = spark.read.schema(SCHEMAS["follows"]).parquet(f"{sf_dir}/follows.parquet")
     profiles = spark.read.schema(SCHEMAS["profiles"]).parquet(f"{sf_dir}/profiles.parquet")

Join follow edges to regions before pairing them up, in social_analysis

Symptom: social_analysis shuffled 654 MB for 0.08 GB of input; four fifths of it came from the two lists of unreciprocated follows in one region.
Evidence: Both lists grouped all edges by pair, sent each pair once per end to the profiles, and grouped the ends by pair again: 49, 122 and 81 MB on 4 million follows.
Fix: An edge now meets the profiles once by each end, without regrouping. Edges between regions are dropped before pairs are formed, since the reverse of an edge within a region lies there too.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1765 -> 871 s, shuffle 7.64 -> 1.67 GB, spill 0.00 -> 0.00 GB, read 2.04 -> 2.53 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 268 -> 268 MB; at 6 GB of input CPU 8510 -> 3766 s, shuffle 49.03 -> 11.92 GB, spill 0.00 -> 0.00 GB, read 12.30 -> 15.25 GB, longest task 15 -> 15 s, peak JVM execution memory of a task 906 -> 906 MB; with hot keys, at 1 GB of input CPU 1524 -> 875 s, shuffle 6.40 -> 1.44 GB, spill 0.00 -> 0.00 GB, read 1.91 -> 2.37 GB, longest task 5 -> 6 s, peak JVM execution memory of a task 171 -> 168 MB.

@@ -91,7 +91,8 @@ def _equi_join(left: DataFrame, right: DataFrame, keys: list[str], how: str,
 def skew_split_join(big: DataFrame, dim: DataFrame, keys: str | Sequence[str],
                     how: str = "inner", min_share: float | None = None,
                     dim_unique: bool = True,
-                    condition: Column | None = None, partitions: int | None = None) -> DataFrame:
+                    condition: Column | None = None, partitions: int | None = None,
+                    hot: DataFrame | None = None) -> DataFrame:
     """Join a large, possibly skewed ``big`` to ``dim`` on equal ``keys``.
 
     ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti`` (the rows
@@ -109,11 +110,13 @@ def skew_split_join(big: DataFrame, dim: DataFrame, keys: str | Sequence[str],
 
     All other keys use a regular shuffle join, which AQE may still re-plan. With
     ``partitions`` their rows are dealt over that many tasks, which AQE then keeps.
+    With ``dim_unique``, the keys ``hot`` are handled apart instead of those found in
+    ``big``, which saves computing a derived ``big`` once more to count its keys.
     """
     if how not in _HOWS:
         raise ValueError(f"skew_split_join supports {_HOWS}")
     ks = _as_list(keys)
-    hot = F.broadcast(hot_keys(big, ks, min_share))
+    hot = F.broadcast(hot_keys(big, ks, min_share) if hot is None else hot)
     big_cold = big.join(hot, ks, "left_anti")
     if partitions:
         big_cold = big_cold.repartition(partitions, *ks)

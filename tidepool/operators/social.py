@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidepool.operators.skew import enough_partitions, skew_split_join
+from tidepool.operators.skew import enough_partitions, hot_keys, skew_split_join
 
 NOW = 1_000_000
 INACTIVE_GAP = 90
@@ -274,31 +274,32 @@ def mutual_counts(follows: DataFrame, partitions: int | None = None) -> DataFram
 def endpoint_attribute(pairs: DataFrame, profiles: DataFrame, column: str, partitions: int) -> DataFrame:
     """Add ``v_a, v_b``, a profile attribute of both ends, to pairs where both are set.
 
-    Each pair is split into its two endpoints, which are joined to the
-    profiles in one skew-aware join (a celebrity appears in many pairs) and
-    regrouped by pair. The regrouping is keyed by the pair itself, so it has
-    no hot key. Both steps use ``partitions`` tasks.
+    The pairs meet the profiles once by each end, in skew-aware joins of ``partitions``
+    tasks (a celebrity appears in many pairs). Of a repeated profile id the largest
+    value counts.
     """
-    values = (profiles.where(F.col(column).isNotNull())
-              .select(F.col("id"), F.col(column).alias("v")))
-    ends = pairs.select("*", F.explode(F.array(
-        F.struct(F.col("id_a").alias("id"), F.lit(0).alias("role")),
-        F.struct(F.col("id_b").alias("id"), F.lit(1).alias("role")))).alias("e")
-    ).select(*pairs.columns, "e.id", "e.role")
-    with_v = skew_split_join(ends, values, "id", "inner", partitions=partitions).drop("id")
-    return (with_v.repartition(partitions, "id_a", "id_b").groupBy(*pairs.columns)
-            .agg(F.max(F.when(F.col("role") == 0, F.col("v"))).alias("v_a"),
-                 F.max(F.when(F.col("role") == 1, F.col("v"))).alias("v_b"))
-            .where(F.col("v_a").isNotNull() & F.col("v_b").isNotNull()))
+    values = (profiles.where(F.col(column).isNotNull()).repartition(partitions, "id")
+              .groupBy("id").agg(F.max(column).alias("v")))
+    joined = pairs
+    for end in ("a", "b"):
+        joined = skew_split_join(joined, values.select(F.col("id").alias(f"id_{end}"), F.col("v").alias(f"v_{end}")),
+                                 f"id_{end}", partitions=partitions, hot=hot_keys(pairs, f"id_{end}"))
+    return joined.select(*pairs.columns, "v_a", "v_b")
 
 
 def same_region_unreciprocated_edges(profiles: DataFrame, follows: DataFrame) -> DataFrame:
-    """Distinct edges ``(id1, id2)`` within one region that have no reverse edge."""
+    """Distinct edges ``(id1, id2)`` within one region that have no reverse edge.
+
+    The reverse of an edge within a region lies there too, so the other edges are
+    left out before both directions of a pair are brought together.
+    """
     partitions = enough_partitions(follows)
-    one_way = (mutual_counts(follows.where(F.col("id1") != F.col("id2")), partitions)
-               .where((F.col("n_ab") == 0) | (F.col("n_ba") == 0)))
+    edges = (follows.where(F.col("id1") != F.col("id2"))
+             .select(F.col("id1").alias("id_a"), F.col("id2").alias("id_b")))
+    within = (endpoint_attribute(edges, profiles, "region_code", partitions).where(F.col("v_a") == F.col("v_b"))
+              .select(F.col("id_a").alias("id1"), F.col("id_b").alias("id2")))
     forward = F.col("n_ab") > 0
-    return (endpoint_attribute(one_way, profiles, "region_code", partitions).where(F.col("v_a") == F.col("v_b"))
+    return (mutual_counts(within, partitions).where((F.col("n_ab") == 0) | (F.col("n_ba") == 0))
             .select(F.when(forward, F.col("id_a")).otherwise(F.col("id_b")).alias("id1"),
                     F.when(forward, F.col("id_b")).otherwise(F.col("id_a")).alias("id2")))
 
