@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import csv
+import inspect
 import os
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -171,3 +173,25 @@ def test_social_job_replaces_all_results(spark, tmp_path):
         "inactive_users": 5, "lapsed_users": 4, "unreciprocated_sources": 8, "unreciprocated_targets": 8}
     small = job(4)
     assert small["out_degree"] == 4 and small["unreciprocated_sources"] == 0 and len(small) == 13
+
+
+def test_social_job_works_out_shared_tables_once(spark, tmp_path, monkeypatch):
+    # Made-up tables: members without a name, a region or a profile, and rows that come twice.
+    profiles = spark.createDataFrame([(i, None if i == 3 else f"m{i}", "Tester", None if i == 4 else i % 2, "Photography")
+                                      for i in range(8)], SCHEMAS["profiles"])
+    follows = spark.createDataFrame([(i, i % 9, i * i % 9, 5, None) for i in range(14)] * 2, SCHEMAS["follows"])
+    activity = spark.createDataFrame([(i, i % 6 + 4, None if i % 5 == 0 else i % 3, "viewed", 999_999 - 900 * i)
+                                      for i in range(12)] * 2, SCHEMAS["activity"])
+    tables, ops = {"profiles": profiles, "follows": follows, "activity": activity}, social_analysis.ops
+    alone = {name: getattr(ops, name)(*[tables[t] for t in inspect.signature(getattr(ops, name)).parameters if t in tables])
+             for name in ("out_degree", "in_degree", "activity_stats_all", "activity_stats_active", "above_mean_out_degree",
+                          "at_least_mean_in_degree", "inactive_users", "lapsed_users", "unreciprocated_sources",
+                          "unreciprocated_targets")}
+    calls = Counter()
+    for name in ("out_degree", "in_degree_counts", "_actor_stats", "last_action", "same_region_unreciprocated_edges"):
+        monkeypatch.setattr(ops, name, lambda *a, f=getattr(ops, name), n=name: calls.update([n]) or f(*a))
+    social_analysis.run_social_analysis(spark, profiles, follows, activity, f"{tmp_path}/out")
+    assert len(calls) == 5 and set(calls.values()) == {1}
+    for name, want in alone.items():
+        got = spark.read.schema(want.schema).option("sep", "\t").csv(f"{tmp_path}/out/{name}")
+        assert Counter(got.collect()) == Counter(want.collect()) and got.count(), name

Work out tables that several member questions share once, in social_analysis

Symptom: social_analysis still shuffled 313 MB for 0.08 GB of input.
Evidence: Degrees, follower counts, activity totals, last actions and unreciprocated edges were each computed for two of the thirteen results, so follows and activity were shuffled twice for the same tables.
Fix: The job stores these five tables first, and the questions that need them take them as an optional argument. Asked alone, each question still works them out itself.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1765 -> 871 s, shuffle 7.64 -> 1.67 GB, spill 0.00 -> 0.00 GB, read 2.04 -> 2.53 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 268 -> 268 MB; at 6 GB of input CPU 8510 -> 3766 s, shuffle 49.03 -> 11.92 GB, spill 0.00 -> 0.00 GB, read 12.30 -> 15.25 GB, longest task 15 -> 15 s, peak JVM execution memory of a task 906 -> 906 MB; with hot keys, at 1 GB of input CPU 1524 -> 875 s, shuffle 6.40 -> 1.44 GB, spill 0.00 -> 0.00 GB, read 1.91 -> 2.37 GB, longest task 5 -> 6 s, peak JVM execution memory of a task 171 -> 168 MB.

@@ -9,6 +9,8 @@ Inputs (see ``tidepool.sources.tables``):
 Every count includes repeated rows. Aggregations run before joins, so joins
 see one row per member; where a join key can be hot (``id2`` of a celebrity)
 the join goes through :func:`tidepool.operators.skew.skew_split_join`.
+Questions that rest on the same intermediate table take it as an optional last
+argument, so that a job that asks several of them works it out once.
 Each ``*_SQL`` constant states the same result in DuckDB SQL over views named
 like the tables; tests compare the two.
 """
@@ -120,9 +122,9 @@ def in_degree_counts(follows: DataFrame) -> DataFrame:
     return follows.groupBy(F.col("id2").alias("id")).agg(F.count("*").alias("n"))
 
 
-def in_degree(profiles: DataFrame, follows: DataFrame) -> DataFrame:
+def in_degree(profiles: DataFrame, follows: DataFrame, counts: DataFrame | None = None) -> DataFrame:
     """Edges received per followed member that has a profile; no zero rows."""
-    return (in_degree_counts(follows)
+    return ((in_degree_counts(follows) if counts is None else counts)
             .join(profiles.select("id", "nickname"), "id", "inner")
             .select("id", "nickname", "n"))
 
@@ -136,13 +138,13 @@ JOIN profiles p ON p.id = c.id
 """
 
 
-def above_mean_out_degree(profiles: DataFrame, follows: DataFrame) -> DataFrame:
+def above_mean_out_degree(profiles: DataFrame, follows: DataFrame, degrees: DataFrame | None = None) -> DataFrame:
     """Out-degree rows strictly above the mean degree, zero-degree members included.
 
     The mean is an uncorrelated scalar subquery: evaluated once, then
     inlined into the filter, with no join.
     """
-    deg = out_degree(profiles, follows)
+    deg = out_degree(profiles, follows) if degrees is None else degrees
     mean = deg.select(F.avg("n")).scalar()
     return deg.where(F.col("n") > mean)
 
@@ -153,13 +155,13 @@ SELECT id, nickname, n FROM d WHERE n > (SELECT avg(n) FROM d)
 """
 
 
-def at_least_mean_in_degree(profiles: DataFrame, follows: DataFrame) -> DataFrame:
+def at_least_mean_in_degree(profiles: DataFrame, follows: DataFrame, counts: DataFrame | None = None) -> DataFrame:
     """Followed members whose count is at least the mean over all followed ids.
 
     The mean covers every distinct ``id2``, with or without a profile, and is
     taken before the profile join.
     """
-    counts = in_degree_counts(follows)
+    counts = in_degree_counts(follows) if counts is None else counts
     mean = counts.select(F.avg("n")).scalar()
     return (counts.where(F.col("n") >= mean)
             .join(profiles.select("id", "nickname"), "id", "inner")
@@ -194,9 +196,9 @@ FROM activity GROUP BY by_who
 """
 
 
-def activity_stats_all(profiles: DataFrame, activity: DataFrame) -> DataFrame:
+def activity_stats_all(profiles: DataFrame, activity: DataFrame, stats: DataFrame | None = None) -> DataFrame:
     """As :func:`activity_stats_active`, plus (0, 0) rows for idle profiles."""
-    stats = _actor_stats(activity)
+    stats = _actor_stats(activity) if stats is None else stats
     return (profiles.select("id").join(stats, "id", "full")
             .select("id",
                     F.coalesce("total_actions", F.lit(0)).cast("bigint").alias("total_actions"),
@@ -219,11 +221,11 @@ def last_action(activity: DataFrame) -> DataFrame:
 
 
 def inactive_users(profiles: DataFrame, activity: DataFrame, now: int = NOW,
-                   gap: int = INACTIVE_GAP) -> DataFrame:
+                   gap: int = INACTIVE_GAP, latest: DataFrame | None = None) -> DataFrame:
     """Profiles whose last action is more than ``gap`` before ``now``; never-active included."""
     last = F.coalesce(F.col("last_action_time"), F.lit(0))
     return (profiles.select("id", "nickname")
-            .join(last_action(activity), "id", "left")
+            .join(last_action(activity) if latest is None else latest, "id", "left")
             .where(F.lit(now) - last > gap)
             .select("id", "nickname"))
 
@@ -237,9 +239,9 @@ WHERE 1000000 - coalesce(a.t, 0) > 90
 
 
 def lapsed_users(profiles: DataFrame, activity: DataFrame, now: int = NOW,
-                 gap: int = LAPSED_GAP) -> DataFrame:
+                 gap: int = LAPSED_GAP, latest: DataFrame | None = None) -> DataFrame:
     """Profiles that acted, but not within the last ``gap`` ticks."""
-    return (last_action(activity)
+    return ((last_action(activity) if latest is None else latest)
             .where(F.lit(now) - F.col("last_action_time") > gap)
             .join(profiles.select("id", "nickname"), "id", "inner")
             .select("id", "nickname"))
@@ -304,10 +306,10 @@ def same_region_unreciprocated_edges(profiles: DataFrame, follows: DataFrame) ->
                     F.when(forward, F.col("id_b")).otherwise(F.col("id_a")).alias("id2")))
 
 
-def unreciprocated_sources(profiles: DataFrame, follows: DataFrame) -> DataFrame:
+def unreciprocated_sources(profiles: DataFrame, follows: DataFrame, edges: DataFrame | None = None) -> DataFrame:
     """Each follower with a same-region, unreciprocated edge, once."""
-    ids = (same_region_unreciprocated_edges(profiles, follows)
-           .select(F.col("id1").alias("id")).distinct())
+    edges = same_region_unreciprocated_edges(profiles, follows) if edges is None else edges
+    ids = edges.select(F.col("id1").alias("id")).distinct()
     return profiles.select("id", "nickname").join(ids, "id", "left_semi")
 
 
@@ -325,10 +327,10 @@ SELECT id, nickname FROM profiles WHERE id IN (SELECT id1 FROM q)
 """
 
 
-def unreciprocated_targets(profiles: DataFrame, follows: DataFrame) -> DataFrame:
+def unreciprocated_targets(profiles: DataFrame, follows: DataFrame, edges: DataFrame | None = None) -> DataFrame:
     """Each followed member of a same-region, unreciprocated edge, once."""
-    ids = (same_region_unreciprocated_edges(profiles, follows)
-           .select(F.col("id2").alias("id")).distinct())
+    edges = same_region_unreciprocated_edges(profiles, follows) if edges is None else edges
+    ids = edges.select(F.col("id2").alias("id")).distinct()
     return profiles.select("id", "nickname").join(ids, "id", "left_semi")
 
 

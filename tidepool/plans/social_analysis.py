@@ -21,20 +21,26 @@ def run_social_analysis(spark: SparkSession, profiles: DataFrame, follows: DataF
     Each result is tab-separated text in a folder of its name under ``location`` and
     replaces that of an earlier run. A stopped run is mended by running it again.
     """
+    # Several questions rest on each of these tables.
+    degrees = stored(ops.out_degree(profiles, follows), "out_degree")
+    followers = stored(ops.in_degree_counts(follows), "followers")
+    stats = stored(ops.activity_stats_active(activity), "activity_stats")
+    latest = stored(ops.last_action(activity), "last_actions")
+    edges = stored(ops.same_region_unreciprocated_edges(profiles, follows), "unreciprocated_edges")
     results = {
         "hobby_counts": ops.hobby_counts(profiles),
         "top_pages": ops.top_pages(activity, profiles),
         "profiles_with_hobby": ops.profiles_with_hobby(profiles),
-        "out_degree": ops.out_degree(profiles, follows),
-        "in_degree": ops.in_degree(profiles, follows),
-        "activity_stats_all": ops.activity_stats_all(profiles, activity),
-        "activity_stats_active": ops.activity_stats_active(activity),
-        "above_mean_out_degree": ops.above_mean_out_degree(profiles, follows),
-        "at_least_mean_in_degree": ops.at_least_mean_in_degree(profiles, follows),
-        "inactive_users": ops.inactive_users(profiles, activity),
-        "lapsed_users": ops.lapsed_users(profiles, activity),
-        "unreciprocated_sources": ops.unreciprocated_sources(profiles, follows),
-        "unreciprocated_targets": ops.unreciprocated_targets(profiles, follows),
+        "out_degree": degrees,
+        "in_degree": ops.in_degree(profiles, follows, followers),
+        "activity_stats_all": ops.activity_stats_all(profiles, activity, stats),
+        "activity_stats_active": stats,
+        "above_mean_out_degree": ops.above_mean_out_degree(profiles, follows, degrees),
+        "at_least_mean_in_degree": ops.at_least_mean_in_degree(profiles, follows, followers),
+        "inactive_users": ops.inactive_users(profiles, activity, latest=latest),
+        "lapsed_users": ops.lapsed_users(profiles, activity, latest=latest),
+        "unreciprocated_sources": ops.unreciprocated_sources(profiles, follows, edges),
+        "unreciprocated_targets": ops.unreciprocated_targets(profiles, follows, edges),
     }
     counts = []
     for name, result in results.items():
