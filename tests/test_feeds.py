@@ -6,7 +6,7 @@ import duckdb
 import pytest
 
 from tests.conftest import assert_same_rows
-from tidepool.operators import feeds
+from tidepool.operators import feeds, skew
 from tidepool.plans import social
 
 QUERIES = [("follow_engagement", feeds.FOLLOW_ENGAGEMENT_SQL), ("member_feed", feeds.MEMBER_FEED_SQL)]
@@ -50,3 +50,15 @@ def test_full_feeds_get_no_older_actions(spark, monkeypatch):
     assert feeds.member_feed(follows, activity).groupBy("id").count().where("count = 20").count() == 2
     oldest = tables["feed_sources"].select("id", "oldest").distinct().collect()
     assert sorted(map(tuple, oldest)) == [(1, 1200), (2, None)]
+
+
+def test_feed_tasks_stay_bounded(spark, monkeypatch):
+    # Made up: however many actions may come into the feeds, a task sorts a bounded number, and none before they are dealt.
+    follows = spark.range(3000).selectExpr("id % 100 AS id1", "id * 7 % 300 AS id2")
+    activity = spark.range(3000).selectExpr("id AS action_id", "id % 300 AS by_who", "id % 9 AS what_page", "'viewed' AS action_type",
+                                            "id AS action_time")
+    monkeypatch.setattr(skew, "ROWS_PER_TASK", 200)
+    feed = feeds.member_feed(follows, activity)
+    plan = feed._jdf.queryExecution().executedPlan().toString()
+    assert "WindowGroupLimit" not in plan[plan.index("REPARTITION_BY_NUM"):]
+    assert feed.rdd.getNumPartitions() > 25

@@ -1,13 +1,14 @@
-"""The hot-key split join returns exactly what a plain join returns."""
+"""The hot-key split join and step return exactly what plain ones return."""
 
 from __future__ import annotations
 
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from tidepool.operators.skew import hot_keys, lookup_join, skew_split_join
+from tidepool.operators.skew import hot_keys, lookup_join, skew_split_join, skew_split_step
 
 # Keys drawn so that key 0 is very common; None stands for a missing key.
 KEYS = st.one_of(st.just(0), st.just(0), st.just(0), st.integers(1, 6), st.none())
@@ -52,3 +53,16 @@ def test_condition_and_hot_key_bound(spark):
 def test_lookup_join_either_way(spark, limit):
     big, dim = _frames(spark, [0] * 20 + [1, None, 5], [0, 1, 2])
     assert _rows(lookup_join(big, dim, "k", limit)) == _rows(big.join(dim, "k", "left"))
+
+
+@pytest.mark.parametrize("rows", [0, 400])
+def test_split_step_takes_each_key_whole(spark, rows):
+    # Made up: key 1 has half of the rows, some have no key, and every row comes twice.
+    df = spark.range(rows).selectExpr("CASE WHEN id % 2 = 0 THEN 1 WHEN id % 5 = 0 THEN NULL ELSE id % 40 END AS k", "id AS v")
+    df = df.union(df)
+    first = Window.partitionBy("k").orderBy(F.desc("v"))
+    step = lambda d: d.distinct().withColumn("place", F.row_number().over(first)).where("place <= 3")
+    want = sorted(map(repr, step(df).collect()))
+    assert bool(want) == bool(rows)
+    for counted in (None, df.where("k = 1"), df.where("k != 1")):
+        assert sorted(map(repr, skew_split_step(df, "k", step, 4, counted).collect())) == want

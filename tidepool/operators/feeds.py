Let each task of member_feed hold a bounded number of rows

Symptom: member_feed spilled 2,520 MB to disk on 20 million follows and 10 million actions in a session with 3 GB.
Evidence: 1,837 MB of it came from the last step: Spark sorted all candidate actions once before and once after the shuffle by member, up to 944 MB in a task. The first sort is meant to cut long feeds, and these were short already. The rest came from removing copies and ranking members in tasks sized by compressed bytes.
Fix: Rows are dealt by member over as many tasks as their number needs before they are ranked, which also removes two shuffles that only served to drop copies. Members with very many rows are still cut down before they meet in one task.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1431 -> 1368 s, shuffle 5.93 -> 4.70 GB, spill 0.23 -> 0.00 GB, read 2.17 -> 2.87 GB, longest task 28 -> 11 s, peak JVM execution memory of a task 1179 -> 160 MB; at 6 GB of input CPU 6023 -> 5911 s, shuffle 37.62 -> 30.47 GB, spill 0.28 -> 0.00 GB, read 13.03 -> 17.20 GB, longest task 27 -> 11 s, peak JVM execution memory of a task 1111 -> 470 MB; with hot keys, at 1 GB of input CPU 1201 -> 1447 s, shuffle 4.99 -> 4.13 GB, spill 0.15 -> 0.00 GB, read 1.96 -> 2.91 GB, longest task 33 -> 10 s, peak JVM execution memory of a task 1078 -> 189 MB.

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidepool.operators.skew import skew_split_join
+from tidepool.operators.skew import enough_partitions, skew_split_join, skew_split_step
 from tidepool.session import stored
 
 FEED_LENGTH = 20
@@ -64,22 +64,36 @@ def member_feed(follows: DataFrame, activity: DataFrame, k: int = FEED_LENGTH) -
     """
     columns = ["action_id", "by_who", "what_page", "action_type", "action_time"]
     in_log = Window.partitionBy("by_who").orderBy(*_newest_first())
-    latest = activity.select(columns).distinct().withColumn("place", F.row_number().over(in_log)).where(F.col("place") <= k)
-    actors = stored(latest.groupBy("by_who").agg(F.sort_array(F.collect_list(F.struct(
-        "place", *[c for c in columns if c != "by_who"]))).alias("actions")), "latest_actions")
-
     member = Window.partitionBy("id")
-    in_feed = member.orderBy(*_newest_first())
-    pairs = follows.where("id1 != id2").select(F.col("id1").alias("id"), F.col("id2").alias("by_who")).distinct()
-    last = actors.select("by_who", F.col("actions")[0].alias("last")).select("by_who", "last.*").drop("place")
-    sources = stored(skew_split_join(pairs, last, "by_who").withColumn("source", F.row_number().over(in_feed))
-                     .where(F.col("source") <= k)
-                     .withColumn("oldest", F.when(F.count("*").over(member) == k, F.min("action_time").over(member)))
-                     .select("id", "by_who", "source", "oldest"), "feed_sources")
+
+    def latest_actions(log: DataFrame) -> DataFrame:
+        return (log.distinct().withColumn("place", F.row_number().over(in_log)).where(F.col("place") <= k)
+                .groupBy("by_who").agg(F.sort_array(F.collect_list(F.struct(
+                    "place", *[c for c in columns if c != "by_who"]))).alias("actions")))
+
+    def feed_sources(followed: DataFrame) -> DataFrame:
+        # Last actions of different members never tie beyond the member, so the order needs no other columns.
+        latest_first = member.orderBy(F.desc("action_time"), "action_id", "by_who")
+        return (followed.distinct().withColumn("source", F.row_number().over(latest_first)).where(F.col("source") <= k)
+                .withColumn("oldest", F.when(F.count("*").over(member) == k, F.min("action_time").over(member)))
+                .select("id", "by_who", "source", "oldest"))
+
+    actors = stored(skew_split_step(activity.select(columns), "by_who", latest_actions, enough_partitions(activity)),
+                    "latest_actions")
+    partitions = enough_partitions(follows)
+    pairs = follows.where("id1 != id2").select(F.col("id1").alias("id"), F.col("id2").alias("by_who"))
+    last = actors.select("by_who", F.col("actions")[0]["action_time"].alias("action_time"),
+                         F.col("actions")[0]["action_id"].alias("action_id"))
+    followed = skew_split_join(pairs, last, "by_who", partitions=partitions)
+    sources = stored(skew_split_step(followed, "id", feed_sources, partitions, pairs), "feed_sources")
+
     recent = F.filter(F.slice("actions", F.lit(1), k + 1 - F.col("source")),
                       lambda a: F.col("oldest").isNull() | (a["action_time"] >= F.col("oldest")))
-    actions = skew_split_join(sources, actors, "by_who").select("id", "by_who", F.explode(recent).alias("action"))
-    return (actions.select("id", "by_who", "action.*").withColumn("rank", F.row_number().over(in_feed))
+    actions = (skew_split_join(sources, actors, "by_who", partitions=partitions)
+               .select("id", "by_who", F.explode(recent).alias("action")).select("id", "by_who", "action.*"))
+    # Dealt by member first, or Spark would sort the actions before the shuffle too, to cut feeds that are short already.
+    return (actions.repartition(enough_partitions(sources, F.sum(k + 1 - F.col("source"))), "id")
+            .withColumn("rank", F.row_number().over(member.orderBy(*_newest_first())))
             .where(F.col("rank") <= k).select("id", "rank", *columns))
 
 

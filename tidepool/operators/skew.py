@@ -13,7 +13,7 @@ dropped or sampled; the branches partition the input exactly.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -34,13 +34,16 @@ def default_hot_share(spark) -> float:
 ROWS_PER_TASK = 500_000
 
 
-def enough_partitions(df: DataFrame) -> int:
+def enough_partitions(df: DataFrame, rows: Column | None = None) -> int:
     """Partitions that leave each task a bounded number of ``df``'s rows, however many there are.
 
+    ``rows`` is an aggregate that gives another number of rows, such as those that ``df`` grows to.
+
     Rows of a few numbers compress so well that partitions sized by their shuffled bytes
     hold many millions of them, and a task that groups or sorts them needs gigabytes.
     """
-    return max(df.sparkSession.sparkContext.defaultParallelism, -(-df.count() // ROWS_PER_TASK))
+    total = df.agg(F.count("*") if rows is None else rows).first()[0] or 0
+    return max(df.sparkSession.sparkContext.defaultParallelism, -(-total // ROWS_PER_TASK))
 
 
 _HOWS = ("inner", "left", "left_semi", "left_anti")
@@ -138,6 +141,20 @@ def skew_split_join(big: DataFrame, dim: DataFrame, keys: str | Sequence[str],
     return hot_part.unionByName(cold_part)
 
 
+def skew_split_step(df: DataFrame, key: str, step: Callable[[DataFrame], DataFrame], partitions: int,
+                    counted: DataFrame | None = None) -> DataFrame:
+    """``step(df)`` for a ``step`` that takes the rows of each ``key`` on their own, such as the first few of a key.
+
+    Most rows are dealt by key over ``partitions`` tasks before the step, which then needs
+    no other shuffle. Rows of keys that would fill half such a task stay where they are, so
+    that Spark can cut them down there before they meet. The keys are counted in ``counted``
+    instead of ``df`` if it has much the same keys and is cheaper to read.
+    """
+    hot = F.broadcast(hot_keys(df if counted is None else counted, key, max(MIN_HOT_SHARE, 1 / (2 * partitions))))
+    return step(df.join(hot, key, "left_semi")).unionByName(
+        step(df.join(hot, key, "left_anti").repartition(partitions, key)))
+
+
 def lookup_join(big: DataFrame, table: DataFrame, key: str, max_rows: int,
                 how: str = "left") -> DataFrame:
     """Join ``big`` to a lookup ``table`` unique on ``key`` (both sides name it ``key``).
