@@ -181,6 +181,17 @@ def test_review_entities_cover_gazetteer(spark, sf_dir, tables):
     assert total > 0 and found / total >= 0.8
 
 
+def test_tokens_split_each_text_once(spark, sf_dir):
+    # Made-up texts: missing, empty, blank, one token and several.
+    docs = spark.createDataFrame([(0, None), (1, ""), (2, "  "), (3, "one"), (4, "It's so-so, no?"), (4, "one")],
+                                 "doc_id long, document string")
+    got = sorted(map(tuple, tag.tokens_with_context(docs).collect()), key=repr)
+    assert got == [(3, 0, "one", None, None), (4, 0, "It's", None, "so-so"), (4, 0, "one", None, None),
+                   (4, 1, "so-so", "It's", ","), (4, 2, ",", "so-so", "no"), (4, 3, "no", ",", "?"), (4, 4, "?", "no", None)]
+    plan = nlp.token_vectors(spark, sf_dir)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("regexp_extract_all") == 1
+
+
 def test_token_vectors(spark, sf_dir, tables):
     vocab = {r["word"]: r["vector"] for r in tables("word_vectors").collect()}
     rows = nlp.token_vectors(spark, sf_dir).collect()

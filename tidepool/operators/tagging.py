@@ -44,8 +44,8 @@ def tokens_with_context(docs: DataFrame, text_col: str = "document", tokens_col:
                             nxt.alias("next_token"))
 
     tokens = F.col(tokens_col) if tokens_col else tokens_of(F.col(text_col))
-    staged = docs.select("doc_id", let(tokens, zipped_of).alias("_z"))
-    return (staged.select("doc_id", F.posexplode("_z").alias("pos", "z"))
+    # Exploded from a column of its own, empty texts would be filtered out first, by splitting every text once more.
+    return (docs.select("doc_id", F.posexplode(let(tokens, zipped_of)).alias("pos", "z"))
             .select("doc_id", "pos", "z.token", "z.prev_token", "z.next_token"))
 
 
